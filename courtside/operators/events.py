@@ -1,8 +1,8 @@
 """Viewer playback messages: parsing, Silver events and viewing sessions.
 
-Messages are parsed once into a ``VARIANT`` and each declared field is taken
-only when its JSON type fits, so ``"session_id": 5`` yields null rather than
-the text ``5``. Everything downstream keys on ``(session_id, game_id)`` or
+Messages are parsed once with the declared schema; a field whose JSON type
+does not fit is null, so ``"session_id": 5`` yields null rather than the
+text ``5``. Everything downstream keys on ``(session_id, game_id)`` or
 adds the minute, never on the game alone, because one game can hold a large
 share of all events.
 """
@@ -11,14 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtside.functions.time import parse_utc_iso
 from courtside.sources.schemas import PLAYBACK_EVENT
 
-STRING_FIELDS = [f.name for f in PLAYBACK_EVENT.fields if f.dataType.typeName() == "string"]
-LONG_FIELDS = [f.name for f in PLAYBACK_EVENT.fields if f.dataType.typeName() == "long"]
 DECLARED_FIELDS = [f.name for f in PLAYBACK_EVENT.fields]
-INTEGRAL_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 BRONZE_EVENT_COLUMNS = [
     "kafka_partition",
@@ -40,41 +38,44 @@ BRONZE_EVENT_COLUMNS = [
 ]
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}")
+# Declared fields with text fields read as VARIANT, so a field's JSON type survives the parse.
+_TYPED_READ = T.StructType(
+    [
+        T.StructField(f.name, T.VariantType() if f.dataType == T.StringType() else f.dataType)
+        for f in PLAYBACK_EVENT.fields
+    ]
+)
 
 
-def _typed_field(v: Column, name: str, kind: str) -> Column:
-    raw = F.try_variant_get(v, f"$.{name}", "variant")
-    shape = F.schema_of_variant(raw)
-    if kind == "string":
-        return F.when(shape == F.lit("STRING"), F.try_variant_get(v, f"$.{name}", "string"))
-    return F.when(shape.isin(*INTEGRAL_TYPES) | shape.startswith("DECIMAL("), F.try_variant_get(v, f"$.{name}", "bigint"))
+def _declared(p: Column, field: T.StructField) -> Column:
+    """A parsed field, null when its JSON type does not fit the declared one."""
+    value = p[field.name]
+    if field.dataType == T.StringType():
+        return F.when(F.schema_of_variant(value) == F.lit("STRING"), F.variant_get(value, "$", "string"))
+    return value
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """One Bronze event row per message, with the raw text and a quarantine ``reason``.
 
-    ``reason`` is the first of: unparseable (no declared field parsed),
-    no_event_id, no_session, bad_time; null for a well-formed event.
+    The value is parsed once with the declared schema. Numbers that do not
+    fit a long field come back null from the parser; text fields are read as
+    VARIANT first, so ``"session_id": 5`` gives null instead of the text
+    ``5``. ``reason`` is the first of: unparseable (no declared field
+    parsed), no_event_id, no_session, bad_time; null for a well-formed event.
     """
-    v = F.try_parse_json(F.col("value"))
-    fields = {
-        f.name: _typed_field(F.col("_v"), f.name, "string" if f.name in STRING_FIELDS else "long")
-        for f in PLAYBACK_EVENT.fields
-    }
     parsed = messages.select(
         "kafka_partition",
         "kafka_offset",
         "kafka_ts",
         F.col("value").alias("raw_value"),
-        v.alias("_v"),
+        F.from_json(F.col("value"), _TYPED_READ).alias("_p"),
     ).select(
         "kafka_partition",
         "kafka_offset",
         "kafka_ts",
         "raw_value",
-        *[expr.alias(name) for name, expr in fields.items()],
+        *[_declared(F.col("_p"), f).alias(f.name) for f in PLAYBACK_EVENT.fields],
     )
     parsed = parsed.withColumn("event_time", parse_utc_iso(F.col("timestamp"), max_fraction_digits=9))
     nothing = F.lit(True)
@@ -106,17 +107,17 @@ SILVER_EVENT_COLUMNS = [
 def dedupe_events(bronze: DataFrame) -> DataFrame:
     """Well-formed events, one per ``event_id``: the copy that reached the topic first.
 
-    The pick is ``min`` over a struct led by the arrival order, an aggregate
-    that combines repeats map-side before the shuffle.
+    The pick is ``min`` over a struct led by a malformed flag and then the
+    arrival order, an aggregate that combines repeats map-side before the
+    shuffle. Keeping the quarantine test inside the aggregate, rather than
+    filtering before it, stops the optimizer from copying the JSON parse
+    into a pushed-down filter once per field it reads.
     """
     order = ["kafka_ts", "kafka_partition", "kafka_offset"]
     rest = [c for c in SILVER_EVENT_COLUMNS if c not in ("event_id", "kafka_ts")] + ["bitrate_kbps"]
-    first = (
-        bronze.where(F.col("reason").isNull())
-        .groupBy("event_id")
-        .agg(F.min(F.struct(*order, *rest)).alias("e"))
-    )
-    return first.select("event_id", *[F.col(f"e.{c}").alias(c) for c in order + rest])
+    malformed = F.col("reason").isNotNull().alias("malformed")
+    first = bronze.groupBy("event_id").agg(F.min(F.struct(malformed, *order, *rest)).alias("e"))
+    return first.where(~F.col("e.malformed")).select("event_id", *[F.col(f"e.{c}").alias(c) for c in order + rest])
 
 
 def attach_games(events: DataFrame, games: DataFrame) -> DataFrame:

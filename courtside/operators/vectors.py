@@ -16,6 +16,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtside.functions.time import seconds_between, utc_trunc
 from courtside.functions.vectors import all_finite, dot, is_valid_vector, norm
@@ -99,20 +100,6 @@ def _cell_bounds(centres: list[list[float]]):
     return directions
 
 
-def _candidates(req: DataFrame, idx: DataFrame, team_filtered: bool) -> DataFrame:
-    joined = req.join(idx, "cell")
-    if team_filtered:
-        joined = joined.where(F.col("team_filter").isNull() | (F.col("team") == F.col("team_filter")))
-    return joined.select(
-        "request_id",
-        "k",
-        "id",
-        "team",
-        "metadata",
-        cosine(F.col("query_vector"), F.col("values"), F.col("qnorm"), F.col("norm")).alias("score"),
-    )
-
-
 def _rank(scored: DataFrame) -> DataFrame:
     w = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("id").asc())
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("k"))
@@ -123,98 +110,233 @@ def prepare_requests(requests: DataFrame, default_k: int = 3, dim: int = DIM, wi
     r = requests.where(is_valid_vector(F.col("query_vector"), dim))
     k = F.when(F.col("top_k") >= 1, F.col("top_k")).otherwise(F.lit(default_k))
     cols = ["request_id", "query_vector", norm(F.col("query_vector")).alias("qnorm"), k.alias("k")]
-    if with_filter:
-        cols.append(F.trim("team_filter").alias("team_filter"))
+    cols.append((F.trim("team_filter") if with_filter else F.lit(None).cast("string")).alias("team_filter"))
     return r.select(*cols)
 
 
-def cell_index(valid: DataFrame, assignments: DataFrame, centres: list[list[float]]) -> tuple[DataFrame, list[float]]:
-    """Index rows with their cell, and each cell's radius around its unit centre direction."""
-    dirs = _cell_bounds(centres)
-    lit_dirs = F.array(*[F.array(*[F.lit(x) for x in d]) for d in dirs])
-    idx = valid.join(assignments.select("id", "cell"), "id").select(
-        "id", "values", "norm", "metadata", F.col("metadata.team").alias("team"), "cell"
+def sample_centres(valid: DataFrame, cells: int = 32, seed: int = 17) -> list[list[float]]:
+    """``cells`` unit vectors of the index picked by a seeded hash of the id (a bounded driver-side list)."""
+    picked = (
+        valid.select(unit(F.col("values"), F.col("norm")).alias("u"), F.xxhash64(F.lit(seed), "id").alias("h"), "id")
+        .orderBy("h", "id")
+        .limit(cells)
+        .collect()
     )
-    d = F.element_at(lit_dirs, F.col("cell") + 1)
-    u = unit(F.col("values"), F.col("norm"))
-    gap = F.sqrt(F.aggregate(F.zip_with(u, d, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x))
-    radii = {r["cell"]: r["radius"] for r in idx.groupBy("cell").agg(F.max(gap).alias("radius")).collect()}
-    return idx, [float(radii.get(i, -1.0)) for i in range(len(centres))]
-
-
-def _request_cells(req: DataFrame, dirs: list[list[float]], radii: list[float]) -> DataFrame:
-    """Each request with every non-empty cell and that cell's upper bound on cosine."""
-    bounds = F.array(
-        *[
-            F.struct(F.lit(i).alias("cell"), F.lit(d).alias("dir"), F.lit(r).alias("radius"))
-            for i, (d, r) in enumerate(zip(dirs, radii))
-            if r >= 0
-        ]
+    return [[float(x) for x in r["u"]] for r in picked]
+
+
+def _assign_cells(directions: list[list[float]]):
+    def run(batches):
+        import numpy as np
+
+        d = np.asarray(directions, dtype=np.float64)
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["values"]])
+            u = x / pdf["norm"].to_numpy(dtype=np.float64)[:, None]
+            cell = np.argmax(u @ d.T, axis=1)
+            gap = np.linalg.norm(u - d[cell], axis=1)
+            out = pdf[["id", "values", "norm", "team"]].copy()
+            out["cell"] = cell.astype("int32")
+            out["gap"] = gap
+            yield out
+
+    return run
+
+
+def cell_index(valid: DataFrame, directions: list[list[float]]):
+    """Records with the cell of their nearest centre direction; per cell its radius and count.
+
+    The radius is the largest distance from a member's unit vector to the
+    cell's direction, which bounds the cosine of any query against the cell.
+    """
+    from courtside.session import ship_package
+
+    ship_package(valid.sparkSession)
+    src = valid.select("id", "values", "norm", F.col("metadata.team").alias("team"))
+    idx = src.mapInPandas(
+        _assign_cells(directions), "id string, values array<float>, norm double, team string, cell int, gap double"
     )
-    q_unit = unit(F.col("query_vector"), F.col("qnorm"))
-    ub = F.transform(
-        bounds,
-        lambda b: F.struct(
-            (dot(q_unit, b["dir"]) + b["radius"] + F.lit(1e-9)).alias("ub"),
-            b["cell"].alias("cell"),
-        ),
+    stats = idx.groupBy("cell").agg(F.max("gap").alias("radius"), F.count(F.lit(1)).alias("n")).collect()
+    radii = [-1.0] * len(directions)
+    counts = [0] * len(directions)
+    for r in stats:
+        radii[r["cell"]] = float(r["radius"])
+        counts[r["cell"]] = int(r["n"])
+    return idx.drop("gap"), radii, counts
+
+
+def _bound_cells(directions: list[list[float]], radii: list[float]):
+    def run(batches):
+        import numpy as np
+
+        d = np.asarray(directions, dtype=np.float64)
+        r = np.asarray(radii, dtype=np.float64)
+        live = np.flatnonzero(r >= 0)
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            q = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["query_vector"]])
+            qu = q / pdf["qnorm"].to_numpy(dtype=np.float64)[:, None]
+            ub = qu @ d[live].T + r[live][None, :] + 1e-9
+            order = np.argsort(-ub, axis=1, kind="stable")
+            out = pdf.copy()
+            out["ubs"] = [ub[i, order[i]].tolist() for i in range(len(pdf))]
+            out["cell_ids"] = [live[order[i]].astype("int32").tolist() for i in range(len(pdf))]
+            yield out
+
+    return run
+
+
+def _request_cells(req: DataFrame, directions: list[list[float]], radii: list[float]) -> DataFrame:
+    """Each request with every non-empty cell and that cell's upper bound on cosine, best first."""
+    schema = T.StructType(
+        list(req.schema.fields)
+        + [T.StructField("ubs", T.ArrayType(T.DoubleType())), T.StructField("cell_ids", T.ArrayType(T.IntegerType()))]
     )
-    return req.withColumn("cells", F.sort_array(ub, asc=False))
+    bounded = req.mapInPandas(_bound_cells(directions, radii), schema)
+    cells = F.transform(F.arrays_zip("ubs", "cell_ids"), lambda z: F.struct(z["ubs"].alias("ub"), z["cell_ids"].alias("cell")))
+    return bounded.withColumn("cells", cells).drop("ubs", "cell_ids")
+
+
+SCORE_SCHEMA = "request_id long, k int, id string, team string, score double"
+
+
+def _score_block(requests, records):
+    """Exact cosine of every request in a block against every record in it; each request's k best.
+
+    Runs on the executors on one (cell, record chunk, request chunk) block,
+    so a block holds at most the configured number of rows on each side.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def frame(req_ids, ks, ids_, teams_, scores_):
+        return pd.DataFrame(
+            {
+                "request_id": pd.Series(req_ids, dtype="int64"),
+                "k": pd.Series(ks, dtype="int32"),
+                "id": pd.Series(ids_, dtype=object),
+                "team": pd.Series(teams_, dtype=object),
+                "score": pd.Series(scores_, dtype="float64"),
+            }
+        )
+
+    if len(requests) == 0 or len(records) == 0:
+        return frame([], [], [], [], [])
+    q = np.stack([np.asarray(v, dtype=np.float64) for v in requests["query_vector"]])
+    x = np.stack([np.asarray(v, dtype=np.float64) for v in records["values"]])
+    qn = requests["qnorm"].to_numpy(dtype=np.float64)
+    xn = records["norm"].to_numpy(dtype=np.float64)
+    scores = (q @ x.T) / np.outer(qn, xn)
+    ids = records["id"].to_numpy(dtype=object)
+    teams = records["team"].to_numpy(dtype=object)
+    filters = requests["team_filter"].to_numpy(dtype=object)
+    out_req, out_k, out_id, out_team, out_score = [], [], [], [], []
+    for i, (rid, k) in enumerate(zip(requests["request_id"].tolist(), requests["k"].tolist())):
+        row = scores[i]
+        keep = np.ones(len(row), dtype=bool)
+        if filters[i] is not None:
+            keep = teams == filters[i]
+        cand = np.flatnonzero(keep)
+        if len(cand) == 0:
+            continue
+        vals = row[cand]
+        if len(cand) > k:
+            kth = np.partition(vals, len(vals) - k)[len(vals) - k]
+            sel = vals >= kth
+            cand, vals = cand[sel], vals[sel]
+        order = sorted(range(len(cand)), key=lambda j: (-vals[j], ids[cand[j]]))[:k]
+        for j in order:
+            out_req.append(rid)
+            out_k.append(k)
+            out_id.append(ids[cand[j]])
+            out_team.append(teams[cand[j]])
+            out_score.append(float(vals[j]))
+    return frame(out_req, out_k, out_id, out_team, out_score)
+
+
+def _blocked_scores(pairs: DataFrame, idx: DataFrame, counts: list[int], block_rows: int) -> DataFrame:
+    """Score (request, cell) pairs against the records of each cell in bounded blocks.
+
+    A cell with many records is split into ``ceil(n / block_rows)`` record
+    chunks, and the requests that visit it into as many request chunks as
+    their number needs; each request chunk meets each record chunk once. Only
+    the per-cell counts (one number per cell) reach the driver.
+    """
+    from courtside.session import ship_package
+
+    ship_package(pairs.sparkSession)
+    visits = {r["cell"]: int(r["n"]) for r in pairs.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
+    vchunks = [max(1, math.ceil(n / block_rows)) for n in counts]
+    rchunks = [max(1, math.ceil(visits.get(c, 0) / block_rows)) for c in range(len(counts))]
+    vc = F.element_at(F.array(*[F.lit(v) for v in vchunks]), F.col("cell") + 1)
+    rc = F.element_at(F.array(*[F.lit(r) for r in rchunks]), F.col("cell") + 1)
+    left = pairs.select(
+        "request_id", "query_vector", "qnorm", "k", "team_filter", "cell",
+        F.pmod(F.xxhash64("request_id"), rc).cast("int").alias("rchunk"),
+        F.explode(F.sequence(F.lit(0), vc - 1)).alias("vchunk"),
+    )
+    right = idx.select(
+        "id", "values", "norm", "team", "cell",
+        F.pmod(F.xxhash64("id"), vc).cast("int").alias("vchunk"),
+        F.explode(F.sequence(F.lit(0), rc - 1)).alias("rchunk"),
+    )
+    keys = ["cell", "vchunk", "rchunk"]
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(_score_block, SCORE_SCHEMA)
 
 
 def similarity_join(
     requests: DataFrame,
     index: DataFrame,
-    cells: tuple[DataFrame, list[list[float]]],
+    cells: int = 32,
     default_k: int = 3,
     probes: int = 4,
     team_filter: bool = False,
     exact: bool = True,
-    with_metadata: bool = False,
+    block_rows: int = 4096,
+    seed: int = 17,
 ) -> DataFrame:
     """The k nearest valid records per request by cosine, ranked, ties to the smaller id.
 
-    ``cells`` is ``kmeans_cells``' output. With ``exact`` false only the
-    ``probes`` most promising cells are searched (an approximate join whose
-    scores are still exact cosines). With ``team_filter`` only records whose
-    team equals the request's trimmed filter are candidates.
+    Records are split into ``cells`` cells around sampled centre directions.
+    With ``exact`` false only the ``probes`` most promising cells are
+    searched: an approximate join whose scores are still exact cosines. With
+    ``team_filter`` only records whose team equals the request's trimmed
+    filter are candidates.
     """
-    assignments, centres = cells
     valid = valid_index(index)
-    idx, radii = cell_index(valid, assignments, centres)
-    dirs = _cell_bounds(centres)
-    req = _request_cells(prepare_requests(requests, default_k, with_filter=team_filter), dirs, radii)
-    first_cells = req.select(
-        "request_id", "query_vector", "qnorm", "k", *(["team_filter"] if team_filter else []),
-        F.explode(F.slice("cells", 1, probes)).alias("c"),
-    ).withColumn("cell", F.col("c.cell"))
+    directions = sample_centres(valid, cells, seed)
+    if not directions:
+        return requests.sparkSession.createDataFrame([], "request_id long, rank int, id string, score double, team string")
+    idx, radii, counts = cell_index(valid, directions)
+    req = _request_cells(prepare_requests(requests, default_k, with_filter=team_filter), directions, radii)
+    base = ["request_id", "query_vector", "qnorm", "k", "team_filter"]
+    first_pairs = req.select(*base, F.explode(F.slice("cells", 1, probes)).alias("c")).withColumn("cell", F.col("c.cell"))
+    first = _blocked_scores(first_pairs, idx, counts, block_rows)
     out = ["request_id", F.col("rank").cast("int").alias("rank"), "id", "score", "team"]
-    if with_metadata:
-        out.append("metadata")
-    first = _rank(_candidates(first_cells, idx, team_filter))
     if not exact:
-        return first.select(*out)
+        return _rank(first).select(*out)
     kth = (
-        first.groupBy("request_id", "k")
+        _rank(first)
+        .groupBy("request_id", "k")
         .agg(F.count(F.lit(1)).alias("found"), F.min("score").alias("low"))
-        .select(
-            "request_id",
-            F.when(F.col("found") >= F.col("k"), F.col("low")).otherwise(F.lit(-2.0)).alias("tau"),
-        )
+        .select("request_id", F.when(F.col("found") >= F.col("k"), F.col("low")).alias("tau"))
     )
-    rest_cells = (
+    rest_pairs = (
         req.join(kth, "request_id", "left")
-        .select(
-            "request_id", "query_vector", "qnorm", "k", *(["team_filter"] if team_filter else []),
-            F.coalesce("tau", F.lit(-2.0)).alias("tau"),
-            F.posexplode("cells").alias("pos", "c"),
-        )
+        .select(*base, F.coalesce("tau", F.lit(-2.0)).alias("tau"), F.posexplode("cells").alias("pos", "c"))
         .where((F.col("pos") >= probes) & (F.col("c.ub") >= F.col("tau")))
         .withColumn("cell", F.col("c.cell"))
     )
-    second = _candidates(rest_cells, idx, team_filter)
-    merged = _rank(first.drop("rank").unionByName(second))
-    return merged.select(*out)
+    second = _blocked_scores(rest_pairs, idx, counts, block_rows)
+    return _rank(first.unionByName(second)).select(*out)
+
+
+def attach_metadata(matches: DataFrame, index: DataFrame) -> DataFrame:
+    """Matches with the full metadata struct of each matched record."""
+    return matches.join(index.select("id", "metadata"), "id")
 
 
 def upsert(current: DataFrame, updates: DataFrame, key: str = "id", order_by: str = "indexed_at") -> DataFrame:

@@ -18,7 +18,6 @@ from courtside.sources.snapshots import write_snapshot
 from courtside.sources.tables import read_table
 
 SEARCH_CELLS = 32
-SEARCH_CELL_ITERATIONS = 8
 
 
 def _index(spark, tables_dir):
@@ -29,11 +28,6 @@ def _requests(spark, tables_dir):
     return read_table(spark, tables_dir, "search_requests")
 
 
-def search_cells(index: DataFrame, k: int = SEARCH_CELLS, iterations: int = SEARCH_CELL_ITERATIONS, seed: int = 17):
-    """Cells for pruning the exact search; their quality affects speed, never results."""
-    return V.kmeans_cells(V.valid_index(index), k=k, seed=seed, max_iter=iterations)
-
-
 def embedding_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Why each request's stored query embedding can or cannot be used."""
     return V.embedding_failures(_requests(spark, tables_dir))
@@ -51,19 +45,19 @@ def vector_top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame
 def similarity_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact k nearest records per request (k from the request, else 3)."""
     index = _index(spark, tables_dir)
-    return V.similarity_join(_requests(spark, tables_dir), index, search_cells(index))
+    return V.similarity_join(_requests(spark, tables_dir), index, SEARCH_CELLS)
 
 
 def filtered_similarity_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact k nearest records per request among the request's filtered team."""
     index = _index(spark, tables_dir)
-    return V.similarity_join(_requests(spark, tables_dir), index, search_cells(index), team_filter=True)
+    return V.similarity_join(_requests(spark, tables_dir), index, SEARCH_CELLS, team_filter=True)
 
 
 def approx_similarity_join(spark: SparkSession, tables_dir: str, probes: int = 8) -> DataFrame:
     """Approximate k nearest records per request, searching only the ``probes`` best cells."""
     index = _index(spark, tables_dir)
-    return V.similarity_join(_requests(spark, tables_dir), index, search_cells(index), probes=probes, exact=False)
+    return V.similarity_join(_requests(spark, tables_dir), index, SEARCH_CELLS, probes=probes, exact=False)
 
 
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str, threshold: float = 0.999) -> DataFrame:
@@ -214,7 +208,7 @@ def answer_questions(spark: SparkSession, tables_dir: str, generator=None, k: in
     q = F.col("query_vector")
     bad = q.isNull() | (F.size(q) != 64) | ~all_finite(q)
     fixed_k = requests.withColumn("top_k", F.lit(k))
-    matches = V.similarity_join(fixed_k, index, search_cells(index), default_k=k, with_metadata=True)
+    matches = V.attach_metadata(V.similarity_join(fixed_k, index, SEARCH_CELLS, default_k=k), index)
     lines = matches.select("request_id", "rank", RT.context_line(F.col("metadata")).alias("line"))
     ctx = RT.assemble_context(lines)
     base = requests.select("request_id", "question", bad.alias("bad")).join(ctx, "request_id", "left")
