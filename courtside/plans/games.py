@@ -164,3 +164,32 @@ def publish_team_stats(spark: SparkSession, tables_dir: str, path: str) -> None:
 
 def publish_player_stats(spark: SparkSession, tables_dir: str, path: str) -> None:
     player_stats(spark, tables_dir).write.mode("overwrite").parquet(path)
+
+
+def land_historical_games(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Land the incoming game files into the Bronze JSON Lines store and read the store back.
+
+    A source file already in the store is skipped, so landing twice adds
+    nothing. The store defaults to a fresh folder under the session's
+    checkpoint folder.
+    """
+    from courtside.session import work_dir
+    from courtside.sources.bronze import CORRUPT, land_games, read_bronze_games
+
+    root = store or work_dir(spark, "bronze-games")
+    land_games(spark, read_table(spark, tables_dir, "games_raw"), root)
+    return read_bronze_games(spark, root).drop(CORRUPT)
+
+
+def gold_features_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Gold kept current by streaming the landed games; returns the Gold table once caught up."""
+    from courtside.session import work_dir
+    from courtside.sources.tables import table_stream_path
+    from courtside.streaming.gold import read_gold_stream_table, start_gold_stream
+
+    base = root or work_dir(spark, "gold-stream")
+    q = start_gold_stream(
+        spark, table_stream_path(tables_dir, "games_raw"), f"{base}/landed", f"{base}/gold", f"{base}/checkpoint"
+    )
+    q.awaitTermination()
+    return read_gold_stream_table(spark, f"{base}/gold")

@@ -31,3 +31,16 @@ def comeback_games(spark: SparkSession, tables_dir: str) -> DataFrame:
 def live_final_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final live score against the historical record."""
     return L.live_final_reconciliation(_usable(spark, tables_dir), games(spark, tables_dir))
+
+
+def ingest_live_scores_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the polls into the live scoreboard and return the board once caught up."""
+    from courtside.session import work_dir
+    from courtside.sources.snapshots import read_latest
+    from courtside.sources.tables import table_stream_path
+    from courtside.streaming.live_scores import start_scoreboard
+
+    base = root or work_dir(spark, "scoreboard")
+    start_scoreboard(spark, table_stream_path(tables_dir, "score_snapshots"), f"{base}/board", f"{base}/checkpoint").awaitTermination()
+    board = read_latest(spark, f"{base}/board")
+    return board if board is not None else L.scoreboard(read_table(spark, tables_dir, "score_snapshots").limit(0))

@@ -148,3 +148,16 @@ def encode_heartbeats(spark: SparkSession, tables_dir: str) -> DataFrame:
             "message"
         ),
     )
+
+
+def ingest_viewer_events_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the topic's messages into Bronze (and quarantine) and return Bronze once caught up."""
+    from courtside.session import work_dir
+    from courtside.sources.tables import table_stream_path
+    from courtside.streaming.viewer_events import read_bronze_events, start_ingest
+
+    base = root or work_dir(spark, "bronze-events")
+    start_ingest(
+        spark, table_stream_path(tables_dir, "playback_messages"), f"{base}/bronze", f"{base}/quarantine", f"{base}/checkpoint"
+    ).awaitTermination()
+    return read_bronze_events(spark, f"{base}/bronze")

@@ -24,3 +24,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
+
+
+def table_stream_path(tables_dir: str, name: str) -> str:
+    """A path a file stream can watch for the table: a glob when the table is a single file."""
+    path = table_path(tables_dir, name)
+    return path if os.path.isdir(path) else os.path.join(tables_dir, f"{name}.parque[t]")
