@@ -86,3 +86,13 @@ def write_bronze(df: DataFrame, path: str) -> None:
 
 def store_path(root: str, name: str) -> str:
     return os.path.join(root, name)
+
+
+def bronze_corrupt_records(spark: SparkSession, store: str) -> DataFrame:
+    """Lines of the store that do not fit the declared schema, with their ingest date.
+
+    Spark refuses a JSON scan that reads nothing but the corrupt-record
+    column, so the source file name is read alongside it.
+    """
+    rows = read_bronze_games(spark, store).select("source_file", CORRUPT, "ingest_date")
+    return rows.where(F.col(CORRUPT).isNotNull())
