@@ -9,27 +9,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Date and time, then an optional fraction, then an optional UTC marker.
-_ISO_UTC = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.(\d{1,%d}))?(Z|\+00:00)?$"
-
-
-def parse_utc_iso(text: Column, max_fraction_digits: int = 6, require_zone: bool = False) -> Column:
+def parse_utc_iso(text: Column, max_fraction_digits: int = 6) -> Column:
     """Parse ``YYYY-MM-DDTHH:MM:SS[.f][Z|+00:00]`` as a UTC timestamp.
 
-    Leading and trailing spaces are ignored. Anything else, an impossible
-    date (day 31 of a 30-day month) or a null gives null. Fractions longer
-    than six digits are cut to microseconds.
+    Leading and trailing spaces are ignored and the fraction has 1 to
+    ``max_fraction_digits`` digits (cut to microseconds). An explicit ``Z``
+    or ``+00:00`` is replaced by ``+00:00`` and a missing zone gets one, so
+    the strict parser reads every accepted text as UTC whatever the session
+    time zone; anything else, an impossible date (day 31 of a 30-day month)
+    or a null gives null.
     """
-    pattern = _ISO_UTC % max_fraction_digits
-    if require_zone:
-        pattern = pattern.replace(")?$", ")$")
     s = F.trim(text)
-    ok = s.rlike(pattern)
-    base = F.regexp_extract(s, pattern, 1)
-    frac = F.substring(F.rpad(F.regexp_extract(s, pattern, 3), 6, "0"), 1, 6)
-    normalized = F.concat(base, F.lit("."), frac, F.lit("+00:00"))
-    parsed = F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
-    return F.when(ok, parsed)
+    core = (
+        F.when(s.endswith("Z"), s.substr(F.lit(1), F.length(s) - 1))
+        .when(s.endswith("+00:00"), s.substr(F.lit(1), F.length(s) - 6))
+        .otherwise(s)
+    )
+    pattern = "yyyy-MM-dd'T'HH:mm:ss[." + "S" * max_fraction_digits + "]XXX"
+    return F.try_to_timestamp(F.concat(core, F.lit("+00:00")), F.lit(pattern))
 
 
 def iso_utc_text(ts: Column) -> Column:
