@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def views(events: DataFrame, games: DataFrame) -> DataFrame:
@@ -72,15 +71,29 @@ def recommend_matches(v: DataFrame, k: int = 5, history: int = 50) -> DataFrame:
 
 
 def dense_ids(keys: DataFrame, name: str) -> DataFrame:
-    """Number distinct keys 0, 1, 2, ... without a single-partition window.
+    """Number distinct keys 0, 1, 2, ... in parallel, without a single-partition window.
 
-    ``zipWithIndex`` counts each partition, then numbers rows from the
-    partition's offset, in parallel.
+    The keys are written once so their partitioning is fixed; each
+    partition is counted, the counts (one per partition) become offsets, and
+    a row's number is its partition's offset plus its position in it.
     """
+    from courtside.session import work_dir
+
     spark = keys.sparkSession
-    schema = keys.schema.add(name, T.IntegerType())
-    rdd = keys.rdd.zipWithIndex().map(lambda p: (*p[0], int(p[1])))
-    return spark.createDataFrame(rdd, schema)
+    path = work_dir(spark, "dense-ids")
+    keys.write.parquet(path)
+    fixed = spark.read.parquet(path).select(
+        "*", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m")
+    )
+    sizes = fixed.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_p", (F.sum("_n").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1))).alias("_o")
+    )
+    numbered = fixed.join(F.broadcast(offsets), "_p").select(
+        *keys.columns,
+        (F.coalesce(F.col("_o"), F.lit(0)) + F.col("_m") - F.shiftleft(F.col("_p").cast("long"), 33)).cast("int").alias(name),
+    )
+    return numbered
 
 
 def recommend_learned(
@@ -99,6 +112,12 @@ def recommend_learned(
     """
     from pyspark.ml.recommendation import ALS
 
+    from courtside.session import work_dir
+
+    spark = history.sparkSession
+    staged = work_dir(spark, "als-history")
+    history.select("user_id", "game_id", "watch_s").write.parquet(staged)
+    history = spark.read.parquet(staged)
     items = dense_ids(history.select("game_id").distinct(), "item")
     uidx = dense_ids(history.select("user_id").distinct(), "user")
     data = (
@@ -106,6 +125,10 @@ def recommend_learned(
         .join(uidx, "user_id")
         .select("user", "item", "user_id", "game_id", F.log1p(F.col("watch_s") / 60.0 + 1.0).alias("rating"))
     )
+    # ALS passes over its input many times; write it once so the history is not recomputed.
+    path = work_dir(history.sparkSession, "als-input")
+    data.write.parquet(path)
+    data = history.sparkSession.read.parquet(path)
     als = ALS(
         rank=rank, regParam=reg, alpha=alpha, maxIter=iterations, implicitPrefs=True, seed=seed,
         userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="drop", nonnegative=False,
@@ -121,3 +144,24 @@ def recommend_learned(
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("game_id").asc())
     ranked = unseen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "game_id", "score"), model
+
+
+def hold_out_last(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split watch history into (training rows, each viewer's last-watched game).
+
+    Viewers with a single game keep it for training and are not scored.
+    """
+    w = Window.partitionBy("user_id").orderBy(F.col("last_seen").desc(), F.col("game_id").desc())
+    ranked = history.withColumn("_r", F.row_number().over(w)).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("user_id")))
+    held = ranked.where((F.col("_r") == 1) & (F.col("_n") > 1)).select("user_id", "game_id")
+    train = ranked.join(held, ["user_id", "game_id"], "left_anti").drop("_r", "_n")
+    return train, held
+
+
+def learned_hit_rate(history: DataFrame, k: int = 5, **params) -> DataFrame:
+    """Share of viewers whose held-out last game is among their ``k`` recommendations."""
+    train, held = hold_out_last(history)
+    recs, _ = recommend_learned(train, k=k, **params)
+    flagged = held.join(recs.select("user_id", "game_id", F.lit(True).alias("hit")), ["user_id", "game_id"], "left")
+    counts = flagged.agg(F.count(F.lit(1)).alias("viewers"), F.count_if(F.col("hit").isNotNull()).alias("hits"))
+    return counts.withColumn("hit_rate", F.try_divide(F.col("hits"), F.col("viewers")))

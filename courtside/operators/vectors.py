@@ -433,3 +433,8 @@ def freshness_sla(index: DataFrame, limit_s: float = 300.0) -> DataFrame:
         F.max("lag_s").alias("max_lag_s"),
         F.count_if(F.col("lag_s") >= limit_s).alias("breaches"),
     )
+
+
+def prune(index: DataFrame, stale: DataFrame, reasons: tuple[str, ...] = ("orphan", "no_text", "text_changed")) -> DataFrame:
+    """The index without the stale ids of the given reasons; run only on request."""
+    return index.join(stale.where(F.col("reason").isin(*reasons)).select("id"), "id", "left_anti")
