@@ -33,7 +33,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9)
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -49,8 +49,24 @@ def _norm(v):
     return v
 
 
+def _key(v):
+    if isinstance(v, float):
+        return f"{v:.6e}"
+    if isinstance(v, tuple):
+        return tuple(_key(x) for x in v)
+    return repr(v)
+
+
 def normalized(rows):
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=lambda r: tuple(_key(x) for x in r))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df):
@@ -74,7 +90,7 @@ def diff(spark_df, tables_dir: str, sql: str, limit: int = 5):
     if [c.lower() for c in s_cols] != [c.lower() for c in d_cols]:
         return f"columns differ: {s_cols} vs {d_cols}"
     a, b = normalized(s_rows), normalized(d_rows)
-    if a == b:
+    if len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)):
         return None
     sa, sb = set(a), set(b)
     return (
