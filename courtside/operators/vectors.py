@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.functions.time import seconds_between, utc_trunc
+from courtside.session import ship_package, stage
 from courtside.functions.vectors import all_finite, dot, is_valid_vector, norm
 
 DIM = 64
@@ -150,13 +151,15 @@ def cell_index(valid: DataFrame, directions: list[list[float]]):
 
     The radius is the largest distance from a member's unit vector to the
     cell's direction, which bounds the cosine of any query against the cell.
+    The assigned records are written once, since every search pass reads them.
     """
-    from courtside.session import ship_package
-
     ship_package(valid.sparkSession)
     src = valid.select("id", "values", "norm", F.col("metadata.team").alias("team"))
-    idx = src.mapInPandas(
-        _assign_cells(directions), "id string, values array<float>, norm double, team string, cell int, gap double"
+    idx = stage(
+        src.mapInPandas(
+            _assign_cells(directions), "id string, values array<float>, norm double, team string, cell int, gap double"
+        ),
+        "search-cells",
     )
     stats = idx.groupBy("cell").agg(F.max("gap").alias("radius"), F.count(F.lit(1)).alias("n")).collect()
     radii = [-1.0] * len(directions)
@@ -265,8 +268,6 @@ def _blocked_scores(pairs: DataFrame, idx: DataFrame, counts: list[int], block_r
     their number needs; each request chunk meets each record chunk once. Only
     the per-cell counts (one number per cell) reach the driver.
     """
-    from courtside.session import ship_package
-
     ship_package(pairs.sparkSession)
     visits = {r["cell"]: int(r["n"]) for r in pairs.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
     vchunks = [max(1, math.ceil(n / block_rows)) for n in counts]
@@ -312,6 +313,8 @@ def similarity_join(
         return requests.sparkSession.createDataFrame([], "request_id long, rank int, id string, score double, team string")
     idx, radii, counts = cell_index(valid, directions)
     req = _request_cells(prepare_requests(requests, default_k, with_filter=team_filter), directions, radii)
+    if exact:
+        req = stage(req, "search-requests")
     base = ["request_id", "query_vector", "qnorm", "k", "team_filter"]
     first_pairs = req.select(*base, F.explode(F.slice("cells", 1, probes)).alias("c")).withColumn("cell", F.col("c.cell"))
     first = _blocked_scores(first_pairs, idx, counts, block_rows)

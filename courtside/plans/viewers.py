@@ -12,7 +12,7 @@ from courtside.operators import recommend as R
 from courtside.operators.live import events_with_live_score as as_of_join
 from courtside.operators.live import usable_snapshots
 from courtside.plans.common import bronze_events, events, games, sessionized
-from courtside.session import ship_package
+from courtside.session import ship_package, stage
 from courtside.sources.tables import read_table
 
 
@@ -94,7 +94,8 @@ def stream_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def events_with_live_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each event with the live score its game showed at that moment."""
     usable = usable_snapshots(read_table(spark, tables_dir, "score_snapshots"))
-    return as_of_join(events(spark, tables_dir), usable)
+    narrow = stage(events(spark, tables_dir).select("event_id", "game_id", "event_time"), "asof-events")
+    return as_of_join(narrow, usable)
 
 
 def favourite_team(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,12 +122,12 @@ def lapsed_viewers(spark: SparkSession, tables_dir: str, as_of: str = "2026-05-0
 
 def co_watched_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Viewers-also-watched list per game."""
-    return R.co_watched_games(R.views(events(spark, tables_dir), games(spark, tables_dir)))
+    return R.co_watched_games(stage(R.views(events(spark, tables_dir), games(spark, tables_dir)), "views"))
 
 
 def recommend_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five unseen matches per viewer from co-viewing."""
-    return R.recommend_matches(R.views(events(spark, tables_dir), games(spark, tables_dir)))
+    return R.recommend_matches(stage(R.views(events(spark, tables_dir), games(spark, tables_dir)), "views"))
 
 
 def recommend_matches_learned(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,3 +84,18 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def stage(df, name: str):
+    """Write ``df`` once under the shared checkpoint folder and return a scan of it.
+
+    Used for intermediates that a job reads several times (for example the
+    viewer-game table behind co-viewing, which is self-joined), so the
+    expensive chain that produced it runs once and its lineage ends here; a
+    lost executor then recomputes from the written files, not from the raw
+    messages.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
