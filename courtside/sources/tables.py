@@ -30,3 +30,16 @@ def table_stream_path(tables_dir: str, name: str) -> str:
     """A path a file stream can watch for the table: a glob when the table is a single file."""
     path = table_path(tables_dir, name)
     return path if os.path.isdir(path) else os.path.join(tables_dir, f"{name}.parque[t]")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's cores when its scan yields fewer partitions.
+
+    A file written as one row group is read by one task; CPU-heavy steps
+    such as JSON parsing would then use one core. Large inputs already have
+    many splits and pass through without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courtside.operators.events import parse_messages
 from courtside.sources.schemas import PLAYBACK_MESSAGES
+from courtside.sources.tables import spread
 
 
 def read_messages_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -21,7 +22,7 @@ def read_messages_stream(spark: SparkSession, source: str, max_files_per_trigger
 
 def _write_batch(bronze_root: str, quarantine_root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_messages(batch).persist()
+        parsed = parse_messages(spread(batch)).persist()
         try:
             parsed.write.mode("overwrite").parquet(os.path.join(bronze_root, f"batch={batch_id}"))
             (
