@@ -441,3 +441,47 @@ def freshness_sla(index: DataFrame, limit_s: float = 300.0) -> DataFrame:
 def prune(index: DataFrame, stale: DataFrame, reasons: tuple[str, ...] = ("orphan", "no_text", "text_changed")) -> DataFrame:
     """The index without the stale ids of the given reasons; run only on request."""
     return index.join(stale.where(F.col("reason").isin(*reasons)).select("id"), "id", "left_anti")
+
+
+def refresh_actions_of(gold: DataFrame, index: DataFrame) -> DataFrame:
+    """Per Gold row with text: new, changed, metadata_only or unchanged against the index.
+
+    ``changed`` means the stored context differs from the Gold sentence;
+    ``metadata_only`` means the sentence is equal but team, away team,
+    momentum (null equal to null) or landed timestamp differ.
+    """
+    e = gold.where(F.col("ai_feature_text").isNotNull() & (F.length("ai_feature_text") > 0))
+    i = index.select(F.col("id").alias("game_id"), F.col("metadata").alias("_meta"), F.lit(True).alias("_indexed"))
+    j = e.join(i, "game_id", "left")
+    m = F.col("_meta")
+    meta_same = (
+        m["team"].eqNullSafe(F.col("home_team"))
+        & m["away_team"].eqNullSafe(F.col("away_team"))
+        & m["momentum"].eqNullSafe(F.col("momentum_score"))
+        & m["timestamp"].eqNullSafe(F.col("timestamp"))
+    )
+    action = (
+        F.when(F.col("_indexed").isNull(), "new")
+        .when(~m["context"].eqNullSafe(F.col("ai_feature_text")), "changed")
+        .when(~meta_same, "metadata_only")
+        .otherwise("unchanged")
+    )
+    return j.withColumn("action", action).drop("_meta", "_indexed")
+
+
+def records_from_embedded(embedded: DataFrame, indexed_at: Column) -> DataFrame:
+    """Index records from embedded Gold rows: id, values, metadata, event_time, indexed_at."""
+    meta = F.struct(
+        F.col("home_team").alias("team"),
+        F.col("away_team").alias("away_team"),
+        F.col("momentum_score").alias("momentum"),
+        F.col("ai_feature_text").alias("context"),
+        F.col("timestamp").alias("timestamp"),
+    )
+    return embedded.select(
+        F.col("game_id").alias("id"),
+        F.col("vector").alias("values"),
+        meta.alias("metadata"),
+        F.col("ingested_at").alias("event_time"),
+        indexed_at.alias("indexed_at"),
+    )

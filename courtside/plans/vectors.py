@@ -112,20 +112,7 @@ def embed_text(spark: SparkSession, tables_dir: str, embedder=None) -> DataFrame
 
 def vector_records(embedded: DataFrame, indexed_at) -> DataFrame:
     """Index records from embedded Gold rows: id, values, metadata, event_time, indexed_at."""
-    meta = F.struct(
-        F.col("home_team").alias("team"),
-        F.col("away_team").alias("away_team"),
-        F.col("momentum_score").alias("momentum"),
-        F.col("ai_feature_text").alias("context"),
-        F.col("timestamp").alias("timestamp"),
-    )
-    return embedded.select(
-        F.col("game_id").alias("id"),
-        F.col("vector").alias("values"),
-        meta.alias("metadata"),
-        F.col("ingested_at").alias("event_time"),
-        indexed_at.alias("indexed_at"),
-    )
+    return V.records_from_embedded(embedded, indexed_at)
 
 
 def index_features(
@@ -156,23 +143,7 @@ def index_features(
 
 def refresh_actions(g: DataFrame, index: DataFrame) -> DataFrame:
     """Per embeddable Gold game: new, changed, metadata_only or unchanged against the index."""
-    e = embeddable(g).select("game_id", "home_team", "away_team", "momentum_score", "ai_feature_text", "timestamp")
-    i = index.select(F.col("id").alias("game_id"), "metadata", F.lit(True).alias("indexed"))
-    j = e.join(i, "game_id", "left")
-    m = F.col("metadata")
-    meta_same = (
-        m["team"].eqNullSafe(F.col("home_team"))
-        & m["away_team"].eqNullSafe(F.col("away_team"))
-        & m["momentum"].eqNullSafe(F.col("momentum_score"))
-        & m["timestamp"].eqNullSafe(F.col("timestamp"))
-    )
-    action = (
-        F.when(F.col("indexed").isNull(), "new")
-        .when(~m["context"].eqNullSafe(F.col("ai_feature_text")), "changed")
-        .when(~meta_same, "metadata_only")
-        .otherwise("unchanged")
-    )
-    return j.withColumn("action", action)
+    return V.refresh_actions_of(g, index)
 
 
 def refresh_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,11 +156,10 @@ def refresh_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_refresh(spark: SparkSession, tables_dir: str, snapshot_root: str, embedder=None) -> str:
     """Embed only new and changed texts, reuse stored vectors for metadata-only changes, write a snapshot."""
     g = gold(spark, tables_dir)
-    g_cols = g.select("game_id", "ingested_at")
     index = _index(spark, tables_dir)
-    acts = refresh_actions(g, index).join(g_cols, "game_id")
+    acts = refresh_actions(g, index)
     run_time = F.current_timestamp()
-    todo = acts.where(F.col("action").isin("new", "changed")).drop("metadata", "indexed", "action")
+    todo = acts.where(F.col("action").isin("new", "changed")).drop("action")
     embedded = _materialize(spark, I.embed_text(todo, "ai_feature_text", embedder), "refresh-embed")
     fresh = vector_records(embedded.where(F.col("vector").isNotNull()), run_time)
     reuse = (

@@ -47,3 +47,14 @@ def write_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet"
     writer = df.writeStream.format(fmt).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(path)
+
+
+def stream_heartbeat_messages(events: DataFrame) -> DataFrame:
+    """One JSON heartbeat message per Silver event, in the simulator's message format."""
+    from courtside.functions.time import iso_utc_text
+    from courtside.operators.messages import heartbeat_json
+    from courtside.session import ship_package
+
+    ship_package(events.sparkSession)
+    message = heartbeat_json(F.col("event_type"), F.col("session_id"), F.col("region"), iso_utc_text(F.col("event_time")))
+    return events.select("event_id", message.alias("message"))

@@ -109,3 +109,40 @@ def test_backfill_equals_full_rebuild_in_rewritten_months(spark, tmp_path):
     backfill(silver_games(raw), root, start, end)
     again = {r["game_id"]: r["momentum_score"] for r in spark.read.parquet(root).collect()}
     assert again == after
+
+
+def test_refresh_stream_embeds_only_new_and_changed_texts(spark, tmp_path):
+    from courtside.streaming.vectors import start_refresh_stream
+
+    schema = "game_id string, home_team string, away_team string, momentum_score double, ai_feature_text string, timestamp string, ingested_at timestamp"
+    src, out = str(tmp_path / "gold"), str(tmp_path / "index")
+    spark.createDataFrame(
+        [("a", "Owls", "Elks", 100.0, "text a", "t1", T0), ("b", "Owls", "Elks", 101.0, "text b", "t2", T0), ("c", "Owls", "Elks", 99.0, "", "t3", T0)],
+        schema,
+    ).write.parquet(f"{src}/1")
+    args = (spark, src + "/*", schema, f"{out}/snapshots", f"{out}/checkpoint")
+    start_refresh_stream(*args).awaitTermination()
+    first = {r["id"]: r for r in read_latest(spark, f"{out}/snapshots").collect()}
+    assert set(first) == {"a", "b"}
+    spark.createDataFrame(
+        [("a", "Owls", "Elks", 105.0, "text a", "t1", T0), ("b", "Owls", "Elks", 101.0, "new words", "t2", T0)], schema
+    ).write.parquet(f"{src}/2")
+    start_refresh_stream(*args).awaitTermination()
+    second = {r["id"]: r for r in read_latest(spark, f"{out}/snapshots").collect()}
+    assert second["a"]["values"] == first["a"]["values"] and second["a"]["metadata"]["momentum"] == 105.0
+    assert second["b"]["metadata"]["context"] == "new words" and second["b"]["values"] != first["b"]["values"]
+
+
+def test_heartbeat_messages_stream_format(spark, tmp_path):
+    from courtside.streaming.audience import stream_heartbeat_messages, write_stream
+    from courtside.streaming.viewer_events import read_messages_stream
+    from courtside.streaming.audience import stream_silver_events
+
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    value = '{"event_id": 1, "event_type": "heartbeat", "session_id": "sé", "region": null, "timestamp": "2026-01-01T12:00:00.250000Z"}'
+    spark.createDataFrame([("topic", 0, 0, T0, None, value)], PLAYBACK_MESSAGES).write.parquet(f"{src}/1")
+    games = spark.createDataFrame([], "game_id string, event_time timestamp, home_team string, away_team string")
+    stream = stream_heartbeat_messages(stream_silver_events(read_messages_stream(spark, src + "/*"), games))
+    write_stream(stream, f"{out}/messages", f"{out}/checkpoint").awaitTermination()
+    got = spark.read.parquet(f"{out}/messages").first()["message"]
+    assert got == '{"event_type": "heartbeat", "session_id": "s\\u00e9", "region": null, "timestamp": "2026-01-01T12:00:00.250000+00:00"}'
