@@ -360,7 +360,7 @@ def upsert(current: DataFrame, updates: DataFrame, key: str = "id", order_by: st
     return kept.unionByName(winners)
 
 
-def near_duplicate_pairs(index: DataFrame, threshold: float = 0.999, grid_dims: int = 3) -> DataFrame:
+def near_duplicate_pairs(index: DataFrame, threshold: float = 0.999, grid_dims: int = 4) -> DataFrame:
     """Pairs of valid records with cosine at least ``threshold``; ``id_a`` is the smaller id.
 
     For unit vectors, cosine >= t means Euclidean distance <= sqrt(2 (1 - t)),
