@@ -50,9 +50,14 @@ def read_bronze_games(spark: SparkSession, store: str) -> DataFrame:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    """Whether the store holds any landed file yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.format("binaryFile").load(os.path.join(path, "ingest_date=*")).select("path").limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
 
 
 def land_games(spark: SparkSession, incoming: DataFrame, store: str) -> DataFrame:
