@@ -199,3 +199,43 @@ def generate_answers(
                 yield chunk
 
     return df.mapInPandas(run, schema)
+
+
+class EmbeddingFailed(RuntimeError):
+    """Raised by ``embed_queries`` when a question cannot be embedded."""
+
+
+def split_failures(embedded: DataFrame, out: str = "vector") -> tuple[DataFrame, DataFrame]:
+    """(rows with a vector, rows whose embedding failed); materialise ``embedded`` first."""
+    from pyspark.sql import functions as F
+
+    ok = embedded.where(F.col(out).isNotNull())
+    failed = embedded.where(F.col(out).isNull())
+    return ok, failed
+
+
+def embed_queries(
+    df: DataFrame, text: str, embedder: Callable[[], Callable] | None = None, dim: int = 64, out: str = "query_vector"
+) -> DataFrame:
+    """Embed questions with the same model as the index, failing the job on any failure.
+
+    Unlike ``embed_text``, a question that cannot be embedded is an error for
+    the caller, not a row to skip.
+    """
+    factory = embedder or default_embedder(dim)
+    ship_package(df.sparkSession)
+    schema = T.StructType(list(df.schema.fields) + [T.StructField(out, T.ArrayType(T.FloatType()))])
+
+    def run(batches: Iterator):
+        model = factory()
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            vectors = model([str(t) for t in pdf[text].tolist()])
+            if vectors is None or len(vectors) != len(pdf) or any(v is None or len(v) != dim for v in vectors):
+                raise EmbeddingFailed("the model did not return one vector of the expected length per question")
+            chunk = pdf.copy()
+            chunk[out] = [[float(x) for x in v] for v in vectors]
+            yield chunk
+
+    return df.mapInPandas(run, schema)

@@ -41,3 +41,29 @@ def build_prompts(df: DataFrame, instruction: str = DEFAULT_INSTRUCTION) -> Data
     """Instruction, context, question and an output cue, in that order."""
     prompt = render(instruction, "\n\nContext:\n", F.col("context"), "\n\nQuestion: ", F.col("question"), "\n\nAnswer:")
     return df.withColumn("prompt", prompt)
+
+
+def answer(
+    questions: DataFrame,
+    index: DataFrame,
+    embedder=None,
+    generator=None,
+    k: int = 3,
+    instruction: str = DEFAULT_INSTRUCTION,
+) -> DataFrame:
+    """Answer a table of ``(request_id, question)``: embed, retrieve k records, build context and prompt, generate.
+
+    Questions are embedded with the index's model and a failure stops the
+    job; generation failures stay on their rows. One output row per question.
+    """
+    from courtside.operators.inference import embed_queries, generate_answers
+    from courtside.operators.vectors import attach_metadata, similarity_join
+
+    embedded = embed_queries(questions.select("request_id", "question"), "question", embedder)
+    requests = embedded.select("request_id", "query_vector", F.lit(k).alias("top_k"), F.lit(None).cast("string").alias("team_filter"))
+    matches = attach_metadata(similarity_join(requests, index, default_k=k), index)
+    ctx = assemble_context(matches.select("request_id", "rank", context_line(F.col("metadata")).alias("line")))
+    base = questions.select("request_id", "question").join(ctx, "request_id", "left")
+    base = base.withColumn("context", F.coalesce("context", F.lit("")))
+    answered = generate_answers(build_prompts(base, instruction), generator)
+    return answered.select("request_id", "question", "context", "prompt", "answer", F.col("error_gen").alias("error"))

@@ -485,3 +485,14 @@ def records_from_embedded(embedded: DataFrame, indexed_at: Column) -> DataFrame:
         F.col("ingested_at").alias("event_time"),
         indexed_at.alias("indexed_at"),
     )
+
+
+def indexing_counts(gold: DataFrame, embedded: DataFrame, text: str = "ai_feature_text", out: str = "vector") -> DataFrame:
+    """One row: Gold rows read, skipped for missing text, failed to embed, and written."""
+    has_text = F.col(text).isNotNull() & (F.length(text) > 0)
+    read = gold.agg(F.count(F.lit(1)).alias("read"), F.count_if(~F.coalesce(has_text, F.lit(False))).alias("skipped"))
+    done = embedded.agg(
+        F.count_if(F.col(out).isNull()).alias("failed"), F.count_if(F.col(out).isNotNull()).alias("written")
+    )
+    both = read.unionByName(done, allowMissingColumns=True)
+    return both.agg(*[F.max(c).alias(c) for c in ("read", "skipped", "failed", "written")])

@@ -135,9 +135,7 @@ def index_features(
     root = snapshot_root or work_dir(spark, "vector-index")
     path = write_snapshot(new_index, root)
     if report is not None:
-        counts = g.agg(F.count(F.lit(1)).alias("read"), F.count_if(~text_ok | text_ok.isNull()).alias("skipped")).first()
-        failed = embedded.agg(F.count_if(F.col("vector").isNull()).alias("failed"), F.count_if(F.col("vector").isNotNull()).alias("written")).first()
-        report.update({**counts.asDict(), **failed.asDict()})
+        report.update(V.indexing_counts(g, embedded).first().asDict())
     return spark.read.schema(VECTOR_INDEX).parquet(path)
 
 

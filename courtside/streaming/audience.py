@@ -58,3 +58,21 @@ def stream_heartbeat_messages(events: DataFrame) -> DataFrame:
     ship_package(events.sparkSession)
     message = heartbeat_json(F.col("event_type"), F.col("session_id"), F.col("region"), iso_utc_text(F.col("event_time")))
     return events.select("event_id", message.alias("message"))
+
+
+def stream_viewing_sessions(events: DataFrame, gap: str = "30 minutes", watermark: str | None = "1 hour") -> DataFrame:
+    """Closed viewing sessions per (session_id, game_id) from the event stream.
+
+    Session windows with a ``gap`` inactivity gap are emitted once the
+    watermark passes their end; averaging them per game gives watch time
+    over closed sessions. Sessions still open when the stream stops are
+    emitted only after later events move the watermark.
+    """
+    e = events.where(F.col("session_id").isNotNull() & F.col("game_id").isNotNull())
+    if watermark is not None:
+        e = e.withWatermark("event_time", watermark)
+    s = e.groupBy("session_id", "game_id", F.session_window("event_time", gap).alias("sw")).agg(
+        F.min("event_time").alias("start_time"), F.max("event_time").alias("end_time"), F.count(F.lit(1)).alias("events")
+    )
+    watch = (F.unix_micros("end_time") - F.unix_micros("start_time")).cast("double") / F.lit(1_000_000.0)
+    return s.select("session_id", "game_id", "start_time", "end_time", watch.alias("watch_s"), "events")

@@ -54,3 +54,32 @@ def test_generation_failure_gives_null_answer(spark):
     assert out[1]["answer"] == "ok: q1" and out[1]["error_gen"] is None
     assert out[2]["answer"] is None and "refused" in out[2]["error_gen"]
     assert out[3]["answer"] is None and out[3]["error_gen"] is None
+
+
+def test_query_embedding_fails_fast(spark):
+    import pytest
+
+    df = spark.createDataFrame([(1, "fine"), (2, "boom")], "request_id long, question string")
+    with pytest.raises(Exception, match="EmbeddingFailed|model unavailable"):
+        I.embed_queries(df, "question", flaky_embedder).collect()
+    ok = I.embed_queries(df.where("request_id = 1"), "question", flaky_embedder).collect()
+    assert len(ok[0]["query_vector"]) == 64
+
+
+def test_answer_from_question_text(spark):
+    import datetime as dt
+
+    from courtside.operators.retrieval import answer
+    from courtside.sources.schemas import VECTOR_INDEX
+
+    emb = I.HashingEmbedder(64)
+    texts = {"a": "Owls beat Elks at home", "b": "Foxes lost again", "c": "Owls win streak continues"}
+    t0 = dt.datetime(2026, 1, 1)
+    index = spark.createDataFrame(
+        [(i, emb([t])[0], ("Owls", "Elks", 101.5, t, "ts"), t0, t0) for i, t in texts.items()], VECTOR_INDEX
+    )
+    questions = spark.createDataFrame([(1, "How are the Owls doing?"), (2, "zzz")], "request_id long, question string")
+    out = {r["request_id"]: r for r in answer(questions, index, k=2).collect()}
+    assert set(out) == {1, 2}
+    assert out[1]["context"].count("\n") == 1 and "(Momentum: 101.5)" in out[1]["context"]
+    assert out[1]["answer"] and out[1]["error"] is None

@@ -146,3 +146,16 @@ def test_heartbeat_messages_stream_format(spark, tmp_path):
     write_stream(stream, f"{out}/messages", f"{out}/checkpoint").awaitTermination()
     got = spark.read.parquet(f"{out}/messages").first()["message"]
     assert got == '{"event_type": "heartbeat", "session_id": "s\\u00e9", "region": null, "timestamp": "2026-01-01T12:00:00.250000+00:00"}'
+
+
+def test_streamed_sessions_close_after_the_watermark(spark, tmp_path):
+    from courtside.streaming.audience import stream_viewing_sessions, write_stream
+
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    minutes = [0, 30, 61, 200]
+    rows = [(i, "s", "g", T0 + dt.timedelta(minutes=m)) for i, m in enumerate(minutes)]
+    spark.createDataFrame(rows, "event_id long, session_id string, game_id string, event_time timestamp").write.parquet(f"{src}/1")
+    events = spark.readStream.schema("event_id long, session_id string, game_id string, event_time timestamp").parquet(src + "/*")
+    write_stream(stream_viewing_sessions(events, watermark="10 minutes"), f"{out}/s", f"{out}/c").awaitTermination()
+    got = sorted((r["events"], r["watch_s"]) for r in spark.read.parquet(f"{out}/s").collect())
+    assert got == [(1, 0.0), (2, 1800.0)]
