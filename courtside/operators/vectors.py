@@ -321,6 +321,7 @@ def similarity_join(
     out = ["request_id", F.col("rank").cast("int").alias("rank"), "id", "score", "team"]
     if not exact:
         return _rank(first).select(*out)
+    first = stage(first, "search-first-pass")
     kth = (
         _rank(first)
         .groupBy("request_id", "k")
