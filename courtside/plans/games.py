@@ -193,3 +193,41 @@ def gold_features_stream(spark: SparkSession, tables_dir: str, root: str | None
     )
     q.awaitTermination()
     return read_gold_stream_table(spark, f"{base}/gold")
+
+
+def validate_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver games (the validated, deduplicated landed games)."""
+    return games(spark, tables_dir)
+
+
+def feature_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Gold feature sentence of every Silver game, null when any part is null."""
+    return gold(spark, tables_dir).select("game_id", "ai_feature_text")
+
+
+def write_gold(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Overwrite a Gold features table as Parquet and scan it back."""
+    from courtside.session import work_dir
+    from courtside.sources.bronze import read_gold
+    from courtside.sources.bronze import write_gold as write
+
+    target = path or work_dir(spark, "gold-features")
+    write(gold(spark, tables_dir), target)
+    return read_gold(spark, target)
+
+
+def read_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scan a written Gold features table (written first from the given tables)."""
+    return write_gold(spark, tables_dir)
+
+
+def write_bronze(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Append the landed games as JSON Lines and read them back with the declared schema."""
+    from courtside.session import work_dir
+    from courtside.sources.bronze import TIME_FORMAT
+    from courtside.sources.bronze import write_bronze as write
+    from courtside.sources.schemas import GAMES_RAW
+
+    target = path or work_dir(spark, "bronze-json")
+    write(read_table(spark, tables_dir, "games_raw"), target)
+    return spark.read.schema(GAMES_RAW).option("timestampFormat", TIME_FORMAT).json(target)

@@ -28,3 +28,8 @@ def repeated_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def question_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word frequencies in logged questions."""
     return Q.question_term_counts(read_table(spark, tables_dir, "search_requests"))
+
+
+def mask_pii(spark: SparkSession, tables_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
+    """Logged questions with e-mails, phones and IPs redacted and users keyed by salted hashes."""
+    return mask_questions(spark, tables_dir, salt)

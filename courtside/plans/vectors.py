@@ -196,3 +196,66 @@ def answer_questions(spark: SparkSession, tables_dir: str, generator=None, k: in
         "answer",
         F.when(F.col("bad"), F.lit("bad_query_vector")).otherwise(F.col("error_gen")).alias("error"),
     )
+
+
+def filter_embeddable(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold rows whose sentence is neither null nor empty (text of only spaces is kept)."""
+    return embeddable(gold(spark, tables_dir))
+
+
+def _embedded_gold(spark: SparkSession, tables_dir: str, embedder=None) -> DataFrame:
+    cols = ["game_id", "home_team", "away_team", "momentum_score", "ai_feature_text", "timestamp", "ingested_at"]
+    texts = embeddable(gold(spark, tables_dir)).select(*cols)
+    return _materialize(spark, I.embed_text(texts, "ai_feature_text", embedder), "embedded-gold")
+
+
+def split_failures(spark: SparkSession, tables_dir: str, embedder=None) -> DataFrame:
+    """Gold rows whose embedding failed, with the error (the successful rows are the other half)."""
+    return I.split_failures(_embedded_gold(spark, tables_dir, embedder))[1].select("game_id", "error")
+
+
+def vector_records(spark: SparkSession, tables_dir: str, embedder=None) -> DataFrame:
+    """Index records (id, values, metadata, event_time, indexed_at) built from embedded Gold rows."""
+    ok = I.split_failures(_embedded_gold(spark, tables_dir, embedder))[0]
+    return V.records_from_embedded(ok, F.current_timestamp())
+
+
+def indexing_counts(spark: SparkSession, tables_dir: str, embedder=None) -> DataFrame:
+    """Gold rows read, skipped for missing text, failed to embed and written, as one row."""
+    return V.indexing_counts(gold(spark, tables_dir), _embedded_gold(spark, tables_dir, embedder))
+
+
+def embed_queries(spark: SparkSession, tables_dir: str, embedder=None) -> DataFrame:
+    """Every logged question embedded with the index's model; any failure stops the job."""
+    return I.embed_queries(_requests(spark, tables_dir).select("request_id", "question"), "question", embedder)
+
+
+def _contexts(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    index = _index(spark, tables_dir)
+    fixed_k = _requests(spark, tables_dir).withColumn("top_k", F.lit(k))
+    matches = V.attach_metadata(V.similarity_join(fixed_k, index, SEARCH_CELLS, default_k=k), index)
+    return RT.assemble_context(matches.select("request_id", "rank", RT.context_line(F.col("metadata")).alias("line")))
+
+
+def assemble_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request, its 3 nearest records as context lines in rank order ('' when none)."""
+    req = _requests(spark, tables_dir).select("request_id")
+    return req.join(_contexts(spark, tables_dir), "request_id", "left").select(
+        "request_id", F.coalesce("context", F.lit("")).alias("context")
+    )
+
+
+def _prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = _requests(spark, tables_dir).select("request_id", "question").join(assemble_context(spark, tables_dir), "request_id")
+    return RT.build_prompts(base)
+
+
+def build_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request, the prompt: instruction, its context, the question and an answer cue."""
+    return _prompts(spark, tables_dir).select("request_id", "prompt")
+
+
+def generate_answers(spark: SparkSession, tables_dir: str, generator=None) -> DataFrame:
+    """Per request, the generator's answer to its prompt, or a null answer and the error."""
+    out = I.generate_answers(_prompts(spark, tables_dir), generator)
+    return out.select("request_id", "answer", F.col("error_gen").alias("error"))

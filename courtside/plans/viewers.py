@@ -162,3 +162,23 @@ def ingest_viewer_events_stream(spark: SparkSession, tables_dir: str, root: str
         spark, table_stream_path(tables_dir, "playback_messages"), f"{base}/bronze", f"{base}/quarantine", f"{base}/checkpoint"
     ).awaitTermination()
     return read_bronze_events(spark, f"{base}/bronze")
+
+
+def ingest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewer messages into Bronze as a restartable stream (see ``ingest_viewer_events_stream``)."""
+    return ingest_viewer_events_stream(spark, tables_dir)
+
+
+def dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Well-formed events, one per event id: the copy that reached the topic first."""
+    return E.dedupe_events(bronze_events(spark, tables_dir))
+
+
+def enrich_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated events with the attributes of their Silver game; unknown games kept."""
+    return E.attach_games(E.dedupe_events(bronze_events(spark, tables_dir)), games(spark, tables_dir))
+
+
+def encode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One JSON message per Silver event (the heartbeat message format)."""
+    return encode_heartbeats(spark, tables_dir)

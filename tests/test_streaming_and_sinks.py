@@ -159,3 +159,19 @@ def test_streamed_sessions_close_after_the_watermark(spark, tmp_path):
     write_stream(stream_viewing_sessions(events, watermark="10 minutes"), f"{out}/s", f"{out}/c").awaitTermination()
     got = sorted((r["events"], r["watch_s"]) for r in spark.read.parquet(f"{out}/s").collect())
     assert got == [(1, 0.0), (2, 1800.0)]
+
+
+def test_read_json_array_file(spark, tmp_path):
+    from courtside.sources.bronze import read_json_array
+    from courtside.sources.schemas import GAMES_RAW
+
+    path = tmp_path / "games.json"
+    # Two made-up games in the pretty-printed array layout the game simulator writes.
+    path.write_text(
+        '[\n  {"game_id": "a1", "timestamp": "2026-01-01T19:00:00", "home_team": "Owls", "away_team": "Elks",'
+        ' "home_score": 101, "away_score": 99, "key_performer": "Ada", "match_summary": "s"},\n'
+        '  {"game_id": "b2", "timestamp": "2026-01-02T19:00:00", "home_team": "Elks", "away_team": "Owls",'
+        ' "home_score": 90, "away_score": 95, "key_performer": "Bo", "match_summary": "t"}\n]\n'
+    )
+    rows = {r["game_id"]: r for r in read_json_array(spark, str(path), GAMES_RAW).collect()}
+    assert set(rows) == {"a1", "b2"} and rows["a1"]["home_score"] == 101 and rows["b2"]["source_file"] is None
