@@ -110,11 +110,6 @@ def embed_text(spark: SparkSession, tables_dir: str, embedder=None) -> DataFrame
     return _materialize(spark, out, "embed-text").select("game_id", "vector", "error")
 
 
-def vector_records(embedded: DataFrame, indexed_at) -> DataFrame:
-    """Index records from embedded Gold rows: id, values, metadata, event_time, indexed_at."""
-    return V.records_from_embedded(embedded, indexed_at)
-
-
 def index_features(
     spark: SparkSession, tables_dir: str, embedder=None, snapshot_root: str | None = None, report: dict | None = None
 ) -> DataFrame:
@@ -130,7 +125,7 @@ def index_features(
     cols = ["game_id", "home_team", "away_team", "momentum_score", "ai_feature_text", "timestamp", "ingested_at"]
     embedded = _materialize(spark, I.embed_text(g.where(text_ok).select(*cols), "ai_feature_text", embedder), "index-embed")
     ok = embedded.where(F.col("vector").isNotNull())
-    records = vector_records(ok, F.to_timestamp(F.lit(run_time.isoformat() + "+00:00")))
+    records = V.records_from_embedded(ok, F.to_timestamp(F.lit(run_time.isoformat() + "+00:00")))
     new_index = V.upsert(_index(spark, tables_dir), records)
     root = snapshot_root or work_dir(spark, "vector-index")
     path = write_snapshot(new_index, root)
@@ -159,12 +154,12 @@ def apply_refresh(spark: SparkSession, tables_dir: str, snapshot_root: str, embe
     run_time = F.current_timestamp()
     todo = acts.where(F.col("action").isin("new", "changed")).drop("action")
     embedded = _materialize(spark, I.embed_text(todo, "ai_feature_text", embedder), "refresh-embed")
-    fresh = vector_records(embedded.where(F.col("vector").isNotNull()), run_time)
+    fresh = V.records_from_embedded(embedded.where(F.col("vector").isNotNull()), run_time)
     reuse = (
         acts.where(F.col("action") == "metadata_only")
         .join(index.select(F.col("id").alias("game_id"), F.col("values").alias("vector")), "game_id")
     )
-    reused = vector_records(reuse, run_time)
+    reused = V.records_from_embedded(reuse, run_time)
     new_index = V.upsert(index, fresh.unionByName(reused))
     return write_snapshot(new_index, snapshot_root)
 
