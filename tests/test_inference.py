@@ -83,3 +83,13 @@ def test_answer_from_question_text(spark):
     assert set(out) == {1, 2}
     assert out[1]["context"].count("\n") == 1 and "(Momentum: 101.5)" in out[1]["context"]
     assert out[1]["answer"] and out[1]["error"] is None
+
+
+def test_empty_index_keeps_every_question_with_empty_context(spark):
+    from courtside.operators.retrieval import answer
+    from courtside.sources.schemas import VECTOR_INDEX
+
+    index = spark.createDataFrame([], VECTOR_INDEX)
+    questions = spark.createDataFrame([(1, "Who won?"), (2, "")], "request_id long, question string")
+    out = {r["request_id"]: r for r in answer(questions, index).collect()}
+    assert set(out) == {1, 2} and out[1]["context"] == "" and out[1]["answer"]
