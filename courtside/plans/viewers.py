@@ -182,3 +182,16 @@ def enrich_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One JSON message per Silver event (the heartbeat message format)."""
     return encode_heartbeats(spark, tables_dir)
+
+
+def publish_silver_events(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Write the Silver events table, partitioned by the UTC date of the event."""
+    from courtside.functions.time import utc_date
+
+    silver = silver_viewer_events(spark, tables_dir).withColumn("event_date", utc_date(F.col("event_time")))
+    silver.write.mode("overwrite").partitionBy("event_date").parquet(path)
+
+
+def publish_viewing_sessions(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Write the Silver viewing-sessions table."""
+    viewing_sessions(spark, tables_dir).write.mode("overwrite").parquet(path)
