@@ -11,7 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import chat, line_dedup, mixing, packing, simhash, token_counts, vector_dedup, vector_search
+from courtside.llm import (
+    chat,
+    line_dedup,
+    mixing,
+    packing,
+    simhash,
+    suffix_tree,
+    token_counts,
+    toxicity,
+    vector_dedup,
+    vector_search,
+)
+from courtside.llm.words import remainder
 from courtside.sources.tables import read_table
 
 #: Longest training sequence, in tokens.
@@ -36,6 +48,21 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """``docs`` with held_out, score and predicted; a quarter of the documents is never learned from."""
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    held_out = remainder(F.col("doc_id"), 4) == 2
+    network = toxicity.fit(docs, labels.where(~held_out))
+    scored = docs.withColumns({"held_out": held_out, "score": toxicity.toxicity(network, spark, F.col("text"))})
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return toxicity_scores(spark, docs, tables_dir).select("doc_id", "held_out", "score", "predicted")
+
+
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What removing repeated lines does to each document: lines, dropped lines and a digest of the rest."""
     kept = line_dedup.dedupe_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
@@ -75,3 +102,9 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents' tokens packed into training sequences."""
     return packing.pack_sequences(read_table(spark, tables_dir, "documents"), vocabulary(), CAPACITY)
+
+
+def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a language model learned from six sevenths of them."""
+    held_out = remainder(F.col("doc_id"), 7) == 2
+    return suffix_tree.text_log_probabilities(read_table(spark, tables_dir, "documents"), held_out)
