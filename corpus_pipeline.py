@@ -38,10 +38,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    mixed = jobs.quality_weighted(spark, docs, tables_dir).where("copies > 0")
-    times = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_time")
-    return mixed.select(*docs.columns, times).drop("_time")
+    """Documents as often as the mix of sources takes them; those without an id are not drawn."""
+    mixed = jobs.document_mix(spark, docs, tables_dir).where("copies > 0")
+    copies = mixed.groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    times = F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_time")
+    return docs.join(copies, "doc_id").select(*docs.columns, times).drop("_time")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

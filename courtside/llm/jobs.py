@@ -75,18 +75,18 @@ def training_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chat.format_conversations(read_table(spark, tables_dir, "conversations"))
 
 
-def quality_weighted(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` in the mix, documents labelled of low quality drawn half as soon as others."""
-    labels = read_table(spark, tables_dir, "labels").where("quality = 0").select(F.col("doc_id").alias("_low")).distinct()
-    joined = docs.join(labels, docs["doc_id"] == labels["_low"], "left")
-    weight = F.when(F.col("_low").isNotNull(), 0.5).otherwise(1.0)
-    return mixing.mix_sources(joined, quality=weight).drop("_low")
+def document_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The mix of ``docs`` by source, without their texts; documents labelled of low quality are drawn half as soon."""
+    sizes = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    low = read_table(spark, tables_dir, "labels").where("quality = 0").select("doc_id").distinct()
+    weighed = sizes.join(low.withColumn("_weight", F.lit(0.5)), "doc_id", "left")
+    return mixing.mix_sources(weighed, F.col("size"), F.coalesce("_weight", F.lit(1.0))).drop("_weight")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words taken from each document when sources are mixed to their target weights."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
-    return quality_weighted(spark, docs, tables_dir).select("doc_id", "size", "source_size", "target", "taken", "copies")
+    mixed = document_mix(spark, read_table(spark, tables_dir, "documents"), tables_dir)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

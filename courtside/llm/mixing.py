@@ -54,43 +54,43 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     )
 
 
+def word_count(text: Column) -> Column:
+    """Words of a text; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def mix_sources(
     df: DataFrame,
+    size: Column,
     quality: Column | None = None,
     weights: Sequence[float] = (5, 2, 1),
     share: float = 1.5,
     most: float = 2.0,
     seed: int = 42,
     doc_id: str = "doc_id",
-    text: str = "text",
     source: str = "source",
 ) -> DataFrame:
     """``df`` with how often each document enters the mix.
 
-    Adds size (words of the text), source_size, target (words to take from
+    ``size`` is a document's number of words, see ``word_count``; the text
+    itself is not needed, so leave it out of ``df`` where it can be. Adds
+    size, source_size, target (words to take from
     the source), copies (times the document is taken) and taken (words, that
     is size times copies), replacing columns of these names. ``quality`` is a
     positive weight; documents of double weight are drawn about twice as
     soon. The words taken from a source miss its target by at most half a
     document.
 
-    A null text has no words, a null or non-positive quality counts as 1, and
-    rows without a source form a source of their own. Repeated rows are
-    separate documents. Ties are broken by id and text.
+    A null size is 0, a null or non-positive quality counts as 1, and rows
+    without a source form a source of their own. Repeated rows are separate
+    documents. Ties are broken by size.
     """
-    own = without(df, "size", "source_size", "target", "copies", "taken")
+    own = without(df.withColumn("_size", F.coalesce(size, F.lit(0)).cast("long")), "size", "source_size", "target", "copies", "taken")
     weight = F.lit(1.0) if quality is None else F.when(quality > 0, quality.cast("double")).otherwise(1.0)
-    tie = F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text))
     # 53 random bits as a number between 0 and 1, never either of them.
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id)), 11) + 0.5) / float(2**53)
-    keyed = own.withColumns(
-        {
-            "size": F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long"),
-            "_key": -F.log(draw) / weight,
-            "_tie": tie,
-            "_source": F.col(source),
-        }
-    ).withColumn("_range", F.floor((1 - F.exp(-F.col("_key"))) * RANGES).cast("int"))
+    keyed = own.withColumnRenamed("_size", "size").withColumns({"_key": -F.log(draw) / weight, "_source": F.col(source)})
+    keyed = keyed.withColumn("_range", F.floor((1 - F.exp(-F.col("_key"))) * RANGES).cast("int"))
 
     parts = keyed.groupBy("_source", "_range").agg(F.sum("size").alias("words"))
     sizes = parts.groupBy(F.col("_source").alias("source")).agg(F.sum("words").alias("source_size"))
@@ -105,7 +105,7 @@ def mix_sources(
         .join(targets, F.col("part").eqNullSafe(F.col("of")))
         .drop("of")
     )
-    order = Window.partitionBy("_source", "_range").orderBy("_key", "_tie")
+    order = Window.partitionBy("_source", "_range").orderBy("_key", "size")
     placed = keyed.withColumn("_end", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0))).join(
         budgets, F.col("_source").eqNullSafe(F.col("part")) & (F.col("_range") == F.col("part_range"))
     )
@@ -114,7 +114,7 @@ def mix_sources(
     middle = F.col("_start") + F.col("_end") - F.col("size") / 2
     copies = (passes + F.when(middle < rest, 1).otherwise(0)).cast("int")
     return placed.select(
-        *[F.col(f"`{c}`") for c in own.columns],
+        *[F.col(f"`{c}`") for c in own.columns if c != "_size"],
         "size",
         "source_size",
         "target",

@@ -1,58 +1,87 @@
-"""Log-probabilities of texts under a probabilistic suffix tree.
-
-A text is a sequence of words and one end; a word is its bytes and a closing
-blank. The tree predicts each byte from the bytes before it in the word. Its
-states are contexts of 0 to 5 bytes. A longer context is a state only if what
-follows it diverges from what follows its own suffix by more than chance
-explains. The distribution of a state is smoothed by that of the next shorter
-state, down to all bytes alike, so every text has a probability and the
-probabilities of all texts add up to one.
-
-A corpus has far fewer distinct words than words. Documents are therefore
-laid out in blocks: the block's distinct words, and each document as numbers
-of them. Counting, training and scoring work on distinct words; blocks look
-up the results by a join and add them up for their documents. The tree is
-applied in parts of bounded size, however many states the corpus supports.
+"""Log-probabilities of texts under a probabilistic suffix tree over words.
+
+A text is a sequence of words and one end. The tree predicts each of them from
+the longest suffix of what came before that is one of its states. The empty
+context is always a state: single words by their counts, one added, with one
+share for all words never seen. The word before is a state only where what
+follows it diverges from that by more than chance explains, measured by the
+gain in log-likelihood. Such a state keeps its most frequent follower, slightly
+discounted, and spreads all other mass as the empty context has it, so every
+distribution adds up to one. Passages that a corpus repeats become chains of
+states.
+
+A corpus has far fewer distinct words than words. Documents are therefore laid
+out in blocks: the block's distinct words, and each document as numbers of
+them. Words are counted over all blocks by 64-bit hashes; every block looks up
+its own by a join and adds them up for its documents. No part of the model
+passes through the driver or is broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast, TaskContext
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.session import ship_package, stage
 
-#: Longest context, in bytes.
-DEPTH = 5
-#: Words of a block, distinct words counted at once, and entries of the tree that are broadcast at once.
-BLOCK, COUNTED, SENT = 1_500_000, 400_000, 3_000_000
+#: Words of a block.
+BLOCK = 4_000_000
 #: The end of a text, counted as a word; no word holds a line break.
 END = b"\n"
+#: Taken off the count of a state's follower, for what the state has not seen.
+DISCOUNT = 0.5
+
+
+def previous(tokens: np.ndarray, lengths: np.ndarray, end: int) -> np.ndarray:
+    """The token before each one; texts of the given ``lengths`` lie end to end, and one begins after an end."""
+    before = np.roll(tokens, 1)
+    before[np.cumsum(lengths) - lengths] = end
+    return before
+
+
+def top_followers(before: np.ndarray, following: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of ``n`` tokens the one that follows it most often, and how often; ties go to the smaller."""
+    pairs, times = np.unique(before * n + following, return_counts=True)
+    context, follower = np.divmod(pairs, n)
+    order = np.lexsort((follower, -times, context))
+    first = order[np.flatnonzero(np.diff(context[order], prepend=-1))]
+    best, top = np.zeros(n, np.int64), np.zeros(n, np.int64)
+    best[context[first]], top[context[first]] = follower[first], times[first]
+    return best, top
+
+
+def _block(number: dict[bytes, int], docs: list[tuple]) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """A block's words (sorted by hash; counts and followers in learned texts) and its documents (places of words)."""
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, number), np.uint64, len(number)).view(np.int64)
+    order = np.argsort(hashes)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    learned = [place[t] for _, held_out, t in docs if not held_out]
+    following = np.concatenate([np.empty(0, np.int64), *learned])
+    before = previous(following, np.array([len(t) for t in learned], np.int64), place[0])
+    best, top = top_followers(before, following, len(order))
+    counts = np.bincount(following, minlength=len(order))
+    words = pd.DataFrame({"word": hashes[order], "n": counts, "follower": hashes[order][best], "top": top})
+    rows = [(i, h, place[t].astype(np.int32).tobytes()) for i, h, t in docs]
+    return words, pd.DataFrame(rows, columns=["doc_id", "held_out", "tokens"]).astype({"doc_id": "Int64"})
 
 
 def _lay_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Blocks of documents (number of each word) and of distinct words (training count)."""
+    """Blocks, as rows of two kinds: words have no tokens, documents no word."""
     partition, block = TaskContext.get().partitionId(), 0
-    number: dict[bytes, int] = {}
-    docs: list[tuple] = []
-    held = 0
+    number, docs, held = {END: 0}, [], 0
 
     def close() -> Iterator[pd.DataFrame]:
+        words, texts = _block(number, docs)
         at = partition << 32 | block
-        counts = np.zeros(len(number), np.int64)
-        for _, held_out, tokens in docs:
-            if not held_out:
-                np.add.at(counts, tokens, 1)
-        rows = [(i, h, len(t), t.tobytes()) for i, h, t in docs]
-        out = pd.DataFrame(rows, columns=["doc_id", "held_out", "n_tokens", "tokens"])
-        yield out.astype({"doc_id": "Int64"}).assign(block=at, number=None, word=None, n=None)
-        words = pd.DataFrame({"number": np.arange(len(number)), "word": list(number), "n": counts})
-        yield words.assign(block=at, doc_id=None, held_out=None, n_tokens=None, tokens=None)
+        yield words.assign(block=at, doc_id=None, held_out=None, tokens=None)
+        yield texts.assign(block=at, word=None, n=None, follower=None, top=None)
 
     for batch in batches:
         for key, text, held_out in zip(batch.doc_id, batch.text, batch.held_out):
@@ -62,173 +91,74 @@ def _lay_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             held += len(words)
             if held >= BLOCK:
                 yield from close()
-                number, docs, held, block = {}, [], 0, block + 1
+                number, docs, held, block = {END: 0}, [], 0, block + 1
     if docs:
         yield from close()
 
 
-def contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every byte to predict, the DEPTH bytes before it (the latest lowest), and where each word begins.
+def states(words: DataFrame, tokens: int, distinct: int, penalty: float) -> DataFrame:
+    """(word, n, follower, share) of every word; follower and share are 0 where the word is no state.
 
-    A word follows a blank; further back there is nothing, written as zeros.
+    ``words`` has a row for each block and word. A word's follower is the one
+    with the most occurrences where it led its block. ``share`` is its
+    discounted probability after the word; the rest is spread.
     """
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    starts = np.cumsum(lengths) - lengths
-    following = np.frombuffer(b" ".join(words) + b" ", np.uint8).astype(np.int64)
-    place = np.arange(len(following)) - np.repeat(starts, lengths)
-    before = np.zeros_like(following)
-    for k in range(1, DEPTH + 1):
-        byte = np.zeros_like(following)
-        byte[k:] = following[:-k]
-        byte[place < k] = 0
-        byte[place == k - 1] = 32
-        before |= byte << 8 * (k - 1)
-    return following, before, starts
-
-
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How often each byte follows each context of every length, in the words' training text."""
-
-    def counted(words: list[bytes], n: np.ndarray) -> Iterator[pd.DataFrame]:
-        following, before, starts = contexts(words)
-        keys = before << 8 | following
-        weight = np.repeat(n, np.diff(np.append(starts, len(keys))))
-        for level in range(DEPTH, -1, -1):
-            keys, place = np.unique(keys & ((1 << 8 * (level + 1)) - 1), return_inverse=True)
-            weight = np.bincount(place, weight, len(keys)).astype(np.int64)
-            yield pd.DataFrame({"level": level, "context": keys >> 8, "following": keys & 255, "n": weight})
-
-    words, n = [], []
-    for batch in batches:
-        words += batch.word.tolist()
-        n.append(batch.n.to_numpy(np.int64))
-        if len(words) >= COUNTED:
-            yield from counted(words, np.concatenate(n))
-            words, n = [], []
-    if words:
-        yield from counted(words, np.concatenate(n))
-
-
-def suffix_tree(words: DataFrame, penalty: float) -> DataFrame:
-    """The tree's entries (level, context, following, n) from distinct ``words`` (word, n).
-
-    A context stays if the log-likelihood of what follows it, against its
-    suffix's distribution, gains over ``penalty`` for each distinct follower.
-    """
-    schema = "level int, context long, following int, n long"
-    parts = words.where("n > 0").select("word", "n").mapInPandas(_count, schema)
-    counts = stage(parts.groupBy("level", "context", "following").agg(F.sum("n").alias("n")), "contexts")
-    totals = counts.groupBy("level", "context").agg(F.sum("n").alias("total"))
-    shares = counts.join(totals, ["level", "context"]).withColumn("share", F.col("n") / F.col("total"))
-    suffix = shares.select(
-        (F.col("level") + 1).alias("level"), F.col("context").alias("suffix"), "following", F.col("share").alias("expected")
-    )
-    # The suffix lacks the earliest byte: the highest of the packed ones.
-    mask = F.expr("shiftleft(1L, 8 * (level - 1)) - 1")
-    gains = (
-        shares.where("level > 0")
-        .withColumn("suffix", F.col("context").bitwiseAND(mask))
-        .join(suffix, ["level", "suffix", "following"])
-        .groupBy("level", "context")
-        .agg(F.sum(F.col("n") * F.log(F.col("share") / F.col("expected"))).alias("gain"), F.count("*").alias("followers"))
+    pairs = words.groupBy("word", "follower").agg(F.sum("n").alias("n"), F.sum("top").alias("top"))
+    lead = F.max(F.struct("top", "follower"))
+    counted = stage(pairs.groupBy("word").agg(F.sum("n").alias("n"), lead.alias("lead")).select("word", "n", "lead.*"), "words")
+    expected = (F.col("after") + 1) / F.lit(float(tokens + distinct + 1))
+    rest = F.col("n") - F.col("top")
+    gain = F.col("top") * F.log(F.col("top") / F.col("n") / expected) + F.when(
+        rest > 0, rest * F.log(rest / F.col("n") / (1 - expected))
+    ).otherwise(0)
+    followers = counted.select(F.col("word").alias("follower"), F.col("n").alias("after"))
+    kept = (
+        counted.where("top > 1")
+        .join(followers, "follower")
+        .where((gain > penalty) & (F.col("top") / F.col("n") > expected))
+        .select("word", "follower", ((F.col("top") - DISCOUNT) / F.col("n")).alias("share"))
     )
-    kept = gains.where(F.col("gain") > penalty * F.col("followers")).select("level", "context")
-    states = kept.union(totals.where("level = 0").select("level", "context"))
-    return stage(counts.join(states, ["level", "context"], "left_semi"), "suffix-tree")
-
-
-class Level:
-    """States of one context length, or a part of them, for looking up many bytes at once."""
-
-    def __init__(self, rows: pd.DataFrame):
-        keys = rows.context.to_numpy(np.int64) << 8 | rows.following.to_numpy(np.int64)
-        order = np.argsort(keys)
-        self.keys, self.n = keys[order], rows.n.to_numpy(np.int64)[order]
-        self.contexts, starts = np.unique(self.keys >> 8, return_index=True)
-        self.totals = np.add.reduceat(self.n, starts)
-        self.followers = np.diff(np.append(starts, len(self.keys)))
-
-    def refine(self, before: np.ndarray, following: np.ndarray, p: np.ndarray) -> None:
-        """Where ``before`` is a state, mixes the shorter state's probabilities ``p`` into its own."""
-        state = np.minimum(np.searchsorted(self.contexts, before), len(self.contexts) - 1)
-        here = np.flatnonzero(self.contexts[state] == before)
-        state, key = state[here], before[here] << 8 | following[here]
-        entry = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        n = np.where(self.keys[entry] == key, self.n[entry], 0)
-        p[here] = (n + self.followers[state] * p[here]) / (self.totals[state] + self.followers[state])
-
-
-def _passes(tree: DataFrame) -> list[list[tuple[int, int, int]]]:
-    """Parts (level, part, of how many) of the tree, shorter contexts first, grouped to at most SENT entries."""
-    passes, room = [], 0
-    for r in tree.groupBy("level").count().orderBy("level").collect():
-        parts = -(-r["count"] // (SENT // 2))  # parts come out uneven by chance, never near double
-        for i in range(parts):
-            size = r["count"] // parts
-            if size > room:
-                passes.append([])
-                room = SENT
-            passes[-1].append((r["level"], i, parts))
-            room -= size
-    return passes or [[]]
-
-
-def _refined(levels: Broadcast) -> Callable:
-    """A function of (word, probabilities so far of its bytes or null) that takes the states of ``levels`` into account."""
-
-    @F.pandas_udf("binary")
-    def refine(word: pd.Series, known: pd.Series) -> pd.Series:
-        following, before, starts = contexts(word.tolist())
-        p = np.full(len(following), 1 / 256) if known.isna().all() else np.frombuffer(b"".join(known)).copy()
-        for level, states in levels.value:
-            states.refine(before & ((1 << 8 * level) - 1), following, p)
-        return pd.Series([p[a:b].tobytes() for a, b in zip(starts, np.append(starts[1:], len(p)))])
-
-    return refine
-
-
-def word_scores(words: DataFrame, tree: DataFrame) -> DataFrame:
-    """``words`` with the log10 probability of each ``word`` as ``score``."""
-    spark = words.sparkSession
-    scored = words.withColumn("p", F.lit(None).cast("binary"))
-    for part in _passes(tree):
-        levels = []
-        for level, i, parts in part:
-            rows = tree.where((F.col("level") == level) & (F.pmod(F.xxhash64("context"), F.lit(parts)) == i))
-            levels.append((level, Level(rows.select("context", "following", "n").toPandas())))
-        scored = scored.withColumn("p", _refined(spark.sparkContext.broadcast(levels))("word", "p"))
-
-    @F.pandas_udf("double")
-    def total(p: pd.Series) -> pd.Series:
-        starts = np.cumsum([0, *map(len, p[:-1])]) // 8
-        return pd.Series(np.add.reduceat(np.log10(np.frombuffer(b"".join(p))), starts))
-
-    return scored.withColumn("score", total("p")).drop("p")
-
-
-def _add_up(docs: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-    """Sums over each document of a block what its words come to."""
-    table = np.zeros((len(words), 3))
-    table[words.number.to_numpy(np.int64)] = words[["known", "base_score", "score"]].to_numpy(float)
-    sums = np.array([table[np.frombuffer(t, np.int32)].sum(axis=0) for t in docs.tokens]).reshape(-1, 3)
-    out = docs[["doc_id", "held_out", "n_tokens"]].reset_index(drop=True)
-    return out.assign(n_known=sums[:, 0].astype(np.int64), base_score=sums[:, 1], score=sums[:, 2])
+    return counted.select("word", "n").join(kept, "word", "left").fillna(0, ["follower", "share"])
+
+
+def _scorer(tokens: int, distinct: int):
+    end = np.uint64(xxhash.xxh64_intdigest(END)).view(np.int64)
+
+    def score(docs: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        """Scores of a block's documents from what the corpus knows of its words."""
+        words = words.sort_values("word")
+        hashes, n = words.word.to_numpy(np.int64), words.n.to_numpy(np.int64)
+        share, lead = words.share.to_numpy(float), words.follower.to_numpy(np.int64)
+        follower = np.minimum(np.searchsorted(hashes, lead), len(hashes) - 1)
+        follower[hashes[follower] != lead] = -1  # not in this block
+        single = (n + 1) / (tokens + distinct + 1)
+        base = np.log10(single)
+        start = np.searchsorted(hashes, end)
+        rows = []
+        for packed in docs.tokens:
+            text = np.frombuffer(packed, np.int32)
+            before = previous(text, np.array([len(text)]), start)
+            p = (1 - share[before]) * single[text] + np.where(follower[before] == text, share[before], 0)
+            rows.append((len(text), int((n[text] > 0).sum()), base[text].sum(), np.log10(p).sum()))
+        out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score"])
+        return pd.concat([docs[["doc_id", "held_out"]].reset_index(drop=True), out], axis=1)
+
+    return score
 
 
 def text_log_probabilities(
-    df: DataFrame, held_out: Column, penalty: float = 3.0, doc_id: str = "doc_id", text: str = "text"
+    df: DataFrame, held_out: Column, penalty: float = 12.0, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Scores every row's text by a suffix tree learned from the rows where ``held_out`` is false.
 
     Words are separated by ASCII white space, A-Z in lower case; every text
     has one more token, its end. Returns doc_id, held_out, n_tokens, n_known
     (tokens that the training rows hold), train_tokens, base_score (log10
-    probability with single words counted and one added) and score (log10
-    probability by the tree).
+    probability by the empty context alone) and score (log10 probability by
+    the tree). ``penalty`` is the gain, in nats, that makes a word a state.
 
     A null text is empty, a null ``held_out`` is false, repeated rows count
     and are scored as often as they occur, and other columns are ignored.
-    Without training rows every byte is as likely as any other.
     """
     ship_package(df.sparkSession)
     rows = df.select(
@@ -236,19 +166,16 @@ def text_log_probabilities(
         F.col(text).cast("binary").alias("text"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
     )
-    schema = "block long, doc_id long, held_out boolean, n_tokens long, tokens binary, number long, word binary, n long"
+    schema = "block long, doc_id long, held_out boolean, tokens binary, word long, n long, follower long, top long"
     blocks = stage(rows.mapInPandas(_lay_out, schema), "word-blocks")
-    spelled = blocks.where("word is not null").select("block", "number", "word", "n")
-    words = stage(spelled.groupBy("word").agg(F.sum("n").alias("n")), "words")
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    base = F.log10((F.col("n") + 1) / F.lit(float(tokens + distinct + 1)))
-    scored = word_scores(words, suffix_tree(words, penalty)).select(
-        "word", (F.col("n") > 0).cast("int").alias("known"), base.alias("base_score"), "score"
-    )
-    looked_up = spelled.select(F.col("block").alias("of_block"), "number", "word").join(scored, "word").drop("word")
-    docs = blocks.where("word is null").select("block", "doc_id", "held_out", "n_tokens", "tokens")
+    words = blocks.where("tokens is null").select("block", "word", "n", "follower", "top")
+    counts = words.groupBy("word").agg(F.sum("n").alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0))
+    tokens, distinct = counts.first()
+    known = states(words, tokens, distinct, penalty)
+    looked_up = words.select(F.col("block").alias("of_block"), "word").join(known, "word")
+    docs = blocks.where("tokens is not null").select("block", "doc_id", "held_out", "tokens")
     result = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    summed = docs.groupBy("block").cogroup(looked_up.groupBy("of_block")).applyInPandas(_add_up, result)
-    return summed.select(
+    scored = docs.groupBy("block").cogroup(looked_up.groupBy("of_block")).applyInPandas(_scorer(tokens, distinct), result)
+    return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )

@@ -7,7 +7,10 @@ from samples import documents, frame
 
 from courtside.llm.chat import format_conversations
 from courtside.llm.line_dedup import dedupe_lines
-from courtside.llm.mixing import mix_sources
+from courtside.llm.mixing import mix_sources, word_count
+
+
+
 
 
 def key(line: str) -> str:
@@ -37,8 +40,8 @@ def test_lines_stay_in_their_first_document_only(spark):
 
 def test_targets_and_words_taken(spark):
     rows = documents()
-    mixed = mix_sources(frame(spark, rows)).collect()
-    again = mix_sources(frame(spark, rows[::-1])).collect()
+    mixed = mix_sources(frame(spark, rows), word_count(F.col("text"))).collect()
+    again = mix_sources(frame(spark, rows[::-1]), word_count(F.col("text"))).collect()
     assert sorted(map(str, mixed)) == sorted(map(str, again))
     size = Counter()
     for _, text, source in rows:
@@ -60,14 +63,14 @@ def test_targets_and_words_taken(spark):
         taken[r["source"]] += r["taken"]
         longest[r["source"]] = max(longest[r["source"]], r["size"])
     assert all(abs(taken[s] - target[s]) <= longest[s] / 2 + 1e-6 for s in names)
-    assert mix_sources(frame(spark, [])).collect() == []
+    assert mix_sources(frame(spark, []), word_count(F.col("text"))).collect() == []
 
 
 def test_documents_of_higher_quality_are_drawn_sooner(spark):
     rows = [(i, "a b c d", f"s{i % 2}") for i in range(4000)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
     quality = F.when(F.col("doc_id") % 4 < 2, 3.0).otherwise(1.0)
-    mixed = mix_sources(df, quality=quality, weights=(1,), share=0.5)
+    mixed = mix_sources(df, word_count(F.col("text")), quality, weights=(1,), share=0.5)
     taken = {r["good"]: r["n"] for r in mixed.groupBy((F.col("doc_id") % 4 < 2).alias("good")).agg(F.sum("copies").alias("n")).collect()}
     assert 700 < taken[False] * 2 < taken[True]
 

@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -71,47 +72,41 @@ def test_windows_cover_the_whole_text():
     assert {int(names[i]) for i in windows[:-1].ravel() if i < len(names)} >= set(range(1000))
 
 
-@pytest.mark.parametrize("sent", [3_000_000, 40])
-def test_base_scores_counts_and_gain_on_held_out_texts(spark, monkeypatch, sent):
-    monkeypatch.setattr(suffix_tree, "SENT", sent)  # 40: the tree goes out in many parts
-    rows = documents()[: 40 if sent == 40 else None]
-    held_out = remainder(F.col("doc_id"), 7) == 2
-    found = suffix_tree.text_log_probabilities(frame(spark, rows), held_out).collect()
-    tokens = lambda t: re.findall(rb"[^\x20\x09-\x0D]+", (t or "").encode().lower()) + [b"\n"]
-    import zlib
+def tokens(text: str | None) -> list[bytes]:
+    return re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()) + [b"\n"]
 
-    count, texts = Counter(), Counter()
-    for key, text, _ in rows:
-        out = key is not None and zlib.crc32(str(key).encode()) % 7 == 2
-        count.update([] if out else tokens(text))
-        own, total = tokens(text), None
-        texts[key, out, len(own), text] += 1
+
+@pytest.mark.parametrize("block", [4_000_000, 700])
+def test_counts_and_base_scores(spark, monkeypatch, block):
+    monkeypatch.setattr(suffix_tree, "BLOCK", block)
+    rows = documents()
+    held = lambda key: key is not None and zlib.crc32(str(key).encode()) % 7 == 2
+    count = Counter(t for key, text, _ in rows if not held(key) for t in tokens(text))
     n, v = sum(count.values()), len(count)
-    expected = sorted(
-        (str(key), out, size, sum(t in count or False for t in tokens(text)), n, round(sum(math.log10((count[t] + 1) / (n + v + 1)) for t in tokens(text)), 6))
-        for (key, out, size, text), times in texts.items()
-        for _ in range(times)
-    )
-    got = sorted((str(r["doc_id"]), r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"], round(r["base_score"], 6)) for r in found)
-    assert got == expected
-    if sent != 40:
-        assert sum(r["score"] for r in found if r["held_out"]) > sum(r["base_score"] for r in found if r["held_out"])
+    expected = []
+    for key, text, _ in rows:
+        own = tokens(text)
+        base = sum(math.log10((count[t] + 1) / (n + v + 1)) for t in own)
+        expected.append((str(key), held(key), len(own), sum(count[t] > 0 for t in own), n, round(base, 6)))
+    found = suffix_tree.text_log_probabilities(frame(spark, rows), remainder(F.col("doc_id"), 7) == 2).collect()
+    got = [(str(r["doc_id"]), *tuple(r)[1:5], round(r["base_score"], 6)) for r in found]
+    assert sorted(got) == sorted(expected)
+    assert sum(r["score"] - r["base_score"] for r in found if r["held_out"]) > 0
     assert all(r["score"] < 0 for r in found)
 
 
-def test_probabilities_of_all_words_add_up_to_one(spark):
-    # Every text over two letters: the chance of stopping at a length and of going on must balance.
-    df = spark.createDataFrame([(b"ab", 5), (b"abab", 3), (b"b", 2), (b"\n", 4), (b"a", 0)], "word binary, n long")
-    tree = suffix_tree.suffix_tree(df, 0.0)
-    levels = [(k, suffix_tree.Level(tree.where(F.col("level") == k).toPandas())) for k in range(suffix_tree.DEPTH + 1) if tree.where(F.col("level") == k).count()]
-    for before in (32, 32 << 8 | 97, 32 << 16 | 97 << 8 | 98):
-        following, p = np.arange(256), np.full(256, 1 / 256)
-        for k, states in levels:
-            states.refine(np.full(256, before & ((1 << 8 * k) - 1)), following, p)
-        assert math.isclose(p.sum(), 1)
+def test_repeated_passages_are_expected(spark):
+    rng = random.Random(3)
+    passage = words(rng, 40)
+    rows = [(i, " ".join(words(rng, 50) + passage + words(rng, 50))) for i in range(40)]
+    rows += [(100, " ".join(passage)), (101, " ".join(rng.sample(passage, 40)))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r for r in suffix_tree.text_log_probabilities(df, F.col("doc_id") >= 100).collect()}
+    assert found[100]["score"] > found[100]["base_score"] + 10
+    assert found[100]["score"] > found[101]["score"] + 10
 
 
 def test_empty_tables(spark):
     assert suffix_tree.text_log_probabilities(frame(spark, []), F.lit(False)).collect() == []
     alone = suffix_tree.text_log_probabilities(frame(spark, [(1, "ab", "s")]), F.lit(True)).first()
-    assert alone["train_tokens"] == 0 and math.isclose(alone["score"], 5 * math.log10(1 / 256))
+    assert alone["train_tokens"] == 0 and alone["n_known"] == 0 and alone["score"] == 0
