@@ -61,15 +61,18 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     The value is parsed once with the declared schema. Numbers that do not
     fit a long field come back null from the parser; text fields are read as
     VARIANT first, so ``"session_id": 5`` gives null instead of the text
-    ``5``. ``reason`` is the first of: unparseable (no declared field
-    parsed), no_event_id, no_session, bad_time; null for a well-formed event.
+    ``5``. ``reason`` is the first of: unparseable (null, empty or anything
+    but one JSON object), no_event_id, no_session, bad_time; null for a well-formed event.
     """
+    # The parser stops at the end of the first object, so text after it has to be noticed here.
+    text = F.btrim(F.col("value"), F.lit(" \t\r\n"))
+    whole = F.when(text.startswith("{") & text.endswith("}"), F.col("value"))
     parsed = messages.select(
         "kafka_partition",
         "kafka_offset",
         "kafka_ts",
         F.col("value").alias("raw_value"),
-        F.from_json(F.col("value"), _TYPED_READ).alias("_p"),
+        F.from_json(whole, _TYPED_READ).alias("_p"),
     ).select(
         "kafka_partition",
         "kafka_offset",
@@ -81,8 +84,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     nothing = F.lit(True)
     for name in DECLARED_FIELDS:
         nothing = nothing & F.col(name).isNull()
+    kind = F.schema_of_variant(F.try_parse_json(F.when(F.btrim("raw_value", F.lit(" \t\r\n")).endswith("}"), F.col("raw_value"))))
+    is_object = F.coalesce(kind.startswith("OBJECT"), F.lit(False))
     reason = (
-        F.when(nothing, "unparseable")
+        # An object without any declared field is still an object; only such rows are parsed again.
+        F.when(nothing & ~is_object, "unparseable")
         .when(F.col("event_id").isNull(), "no_event_id")
         .when(F.col("session_id").isNull(), "no_session")
         .when(F.col("event_time").isNull(), "bad_time")

@@ -168,13 +168,13 @@ def generate_answers(
             answers = model(rows)
             if len(answers) != len(rows):
                 raise ValueError("generator returned a different number of answers")
-            return list(answers), [None] * len(rows)
+            return list(answers), [None if a is not None else "no answer" for a in answers]
         except Exception:
             answers, errors = [], []
             for r in rows:
                 try:
                     answers.append(model([r])[0])
-                    errors.append(None)
+                    errors.append(None if answers[-1] is not None else "no answer")
                 except Exception as exc:
                     answers.append(None)
                     errors.append(f"{type(exc).__name__}: {exc}")

@@ -1,8 +1,6 @@
 -- Bronze events: declared fields typed strictly, UTC event time and the quarantine reason.
 SELECT *,
-       CASE WHEN event_id IS NULL AND event_type IS NULL AND session_id IS NULL AND user_id IS NULL AND game_id IS NULL
-                 AND region IS NULL AND device IS NULL AND position_s IS NULL AND bitrate_kbps IS NULL
-                 AND client_ip IS NULL AND "timestamp" IS NULL THEN 'unparseable'
+       CASE WHEN json_type(TRY_CAST(raw_value AS JSON)) IS DISTINCT FROM 'OBJECT' THEN 'unparseable'
             WHEN event_id IS NULL THEN 'no_event_id'
             WHEN session_id IS NULL THEN 'no_session'
             WHEN event_time IS NULL THEN 'bad_time' END AS reason

@@ -63,22 +63,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def land_games(spark: SparkSession, incoming: DataFrame, store: str) -> DataFrame:
     """Append the incoming games of source files not yet in the store; returns what was landed.
 
-    A file's rows land in the folder of their ingest date, so the landed-file
-    check reads only the store's folders for the dates in the batch (a
-    partition-pruned scan, a handful of dates) and drops files already there
-    with a left anti join on (ingest_date, source_file).
+    A file lands once, whatever day it is delivered again: files already in
+    the store are dropped with a left anti join on source_file.
     """
     cols = [f.name for f in GAMES_RAW.fields]
     rows = incoming.select(*cols).withColumn("ingest_date", utc_date(F.col("ingested_at")))
     if _exists(spark, store):
-        dates = [r["ingest_date"] for r in rows.select("ingest_date").distinct().collect()]
-        landed = (
-            read_bronze_games(spark, store)
-            .where(F.col("ingest_date").isin(dates))
-            .select("ingest_date", "source_file")
-            .distinct()
-        )
-        rows = rows.join(landed, ["ingest_date", "source_file"], "left_anti").select(*cols, "ingest_date")
+        landed = read_bronze_games(spark, store).select("source_file").distinct()
+        rows = rows.join(landed, "source_file", "left_anti").select(*cols, "ingest_date")
     rows.write.mode("append").partitionBy("ingest_date").option("timestampFormat", TIME_FORMAT).json(store)
     return rows
 

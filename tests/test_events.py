@@ -32,13 +32,16 @@ def test_parse_reasons_and_strict_types(spark):
         msg("[1, 2]", 7),
         msg('{"app_version": "9"}', 8),
         msg('{"event_id": 5, "session_id": "s", "user_id": "12", "timestamp": "2026-01-01T12:00:00.123456789"}', 9),
+        msg("{}", 10),
+        msg(ev(6) + " and more", 11),
     ]
     out = {r["kafka_offset"]: r for r in E.parse_messages(spark.createDataFrame(rows, PLAYBACK_MESSAGES)).collect()}
     assert out[0]["reason"] is None and out[0]["bitrate_kbps"] == 900 and out[0]["event_time"] == T0
     assert out[1]["session_id"] is None and out[1]["reason"] == "no_session"
     assert out[2]["reason"] == "bad_time" and out[2]["session_id"] == "s"
     assert out[3]["reason"] == "no_event_id"
-    assert {out[i]["reason"] for i in (4, 5, 6, 7, 8)} == {"unparseable"}
+    assert {out[i]["reason"] for i in (4, 5, 6, 7, 11)} == {"unparseable"}
+    assert out[8]["reason"] == out[10]["reason"] == "no_event_id" and out[11]["event_id"] is None
     assert out[9]["user_id"] is None and out[9]["reason"] is None
     assert out[9]["event_time"] == dt.datetime(2026, 1, 1, 12, 0, 0, 123456)
 

@@ -56,6 +56,16 @@ def test_generation_failure_gives_null_answer(spark):
     assert out[3]["answer"] is None and out[3]["error_gen"] is None
 
 
+def silent_generator():
+    return lambda rows: [None for _ in rows]
+
+
+def test_a_generator_without_an_answer_has_failed(spark):
+    df = spark.createDataFrame([(1, "q", "c", "p")], "request_id long, question string, context string, prompt string")
+    row = I.generate_answers(df, silent_generator).first()
+    assert row["answer"] is None and row["error_gen"]
+
+
 def test_query_embedding_fails_fast(spark):
     import pytest
 

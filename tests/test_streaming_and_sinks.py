@@ -175,3 +175,14 @@ def test_read_json_array_file(spark, tmp_path):
     )
     rows = {r["game_id"]: r for r in read_json_array(spark, str(path), GAMES_RAW).collect()}
     assert set(rows) == {"a1", "b2"} and rows["a1"]["home_score"] == 101 and rows["b2"]["source_file"] is None
+
+
+def test_a_file_delivered_again_on_a_later_day_adds_nothing(spark, tmp_path):
+    from courtside.sources.schemas import GAMES_RAW
+
+    store = str(tmp_path / "landed")
+    first = _game("a" * 12, 5, "Owls", "Bears", 100, 6)
+    again = (*first[:-1], first[-1] + dt.timedelta(days=1))
+    for row in (first, again):
+        land_games(spark, spark.createDataFrame([row], GAMES_RAW), store)
+    assert read_bronze_games(spark, store).count() == 1
