@@ -13,6 +13,7 @@ are a fixed number of small arrays, carried in the query plan as literals.
 from __future__ import annotations
 
 import math
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from courtside.functions.time import seconds_between, utc_trunc
 from courtside.session import ship_package, stage
 from courtside.functions.vectors import all_finite, dot, is_valid_vector, norm
 
+#: Length of the vectors where a caller names no other.
 DIM = 64
 
 
@@ -67,19 +69,29 @@ def unit(v: Column, n: Column) -> Column:
     return F.transform(v, lambda x: x.cast("double") / n)
 
 
-def kmeans_cells(valid: DataFrame, k: int = 32, seed: int = 17, max_iter: int = 50):
+def kmeans_cells(valid: DataFrame, k: int = 32, seed: int = 17, max_iter: int = 50, starts: int = 10):
     """k-means on unit vectors with Spark ML; returns (assignments, centres).
 
     ``assignments`` has ``id``, ``cell`` and ``distance`` (Euclidean, to the
     cell's centre); ``centres`` is a list of ``k`` lists. Lloyd iterations stop
-    when no centre moves or after ``max_iter`` rounds.
+    when no centre moves or after ``max_iter`` rounds. A start that leaves a
+    cell empty is replaced by one from the next seed, up to ``starts`` times.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
+    def filled(model) -> int:
+        return sum(n > 0 for n in model.summary.clusterSizes)
+
     u = valid.select("id", unit(F.col("values"), F.col("norm")).alias("u"))
     feats = u.select("id", "u", array_to_vector("u").alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(feats)
+    model = None
+    for start in range(starts):
+        tried = KMeans(k=k, seed=seed + start, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(feats)
+        if model is None or filled(tried) > filled(model):
+            model = tried
+        if filled(model) == k:
+            break
     centres = [[float(x) for x in c] for c in model.clusterCenters()]
     assigned = model.transform(feats).select("id", "u", F.col("prediction").cast("int").alias("cell"))
     centre_lit = F.array(*[F.array(*[F.lit(x) for x in c]) for c in centres])
@@ -298,6 +310,7 @@ def similarity_join(
     exact: bool = True,
     block_rows: int = 4096,
     seed: int = 17,
+    dim: int = DIM,
 ) -> DataFrame:
     """The k nearest valid records per request by cosine, ranked, ties to the smaller id.
 
@@ -305,14 +318,15 @@ def similarity_join(
     With ``exact`` false only the ``probes`` most promising cells are
     searched: an approximate join whose scores are still exact cosines. With
     ``team_filter`` only records whose team equals the request's trimmed
-    filter are candidates.
+    filter are candidates. Vectors of requests and records have ``dim``
+    numbers; others take no part.
     """
-    valid = valid_index(index)
+    valid = valid_index(index, dim)
     directions = sample_centres(valid, cells, seed)
     if not directions:
         return requests.sparkSession.createDataFrame([], "request_id long, rank int, id string, score double, team string")
     idx, radii, counts = cell_index(valid, directions)
-    req = _request_cells(prepare_requests(requests, default_k, with_filter=team_filter), directions, radii)
+    req = _request_cells(prepare_requests(requests, default_k, dim, with_filter=team_filter), directions, radii)
     if exact:
         req = stage(req, "search-requests")
     base = ["request_id", "query_vector", "qnorm", "k", "team_filter"]
@@ -361,37 +375,38 @@ def upsert(current: DataFrame, updates: DataFrame, key: str = "id", order_by: st
     return kept.unionByName(winners)
 
 
-def near_duplicate_pairs(index: DataFrame, threshold: float = 0.999, grid_dims: int = 4) -> DataFrame:
+def grid_axes(dim: int, n: int, seed: int = 17) -> list[list[float]]:
+    """``n`` random directions at right angles to each other, the same for one seed."""
+    import numpy as np
+
+    return np.linalg.qr(np.random.default_rng(seed).normal(size=(dim, n)))[0].T.tolist()
+
+
+def near_duplicate_pairs(index: DataFrame, threshold: float = 0.999, grid_dims: int = 4, dim: int = DIM) -> DataFrame:
     """Pairs of valid records with cosine at least ``threshold``; ``id_a`` is the smaller id.
 
     For unit vectors, cosine >= t means Euclidean distance <= sqrt(2 (1 - t)),
-    so every coordinate differs by at most that much. Records are placed in a
-    grid of that width over their first ``grid_dims`` coordinates and each
-    record looks only into its own and the neighbouring grid cells: no pair
-    within the distance is missed, and far pairs are never formed.
+    so they differ by at most that much along any direction. Records are
+    placed in a grid of that width over ``grid_dims`` random directions, which
+    spreads them even where single coordinates are mostly equal. Each record
+    looks into its own cell and half of the neighbouring ones, which look no
+    further than their own other half: every near pair is met once, and far
+    pairs are never formed. Only ids take part in this; vectors are joined to
+    the pairs found.
     """
     width = math.sqrt(2.0 * (1.0 - threshold)) * 1.0001
-    v = valid_index(index).select(
-        "id", "values", "norm", F.col("metadata.team").alias("team"), unit(F.col("values"), F.col("norm")).alias("u")
-    )
-    key = F.array(*[F.floor(F.col("u")[i] / F.lit(width)).cast("long") for i in range(grid_dims)])
-    build = v.select(
-        F.col("id").alias("id_b"), F.col("values").alias("values_b"), F.col("norm").alias("norm_b"),
-        F.col("team").alias("team_b"), key.alias("key"),
-    )
-    offsets = F.array(*[F.lit(o) for o in (-1, 0, 1)])
-    probe_keys = F.array(F.array())
-    for i in range(grid_dims):
-        probe_keys = F.flatten(
-            F.transform(probe_keys, lambda p: F.transform(offsets, lambda o: F.concat(p, F.array(o))))
-        )
-    base = key
-    probe = v.select(
-        F.col("id").alias("id_a"), F.col("values").alias("values_a"), F.col("norm").alias("norm_a"),
-        F.col("team").alias("team_a"),
-        F.explode(F.transform(probe_keys, lambda off: F.zip_with(base, off, lambda b, o: b + o))).alias("key"),
-    )
-    pairs = probe.join(build, "key").where(F.col("id_a") < F.col("id_b"))
+    v = valid_index(index, dim).select("id", "values", "norm", F.col("metadata.team").alias("team"))
+    along = [dot(F.col("u"), F.array(*map(F.lit, axis))) for axis in grid_axes(dim, grid_dims)]
+    cell = F.array(*[F.floor(x / F.lit(width)) for x in along])
+    placed = stage(v.select("id", unit(F.col("values"), F.col("norm")).alias("u")).select("id", cell.alias("cell")), "grid")
+    own = (0,) * grid_dims
+    ahead = F.array(*[F.array(*map(F.lit, o)) for o in product((-1, 0, 1), repeat=grid_dims) if o >= own])
+    looked = placed.select(F.col("id").alias("a"), F.col("cell").alias("home"), F.explode(ahead).alias("step"))
+    looked = looked.select("a", "home", F.zip_with("home", "step", lambda x, y: x + y).alias("cell"))
+    met = looked.join(placed.withColumnRenamed("id", "b"), "cell").where((F.col("cell") != F.col("home")) | (F.col("a") < F.col("b")))
+    pairs = met.select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"))
+    for side in "ab":
+        pairs = pairs.join(v.select(*[F.col(c).alias(f"{c}_{side}") for c in v.columns]), f"id_{side}")
     scored = pairs.select(
         "id_a", "id_b",
         cosine(F.col("values_a"), F.col("values_b"), F.col("norm_a"), F.col("norm_b")).alias("score"),
@@ -428,15 +443,38 @@ def stale_vectors(index: DataFrame, gold: DataFrame) -> DataFrame:
 
 
 def freshness_sla(index: DataFrame, limit_s: float = 300.0) -> DataFrame:
-    """Per UTC hour of writing: rows, p95 and maximum lag from source change, and breaches."""
+    """Per UTC hour of writing: rows, p95 and maximum lag from source change, and breaches.
+
+    The p95 is exact, interpolated between the two lags around it. Lags are
+    first counted by the second; only the seconds that hold those two are
+    then looked at by the microsecond, so no task sorts an hour's rows.
+    """
     lag = seconds_between(F.col("indexed_at"), F.col("event_time"))
-    x = index.select(utc_trunc("hour", F.col("indexed_at")).alias("hour"), lag.alias("lag_s"))
-    return x.groupBy("hour").agg(
+    x = index.select(utc_trunc("hour", F.col("indexed_at")).alias("hour"), lag.alias("lag_s"), F.floor(lag).alias("second"))
+    seconds = x.groupBy("hour", "second").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.percentile("lag_s", 0.95).alias("p95_lag_s"),
-        F.max("lag_s").alias("max_lag_s"),
+        F.count("lag_s").alias("n"),
+        F.max("lag_s").alias("most"),
         F.count_if(F.col("lag_s") >= limit_s).alias("breaches"),
     )
+    hours = seconds.groupBy("hour").agg(
+        F.sum("rows").alias("rows"), F.max("most").alias("max_lag_s"), F.sum("breaches").alias("breaches"), F.sum("n").alias("n")
+    )
+    place = F.lit(0.95) * (F.col("n") - 1)
+    wanted = hours.select("hour", place.alias("place"), F.floor(place).alias("low"), F.ceil(place).alias("high"))
+    upto = F.sum("n").over(Window.partitionBy("hour").orderBy("second"))
+    ranked = seconds.select("hour", "second", (upto - F.col("n")).alias("before"), upto.alias("upto")).join(wanted, "hour")
+    holding = ranked.where((F.col("before") <= F.col("high")) & (F.col("upto") > F.col("low"))).drop("upto")
+    lags = x.join(holding, ["hour", "second"]).groupBy("hour", "second", "before", "place", "low", "high", "lag_s").agg(F.count("*").alias("n"))
+    reached = F.col("before") + F.sum("n").over(Window.partitionBy("hour", "second").orderBy("lag_s"))
+    around = lags.withColumn("reached", reached).groupBy("hour", "place", "low").agg(
+        F.min(F.when(F.col("reached") > F.col("low"), F.col("lag_s"))).alias("a"),
+        F.min(F.when(F.col("reached") > F.col("high"), F.col("lag_s"))).alias("b"),
+    )
+    p95 = F.col("a") + (F.col("place") - F.col("low")) * (F.col("b") - F.col("a"))
+    return hours.join(around.select("hour", p95.alias("p95_lag_s")), "hour", "left").select(
+        "hour", "rows", "p95_lag_s", "max_lag_s", "breaches"
+    )
 
 
 def prune(index: DataFrame, stale: DataFrame, reasons: tuple[str, ...] = ("orphan", "no_text", "text_changed")) -> DataFrame:

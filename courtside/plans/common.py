@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators.events import parse_messages, sessionize, silver_viewer_events
 from courtside.operators.games import gold_features, silver_games
-from courtside.sources.tables import read_table, spread
+from courtside.sources.tables import message_partitions, read_table, spread
 
 
 def games(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bronze_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_messages(spread(read_table(spark, tables_dir, "playback_messages")))
+    return parse_messages(spread(read_table(spark, tables_dir, "playback_messages"), message_partitions(spark)))
 
 
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:

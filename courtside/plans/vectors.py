@@ -42,27 +42,27 @@ def vector_top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame
     return V.top_k(_index(spark, tables_dir), list(first), k)
 
 
-def similarity_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+def similarity_join(spark: SparkSession, tables_dir: str, dim: int = V.DIM) -> DataFrame:
     """Exact k nearest records per request (k from the request, else 3)."""
     index = _index(spark, tables_dir)
-    return V.similarity_join(_requests(spark, tables_dir), index, SEARCH_CELLS)
+    return V.similarity_join(_requests(spark, tables_dir), index, SEARCH_CELLS, dim=dim)
 
 
-def filtered_similarity_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+def filtered_similarity_search(spark: SparkSession, tables_dir: str, dim: int = V.DIM) -> DataFrame:
     """Exact k nearest records per request among the request's filtered team."""
     index = _index(spark, tables_dir)
-    return V.similarity_join(_requests(spark, tables_dir), index, SEARCH_CELLS, team_filter=True)
+    return V.similarity_join(_requests(spark, tables_dir), index, SEARCH_CELLS, team_filter=True, dim=dim)
 
 
-def approx_similarity_join(spark: SparkSession, tables_dir: str, probes: int = 8) -> DataFrame:
+def approx_similarity_join(spark: SparkSession, tables_dir: str, probes: int = 8, dim: int = V.DIM) -> DataFrame:
     """Approximate k nearest records per request, searching only the ``probes`` best cells."""
     index = _index(spark, tables_dir)
-    return V.similarity_join(_requests(spark, tables_dir), index, SEARCH_CELLS, probes=probes, exact=False)
+    return V.similarity_join(_requests(spark, tables_dir), index, SEARCH_CELLS, probes=probes, exact=False, dim=dim)
 
 
-def near_duplicate_vectors(spark: SparkSession, tables_dir: str, threshold: float = 0.999) -> DataFrame:
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str, threshold: float = 0.999, dim: int = V.DIM) -> DataFrame:
     """Pairs of records with near-identical vectors."""
-    return V.near_duplicate_pairs(_index(spark, tables_dir), threshold)
+    return V.near_duplicate_pairs(_index(spark, tables_dir), threshold, dim=dim)
 
 
 def vector_clusters(spark: SparkSession, tables_dir: str, k: int = 32, seed: int = 17) -> DataFrame:
@@ -164,14 +164,14 @@ def apply_refresh(spark: SparkSession, tables_dir: str, snapshot_root: str, embe
     return write_snapshot(new_index, snapshot_root)
 
 
-def answer_questions(spark: SparkSession, tables_dir: str, generator=None, k: int = 3) -> DataFrame:
+def answer_questions(spark: SparkSession, tables_dir: str, generator=None, k: int = 3, dim: int = V.DIM) -> DataFrame:
     """Answer every logged question from its 3 nearest index records."""
     requests = _requests(spark, tables_dir)
     index = _index(spark, tables_dir)
     q = F.col("query_vector")
-    bad = q.isNull() | (F.size(q) != 64) | ~all_finite(q)
+    bad = q.isNull() | (F.size(q) != dim) | ~all_finite(q)
     fixed_k = requests.withColumn("top_k", F.lit(k))
-    matches = V.attach_metadata(V.similarity_join(fixed_k, index, SEARCH_CELLS, default_k=k), index)
+    matches = V.attach_metadata(V.similarity_join(fixed_k, index, SEARCH_CELLS, default_k=k, dim=dim), index)
     lines = matches.select("request_id", "rank", RT.context_line(F.col("metadata")).alias("line"))
     ctx = RT.assemble_context(lines)
     base = requests.select("request_id", "question", bad.alias("bad")).join(ctx, "request_id", "left")
@@ -225,10 +225,10 @@ def embed_queries(spark: SparkSession, tables_dir: str, embedder=None) -> DataFr
     return I.embed_queries(_requests(spark, tables_dir).select("request_id", "question"), "question", embedder)
 
 
-def _contexts(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+def _contexts(spark: SparkSession, tables_dir: str, k: int = 3, dim: int = V.DIM) -> DataFrame:
     index = _index(spark, tables_dir)
     fixed_k = _requests(spark, tables_dir).withColumn("top_k", F.lit(k))
-    matches = V.attach_metadata(V.similarity_join(fixed_k, index, SEARCH_CELLS, default_k=k), index)
+    matches = V.attach_metadata(V.similarity_join(fixed_k, index, SEARCH_CELLS, default_k=k, dim=dim), index)
     return RT.assemble_context(matches.select("request_id", "rank", RT.context_line(F.col("metadata")).alias("line")))
 
 

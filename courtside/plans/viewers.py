@@ -56,6 +56,11 @@ def peak_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.peak_concurrency(A.concurrent_viewers(events(spark, tables_dir)))
 
 
+def simultaneous_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many streams each account runs at once, for plan limits and shared accounts."""
+    return A.simultaneous_streams(E.viewing_sessions(sessionized(spark, tables_dir)))
+
+
 def audience_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users, sessions and events per game and region."""
     return A.audience_by_region(events(spark, tables_dir))
@@ -154,12 +159,13 @@ def encode_heartbeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_viewer_events_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream the topic's messages into Bronze (and quarantine) and return Bronze once caught up."""
     from courtside.session import work_dir
-    from courtside.sources.tables import table_stream_path
+    from courtside.sources.tables import message_partitions, table_stream_path
     from courtside.streaming.viewer_events import read_bronze_events, start_ingest
 
     base = root or work_dir(spark, "bronze-events")
     start_ingest(
-        spark, table_stream_path(tables_dir, "playback_messages"), f"{base}/bronze", f"{base}/quarantine", f"{base}/checkpoint"
+        spark, table_stream_path(tables_dir, "playback_messages"), f"{base}/bronze", f"{base}/quarantine", f"{base}/checkpoint",
+        partitions=message_partitions(spark),
     ).awaitTermination()
     return read_bronze_events(spark, f"{base}/bronze")
 

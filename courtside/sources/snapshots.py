@@ -20,6 +20,16 @@ def new_snapshot_id() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
 
 
+def batch_snapshot_id(batch_id: int) -> str:
+    return f"{batch_id:012d}"
+
+
+def _age(path: str) -> tuple[bool, str]:
+    """Sorts snapshots: whole rebuilds by time, then the micro-batches that were applied to them."""
+    name = path.rstrip("/").rsplit("snapshot=", 1)[1]
+    return name.isdigit(), name
+
+
 def write_snapshot(df: DataFrame, root: str, snapshot_id: str | None = None) -> str:
     """Write ``df`` as snapshot ``snapshot_id`` under ``root``; returns its path."""
     path = os.path.join(root, f"snapshot={snapshot_id or new_snapshot_id()}")
@@ -45,12 +55,19 @@ def complete_snapshots(spark: SparkSession, root: str) -> list[str]:
         if status.isDirectory() and name.startswith("snapshot="):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 out.append(status.getPath().toString())
-    return sorted(out)
+    return sorted(out, key=_age)
+
 
+def read_latest(spark: SparkSession, root: str, schema=None, before_batch: int | None = None) -> DataFrame | None:
+    """The newest finished snapshot under ``root``, or None when there is none.
 
-def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """The newest finished snapshot under ``root``, or None when there is none."""
+    With ``before_batch`` only snapshots older than that micro-batch's count,
+    so a batch that runs again starts from what it started from the first
+    time and never reads the folder that it is about to replace.
+    """
     done = complete_snapshots(spark, root)
+    if before_batch is not None:
+        done = [p for p in done if _age(p) < (True, batch_snapshot_id(before_batch))]
     if not done:
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)

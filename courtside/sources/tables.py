@@ -32,14 +32,16 @@ def table_stream_path(tables_dir: str, name: str) -> str:
     return path if os.path.isdir(path) else os.path.join(tables_dir, f"{name}.parque[t]")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's cores when its scan yields fewer partitions.
+def spread(df: DataFrame, partitions: int | None) -> DataFrame:
+    """``df`` dealt evenly over ``partitions`` tasks, or as it was read where none are given.
 
-    A file written as one row group is read by one task; CPU-heavy steps
-    such as JSON parsing would then use one core. Large inputs already have
-    many splits and pass through without a shuffle.
+    A file written as one row group is read by one task; CPU-heavy steps such
+    as JSON parsing then use one core. Whoever knows the input says so.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df if partitions is None else df.repartition(partitions)
+
+
+def message_partitions(spark: SparkSession) -> int | None:
+    """The session's ``spark.courtside.messagePartitions``: tasks that parse messages; unset, as read."""
+    named = spark.conf.get("spark.courtside.messagePartitions", None)
+    return None if named is None else int(named)

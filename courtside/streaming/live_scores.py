@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courtside.operators.live import SNAPSHOT_COLUMNS, scoreboard
 from courtside.sources.schemas import SCORE_SNAPSHOTS
-from courtside.sources.snapshots import read_latest, write_snapshot
+from courtside.sources.snapshots import batch_snapshot_id, read_latest, write_snapshot
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, board_root: str, batch_id: int) -> None:
@@ -17,10 +17,10 @@ def merge_batch(spark: SparkSession, batch: DataFrame, board_root: str, batch_id
     received_at), so a late poll never replaces a newer one and merging the
     same batch twice gives the same board.
     """
-    current = read_latest(spark, board_root)
+    current = read_latest(spark, board_root, before_batch=batch_id)
     polls = batch.select(*SNAPSHOT_COLUMNS)
     merged = scoreboard(polls if current is None else polls.unionByName(current.select(*SNAPSHOT_COLUMNS)))
-    write_snapshot(merged, board_root, f"{batch_id:012d}")
+    write_snapshot(merged, board_root, batch_snapshot_id(batch_id))
 
 
 def start_scoreboard(

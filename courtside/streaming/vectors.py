@@ -10,7 +10,7 @@ from courtside.operators import inference as I
 from courtside.operators import vectors as V
 from courtside.session import stage
 from courtside.sources.schemas import VECTOR_INDEX
-from courtside.sources.snapshots import read_latest, write_snapshot
+from courtside.sources.snapshots import batch_snapshot_id, read_latest, write_snapshot
 
 GOLD_CHANGE_COLUMNS = [
     "game_id",
@@ -28,12 +28,14 @@ def refresh_batch(spark: SparkSession, changes: DataFrame, index_root: str, batc
 
     New ids and changed texts are embedded; rows whose text is unchanged but
     whose metadata moved keep their stored vector; ids not in the batch are
-    left alone. Replaying the batch rewrites the same snapshot.
+    left alone. Of a game that comes several times the row landed last counts.
+    Replaying the batch rewrites the same snapshot.
     """
-    index = read_latest(spark, index_root, VECTOR_INDEX)
+    index = read_latest(spark, index_root, VECTOR_INDEX, before_batch=batch_id)
     if index is None:
         index = spark.createDataFrame([], VECTOR_INDEX)
-    g = changes.select(*GOLD_CHANGE_COLUMNS).dropDuplicates(["game_id"])
+    newest = F.max(F.struct("ingested_at", *[c for c in GOLD_CHANGE_COLUMNS if c not in ("game_id", "ingested_at")]))
+    g = changes.groupBy("game_id").agg(newest.alias("g")).select("game_id", "g.*").select(*GOLD_CHANGE_COLUMNS)
     acts = V.refresh_actions_of(g, index)
     todo = acts.where(F.col("action").isin("new", "changed")).select(*GOLD_CHANGE_COLUMNS)
     embedded = stage(I.embed_text(todo, "ai_feature_text", embedder), "refresh-batch")
@@ -45,7 +47,7 @@ def refresh_batch(spark: SparkSession, changes: DataFrame, index_root: str, batc
         .join(index.select(F.col("id").alias("game_id"), F.col("values").alias("vector")), "game_id")
     )
     updates = fresh.unionByName(V.records_from_embedded(reuse, run_time))
-    write_snapshot(V.upsert(index, updates), index_root, f"{batch_id:012d}")
+    write_snapshot(V.upsert(index, updates), index_root, batch_snapshot_id(batch_id))
 
 
 def start_refresh_stream(

@@ -20,9 +20,9 @@ def read_messages_stream(spark: SparkSession, source: str, max_files_per_trigger
     return reader.parquet(source)
 
 
-def _write_batch(bronze_root: str, quarantine_root: str):
+def _write_batch(bronze_root: str, quarantine_root: str, partitions: int | None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_messages(spread(batch)).persist()
+        parsed = parse_messages(spread(batch, partitions)).persist()
         try:
             parsed.write.mode("overwrite").parquet(os.path.join(bronze_root, f"batch={batch_id}"))
             (
@@ -44,16 +44,18 @@ def start_ingest(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Parse each micro-batch into Bronze (every message) and quarantine (malformed ones).
 
     Each batch is written to ``batch=<id>`` folders with overwrite, so a
     batch replayed after a failure replaces its own output: no message is
-    lost or repeated across restarts.
+    lost or repeated across restarts. ``partitions`` deals a batch over so
+    many tasks before it is parsed.
     """
     writer = (
         read_messages_stream(spark, source)
-        .writeStream.foreachBatch(_write_batch(bronze_root, quarantine_root))
+        .writeStream.foreachBatch(_write_batch(bronze_root, quarantine_root, partitions))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")

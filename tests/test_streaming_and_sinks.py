@@ -186,3 +186,21 @@ def test_a_file_delivered_again_on_a_later_day_adds_nothing(spark, tmp_path):
     for row in (first, again):
         land_games(spark, spark.createDataFrame([row], GAMES_RAW), store)
     assert read_bronze_games(spark, store).count() == 1
+
+
+def test_a_batch_that_runs_again_gives_the_same_snapshot(spark, tmp_path):
+    from courtside.streaming.live_scores import merge_batch
+    from courtside.streaming.vectors import GOLD_CHANGE_COLUMNS, refresh_batch
+
+    board, index = str(tmp_path / "board"), str(tmp_path / "index")
+    polls = [("g1", s, T0 + dt.timedelta(minutes=s), T0, "live", 1, "10:00", s, s, "feed") for s in (1, 2)]
+    types = ["string"] * 3 + ["double", "string", "string", "timestamp"]
+    schema = ", ".join(f"{c} {t}" for c, t in zip(GOLD_CHANGE_COLUMNS, types))
+    old, new = (("a", "Owls", "Elks", 1.0, text, "t", T0 + dt.timedelta(days=d)) for d, text in enumerate(["old", "new"]))
+    for batch, again in ((0, False), (1, False), (1, True), (0, True)):
+        merge_batch(spark, spark.createDataFrame([polls[batch]], SCORE_SNAPSHOTS), board, batch)
+        refresh_batch(spark, spark.createDataFrame([new, old] if batch else [old], schema), index, batch)
+    assert [r["seq"] for r in read_latest(spark, board).collect()] == [2]
+    assert [r["seq"] for r in read_latest(spark, board, before_batch=1).collect()] == [1]
+    assert [r["metadata"]["context"] for r in read_latest(spark, index).collect()] == ["new"]
+    assert [r["metadata"]["context"] for r in read_latest(spark, index, before_batch=1).collect()] == ["old"]

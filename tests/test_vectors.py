@@ -107,3 +107,41 @@ def test_embedding_failure_status(spark):
     df = spark.createDataFrame([(i, None, T0, "q", None, None, v) for i, v in rows], SEARCH_REQUESTS)
     got = {r["request_id"]: (r["dims"], r["status"]) for r in V.embedding_failures(df).collect()}
     assert got == {1: (64, "ok"), 2: (None, "missing"), 3: (32, "wrong_length"), 4: (64, "not_finite"), 5: (64, "zero")}
+
+
+def test_search_over_vectors_of_another_length(spark):
+    rng = np.random.default_rng(3)
+    vectors = {f"v{i:02d}": rng.normal(size=1024) for i in range(50)}
+    query = rng.normal(size=1024)
+    records = [(i, v.tolist(), ("T", None, None, None, None), T0, T0) for i, v in vectors.items()]
+    request = [(1, None, T0, "made-up question", 5, None, query.tolist())]
+    found = V.similarity_join(
+        spark.createDataFrame(request, SEARCH_REQUESTS), spark.createDataFrame(records, VECTOR_INDEX), cells=4, dim=1024
+    )
+    want = sorted(vectors, key=lambda i: -(vectors[i] @ query) / np.linalg.norm(vectors[i]))[:5]
+    assert [r["id"] for r in found.orderBy("rank").collect()] == want
+
+
+def test_no_search_cell_is_empty(spark):
+    rng = np.random.default_rng(4)
+    some = {f"v{i:03d}": rng.normal(size=8).tolist() for i in range(200)}
+    valid = V.valid_index(index(spark, some | {f"copy{i}": some["v000"] for i in range(100)}))
+    cells, centres = V.kmeans_cells(valid, k=32)
+    rows = cells.collect()
+    assert {r["cell"] for r in rows} == set(range(32)) and len(rows) == 300
+    units = {i: np.float32(pad(v)).astype(float) / np.linalg.norm(np.float32(v).astype(float)) for i, v in some.items()}
+    for r in rows:
+        gaps = np.linalg.norm(np.array(centres) - units.get(r["id"], units["v000"]), axis=1)
+        assert abs(gaps.min() - r["distance"]) < 1e-9 and gaps[r["cell"]] < gaps.min() + 1e-9
+
+
+def test_freshness_percentile_is_interpolated_between_neighbours(spark):
+    rng = np.random.default_rng(6)
+    lags = [*rng.exponential(100, 300).round(6), *[250.0] * 20, 250.5]
+    written = dt.datetime(2026, 1, 1, 12, 30)
+    rows = [(str(i), None, None, written - dt.timedelta(seconds=float(x)), written) for i, x in enumerate(lags)]
+    rows.append(("alone", None, None, written, written + dt.timedelta(hours=1)))
+    got = {r["hour"].hour: r for r in V.freshness_sla(spark.createDataFrame(rows, VECTOR_INDEX)).collect()}
+    busy, quiet = (got[h] for h in sorted(got))
+    assert busy["rows"] == len(lags) and abs(busy["p95_lag_s"] - np.percentile(lags, 95)) < 1e-5
+    assert busy["breaches"] == sum(x >= 300 for x in lags) and (quiet["rows"], quiet["p95_lag_s"]) == (1, 3600.0)
