@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.session import stage
+
 #: Turns that are hashed and rendered together; longer conversations take several parts.
 PART = 1000
 
@@ -85,7 +87,7 @@ def format_conversations(df: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("block", F.coalesce(F.floor(F.col("turn") / PART), F.lit(-(2**62))))
     )
-    hashed = prefix_hashes(turns)
+    hashed = stage(prefix_hashes(turns).drop("block"), "turns")  # read three times, twice without the texts
     kept = hashed.join(maximal_conversations(hashed), "conv_id", "left_semi")
     part = F.floor((F.col("position") - 1) / PART).cast("int")
     line = F.struct("position", rendered(F.col("role"), F.col("text")).alias("said"))
