@@ -3,18 +3,20 @@
 A text is a sequence of words and one end. The tree predicts each of them from
 the longest suffix of what came before that is one of its states. The empty
 context is always a state: single words by their counts, one added, with one
-share for all words never seen. The word before is a state only where what
-follows it diverges from that by more than chance explains, measured by the
-gain in log-likelihood. Such a state keeps its most frequent follower, slightly
-discounted, and spreads all other mass as the empty context has it, so every
-distribution adds up to one. Passages that a corpus repeats become chains of
-states.
-
-A corpus has far fewer distinct words than words. Documents are therefore laid
-out in blocks: the block's distinct words, and each document as numbers of
-them. Words are counted over all blocks by 64-bit hashes; every block looks up
-its own by a join and adds them up for its documents. No part of the model
-passes through the driver or is broadcast.
+share for all words never seen. The word before is a state only where one of
+the words that repeatedly follow it diverges from that by more than chance
+explains, measured by the gain in log-likelihood. Such a state keeps the counts
+of all its followers, slightly discounted, and spreads the mass taken off them
+as the empty context has it, so every distribution adds up to one. The discount
+follows from how many pairs of words occur once and how many twice.
+
+Documents are laid out in blocks: the block's distinct words, and its texts as
+numbers of them. Words and pairs are counted by 64-bit hashes. Every block
+sends its own counts, sorted by hash and cut into parts of the range of hashes;
+each part is summed over all blocks, and the sums go back in the order in which
+the counts came. So no part of the model passes through the driver or is
+broadcast, a frequent word is no more work than a rare one, and scores do not
+depend on how documents are dealt into blocks.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -32,10 +35,25 @@ from courtside.session import ship_package, stage
 
 #: Words of a block.
 BLOCK = 4_000_000
-#: The end of a text, counted as a word; no word holds a line break.
+#: The end of a text, counted as a word and the first of every block; no word holds a line break.
 END = b"\n"
-#: Taken off the count of a state's follower, for what the state has not seen.
-DISCOUNT = 0.5
+#: What is counted: words, pairs of words, a word's distinct followers, and those of them that make it a state.
+WORDS, PAIRS, FOLLOWERS, DIVERGING = range(4)
+#: Counts on their way to a part, and sums on their way back.
+SENT = "level int, part int, block long, hashes binary, counts binary"
+SUMMED = "level int, part int, block long, sums binary, total double, known long, once long, twice long"
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Numbers, compressed byte by byte of equal rank."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes, dtype: type) -> np.ndarray:
+    size = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], size, codec="zstd", asbytes=True) if size else b"", np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
 
 
 def previous(tokens: np.ndarray, lengths: np.ndarray, end: int) -> np.ndarray:
@@ -45,43 +63,24 @@ def previous(tokens: np.ndarray, lengths: np.ndarray, end: int) -> np.ndarray:
     return before
 
 
-def top_followers(before: np.ndarray, following: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each of ``n`` tokens the one that follows it most often, and how often; ties go to the smaller."""
-    pairs, times = np.unique(before * n + following, return_counts=True)
-    context, follower = np.divmod(pairs, n)
-    order = np.lexsort((follower, -times, context))
-    first = order[np.flatnonzero(np.diff(context[order], prepend=-1))]
-    best, top = np.zeros(n, np.int64), np.zeros(n, np.int64)
-    best[context[first]], top[context[first]] = follower[first], times[first]
-    return best, top
-
-
-def _block(number: dict[bytes, int], docs: list[tuple]) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """A block's words (sorted by hash; counts and followers in learned texts) and its documents (places of words)."""
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, number), np.uint64, len(number)).view(np.int64)
-    order = np.argsort(hashes)
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    learned = [place[t] for _, held_out, t in docs if not held_out]
-    following = np.concatenate([np.empty(0, np.int64), *learned])
-    before = previous(following, np.array([len(t) for t in learned], np.int64), place[0])
-    best, top = top_followers(before, following, len(order))
-    counts = np.bincount(following, minlength=len(order))
-    words = pd.DataFrame({"word": hashes[order], "n": counts, "follower": hashes[order][best], "top": top})
-    rows = [(i, h, place[t].astype(np.int32).tobytes()) for i, h, t in docs]
-    return words, pd.DataFrame(rows, columns=["doc_id", "held_out", "tokens"]).astype({"doc_id": "Int64"})
-
-
 def _lay_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Blocks, as rows of two kinds: words have no tokens, documents no word."""
+    """Blocks, one in a row."""
     partition, block = TaskContext.get().partitionId(), 0
     number, docs, held = {END: 0}, [], 0
 
-    def close() -> Iterator[pd.DataFrame]:
-        words, texts = _block(number, docs)
-        at = partition << 32 | block
-        yield words.assign(block=at, doc_id=None, held_out=None, tokens=None)
-        yield texts.assign(block=at, word=None, n=None, follower=None, top=None)
+    def close() -> pd.DataFrame:
+        ids, held_out, texts = zip(*docs)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, number), np.uint64, len(number))
+        row = {
+            "block": partition << 32 | block,
+            "words": hashes.tobytes(),
+            "tokens": pack(np.concatenate(texts)),
+            "lengths": pack(np.array([len(t) for t in texts], np.int64)),
+            "held_out": pack(np.array(held_out, np.int8)),
+            "doc_ids": pack(np.array([0 if pd.isna(i) else i for i in ids], np.int64)),
+            "no_id": pack(np.array([pd.isna(i) for i in ids], np.int8)),
+        }
+        return pd.DataFrame([row])
 
     for batch in batches:
         for key, text, held_out in zip(batch.doc_id, batch.text, batch.held_out):
@@ -90,58 +89,122 @@ def _lay_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             docs.append((key, held_out, np.array([number.setdefault(w, len(number)) for w in words], np.int32)))
             held += len(words)
             if held >= BLOCK:
-                yield from close()
+                yield close()
                 number, docs, held, block = {END: 0}, [], 0, block + 1
     if docs:
-        yield from close()
-
-
-def states(words: DataFrame, tokens: int, distinct: int, penalty: float) -> DataFrame:
-    """(word, n, follower, share) of every word; follower and share are 0 where the word is no state.
-
-    ``words`` has a row for each block and word. A word's follower is the one
-    with the most occurrences where it led its block. ``share`` is its
-    discounted probability after the word; the rest is spread.
-    """
-    pairs = words.groupBy("word", "follower").agg(F.sum("n").alias("n"), F.sum("top").alias("top"))
-    lead = F.max(F.struct("top", "follower"))
-    counted = stage(pairs.groupBy("word").agg(F.sum("n").alias("n"), lead.alias("lead")).select("word", "n", "lead.*"), "words")
-    expected = (F.col("after") + 1) / F.lit(float(tokens + distinct + 1))
-    rest = F.col("n") - F.col("top")
-    gain = F.col("top") * F.log(F.col("top") / F.col("n") / expected) + F.when(
-        rest > 0, rest * F.log(rest / F.col("n") / (1 - expected))
-    ).otherwise(0)
-    followers = counted.select(F.col("word").alias("follower"), F.col("n").alias("after"))
-    kept = (
-        counted.where("top > 1")
-        .join(followers, "follower")
-        .where((gain > penalty) & (F.col("top") / F.col("n") > expected))
-        .select("word", "follower", ((F.col("top") - DISCOUNT) / F.col("n")).alias("share"))
-    )
-    return counted.select("word", "n").join(kept, "word", "left").fillna(0, ["follower", "share"])
-
-
-def _scorer(tokens: int, distinct: int):
-    end = np.uint64(xxhash.xxh64_intdigest(END)).view(np.int64)
-
-    def score(docs: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        """Scores of a block's documents from what the corpus knows of its words."""
-        words = words.sort_values("word")
-        hashes, n = words.word.to_numpy(np.int64), words.n.to_numpy(np.int64)
-        share, lead = words.share.to_numpy(float), words.follower.to_numpy(np.int64)
-        follower = np.minimum(np.searchsorted(hashes, lead), len(hashes) - 1)
-        follower[hashes[follower] != lead] = -1  # not in this block
-        single = (n + 1) / (tokens + distinct + 1)
-        base = np.log10(single)
-        start = np.searchsorted(hashes, end)
+        yield close()
+
+
+class Block:
+    """A block's words and distinct pairs of words, with their counts in learned texts."""
+
+    def __init__(self, row):
+        self.id = row.block
+        self.words = np.frombuffer(row.words, np.uint64)
+        self.lengths = unpack(row.lengths, np.int64)
+        self.tokens = unpack(row.tokens, np.int32)
+        n = len(self.words)
+        pairs, self.pair_of = np.unique(previous(self.tokens, self.lengths, 0) * np.int64(n) + self.tokens, return_inverse=True)
+        self.context, self.follower = np.divmod(pairs, n)
+        learned = np.repeat(unpack(row.held_out, np.int8) == 0, self.lengths)
+        self.times = np.bincount(self.pair_of[learned], minlength=len(pairs)).astype(float)
+        self.word_times = np.bincount(self.follower, self.times, n)
+        mixed = self.words[self.context] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.follower] * np.uint64(0xC2B2AE3D27D4EB4F)
+        self.pairs = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+
+    def send(self, level: int, hashes: np.ndarray, counts: np.ndarray, parts: int) -> pd.DataFrame:
+        """``counts`` of ``hashes``, cut into parts of the range of hashes."""
+        order = np.argsort(hashes)
+        hashes, counts = hashes[order], counts[order]
+        edges = np.searchsorted(hashes, np.array([(i << 64) // parts for i in range(parts)], np.uint64))
         rows = []
-        for packed in docs.tokens:
-            text = np.frombuffer(packed, np.int32)
-            before = previous(text, np.array([len(text)]), start)
-            p = (1 - share[before]) * single[text] + np.where(follower[before] == text, share[before], 0)
-            rows.append((len(text), int((n[text] > 0).sum()), base[text].sum(), np.log10(p).sum()))
-        out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score"])
-        return pd.concat([docs[["doc_id", "held_out"]].reset_index(drop=True), out], axis=1)
+        for part, (start, end) in enumerate(zip(edges, [*edges[1:], len(hashes)])):
+            if end > start:
+                steps = np.diff(hashes[start:end], prepend=np.uint64(0))
+                rows.append((level, part, self.id, pack(steps), pack(counts[start:end])))
+        return pd.DataFrame(rows, columns=["level", "part", "block", "hashes", "counts"])
+
+    def receive(self, sums: pd.DataFrame, level: int, hashes: np.ndarray) -> np.ndarray:
+        """The sums over all blocks that belong to ``hashes``."""
+        own = sums[sums.level == level].sort_values("part")
+        out = np.empty(len(hashes))
+        out[np.argsort(hashes)] = np.concatenate([np.empty(0), *(unpack(s, np.float64) for s in own.sums)])
+        return out
+
+
+def _sum_part(sent: pd.DataFrame) -> pd.DataFrame:
+    """Counts of one part summed over all blocks, for each block in its own order; the first row also describes the part."""
+    hashes = [np.cumsum(unpack(h, np.uint64), dtype=np.uint64) for h in sent.hashes]
+    distinct, place = np.unique(np.concatenate(hashes), return_inverse=True)
+    sums = np.bincount(place, np.concatenate([unpack(c, np.float64) for c in sent.counts]), len(distinct))
+    back = np.split(sums[place], np.cumsum([len(h) for h in hashes])[:-1])
+    out = sent[["level", "part", "block"]].assign(sums=[pack(s) for s in back], total=0.0, known=0, once=0, twice=0)
+    about = [sums.sum(), (sums > 0).sum(), (sums == 1).sum(), (sums == 2).sum()]
+    for name, value in zip(["total", "known", "once", "twice"], about):
+        out[name] = [value] + [0] * (len(out) - 1)
+    return out
+
+
+def _counter(parts: int):
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                block = Block(row)
+                yield block.send(WORDS, block.words, block.word_times, parts)
+                yield block.send(PAIRS, block.pairs, block.times, parts)
+
+    return count
+
+
+def divergence(pair: np.ndarray, context: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Gain in log-likelihood, in nats, of a follower's own share after a context over the ``expected`` one."""
+    rest = context - pair
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = np.where(pair > 0, pair * np.log(pair / context / expected), 0)
+        return gain + np.where(rest > 0, rest * np.log(rest / context / (1 - expected)), 0)
+
+
+def _contexts(parts: int, tokens: int, distinct: int, penalty: float):
+    def find(blocks: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
+        """What a block adds to the followers of its words, and to those that diverge from the empty context."""
+        block = Block(next(blocks.itertuples()))
+        n, pairs = block.receive(sums, WORDS, block.words), block.receive(sums, PAIRS, block.pairs)
+        expected = (n[block.follower] + 1) / (tokens + distinct + 1)
+        diverges = (pairs > 1) & (divergence(pairs, n[block.context], expected) > penalty)
+        share = block.times / np.maximum(pairs, 1)  # adds up to one for each pair over all blocks
+        often = n > 1
+        followers = np.bincount(block.context, share, len(n))[often]
+        diverging = np.bincount(block.context, share * diverges, len(n))[often]
+        hashes = block.words[often]
+        return pd.concat([block.send(FOLLOWERS, hashes, followers, parts), block.send(DIVERGING, hashes, diverging, parts)])
+
+    return find
+
+
+def _scorer(tokens: int, distinct: int, discount: float):
+    def score(blocks: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
+        """Scores of a block's texts from what the corpus knows of its words and pairs."""
+        row = next(blocks.itertuples())
+        block = Block(row)
+        n, pairs = block.receive(sums, WORDS, block.words), block.receive(sums, PAIRS, block.pairs)
+        often = n > 1
+        spread, state = np.ones(len(n)), np.zeros(len(n), bool)
+        state[often] = block.receive(sums, DIVERGING, block.words[often]) > 0
+        spread[state] = discount * block.receive(sums, FOLLOWERS, block.words[often])[state[often]] / n[state]
+        single = (n + 1) / (tokens + distinct + 1)
+        own = np.where(state[block.context], np.maximum(pairs - discount, 0) / np.maximum(n[block.context], 1), 0)
+        p = np.log10(own + spread[block.context] * single[block.follower])
+        starts = np.cumsum(block.lengths) - block.lengths
+        out = {
+            "doc_id": pd.array(unpack(row.doc_ids, np.int64), "Int64"),
+            "held_out": unpack(row.held_out, np.int8) == 1,
+            "n_tokens": block.lengths,
+            "n_known": np.add.reduceat((n[block.tokens] > 0).astype(np.int64), starts),
+            "base_score": np.add.reduceat(np.log10(single)[block.tokens], starts),
+            "score": np.add.reduceat(p[block.pair_of], starts),
+        }
+        out["doc_id"][unpack(row.no_id, np.int8) == 1] = pd.NA
+        return pd.DataFrame(out)
 
     return score
 
@@ -155,7 +218,8 @@ def text_log_probabilities(
     has one more token, its end. Returns doc_id, held_out, n_tokens, n_known
     (tokens that the training rows hold), train_tokens, base_score (log10
     probability by the empty context alone) and score (log10 probability by
-    the tree). ``penalty`` is the gain, in nats, that makes a word a state.
+    the tree). ``penalty`` is the gain, in nats, by which
+    a follower makes a word a state.
 
     A null text is empty, a null ``held_out`` is false, repeated rows count
     and are scored as often as they occur, and other columns are ignored.
@@ -166,16 +230,24 @@ def text_log_probabilities(
         F.col(text).cast("binary").alias("text"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
     )
-    schema = "block long, doc_id long, held_out boolean, tokens binary, word long, n long, follower long, top long"
+    schema = "block long, words binary, tokens binary, lengths binary, held_out binary, doc_ids binary, no_id binary"
     blocks = stage(rows.mapInPandas(_lay_out, schema), "word-blocks")
-    words = blocks.where("tokens is null").select("block", "word", "n", "follower", "top")
-    counts = words.groupBy("word").agg(F.sum("n").alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0))
-    tokens, distinct = counts.first()
-    known = states(words, tokens, distinct, penalty)
-    looked_up = words.select(F.col("block").alias("of_block"), "word").join(known, "word")
-    docs = blocks.where("tokens is not null").select("block", "doc_id", "held_out", "tokens")
+    parts = max(1, blocks.count())
+
+    def summed(sent: DataFrame) -> DataFrame:
+        return sent.groupBy("level", "part").applyInPandas(_sum_part, SUMMED)
+
+    counts = stage(summed(blocks.mapInPandas(_counter(parts), SENT)), "word-counts")
+    totals = counts.groupBy("level").agg(*(F.sum(c).alias(c) for c in ("total", "known", "once", "twice"))).collect()
+    about = {r["level"]: r for r in totals}
+    tokens, distinct = (int(about[WORDS]["total"]), about[WORDS]["known"]) if about else (0, 0)
+    once, twice = (about[PAIRS]["once"], about[PAIRS]["twice"]) if about else (0, 0)
+    discount = (once + 1) / (once + 2 * twice + 2)
+    grouped = blocks.groupBy("block")
+    contexts = summed(grouped.cogroup(counts.groupBy("block")).applyInPandas(_contexts(parts, tokens, distinct, penalty), SENT))
+    known = counts.union(contexts).select("level", "part", "block", "sums")
     result = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    scored = docs.groupBy("block").cogroup(looked_up.groupBy("of_block")).applyInPandas(_scorer(tokens, distinct), result)
+    scored = grouped.cogroup(known.groupBy("block")).applyInPandas(_scorer(tokens, distinct, discount), result)
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )

@@ -106,6 +106,15 @@ def test_repeated_passages_are_expected(spark):
     assert found[100]["score"] > found[101]["score"] + 10
 
 
+def test_every_follower_of_a_state_counts(spark):
+    rng = random.Random(5)
+    rows = [(i, " ".join(words(rng, 30) + ["left", ["right", "wrong", "over"][i % 3]] + words(rng, 30))) for i in range(90)]
+    rows += [(100 + i, f"left {w}") for i, w in enumerate(["right", "wrong", "over"])]
+    found = suffix_tree.text_log_probabilities(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 100)
+    gains = [r["score"] - r["base_score"] for r in found.where("held_out").collect()]
+    assert len(gains) == 3 and min(gains) > 1 and max(gains) - min(gains) < 0.01
+
+
 def test_empty_tables(spark):
     assert suffix_tree.text_log_probabilities(frame(spark, []), F.lit(False)).collect() == []
     alone = suffix_tree.text_log_probabilities(frame(spark, [(1, "ab", "s")]), F.lit(True)).first()
