@@ -115,6 +115,18 @@ def test_every_follower_of_a_state_counts(spark):
     assert len(gains) == 3 and min(gains) > 1 and max(gains) - min(gains) < 0.01
 
 
+def test_scores_do_not_depend_on_blocks(spark):
+    rng = random.Random(6)
+    rows = [(i, " ".join([*words(rng, 9), "left", rng.choice(["right", "wrong"]), *words(rng, 9)])) for i in range(120)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def scores(partitions: int) -> list[float]:  # each partition has blocks of its own
+        found = suffix_tree.text_log_probabilities(df.repartition(partitions), F.col("doc_id") % 7 == 2).collect()
+        return [r["score"] for r in sorted(found, key=lambda r: r["doc_id"])]
+
+    assert np.allclose(scores(1), scores(12), rtol=1e-9)
+
+
 def test_empty_tables(spark):
     assert suffix_tree.text_log_probabilities(frame(spark, []), F.lit(False)).collect() == []
     alone = suffix_tree.text_log_probabilities(frame(spark, [(1, "ab", "s")]), F.lit(True)).first()
