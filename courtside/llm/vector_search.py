@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by cross-polytope hashing.
 
-The search is for the largest inner product. One more coordinate gives every
-vector the length of the longest, which turns it into a search by angle. Each
-hash table rotates the vectors pseudo-randomly (random signs and fast Hadamard
+The search is for the largest inner product. Vectors are filed in bands of
+similar length, and every query searches all bands. One more coordinate gives
+every vector the length of the longest of its band, which turns the search into
+one by angle; a few very long vectors do not blur the others. Each hash table rotates the vectors pseudo-randomly (random signs and fast Hadamard
 transforms, three times) and files a vector under the signed axis nearest to
 it. A query looks under its ``probes`` nearest axes in each of ``tables``
 tables, and all it finds is ranked by the exact inner product.
@@ -36,12 +37,12 @@ def hadamard(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt(n)
 
 
-def nearest_axes(vectors: np.ndarray, longest: float, query: bool, table: int, probes: int, seed: int = 42) -> np.ndarray:
+def nearest_axes(vectors: np.ndarray, longest: np.ndarray, query: bool, table: int, probes: int, seed: int = 42) -> np.ndarray:
     """The ``probes`` signed axes nearest to each vector after the rotation of ``table``."""
     norms = np.linalg.norm(vectors, axis=1)
     width = 1 << int(vectors.shape[1]).bit_length()  # room for at least one more coordinate
     x = np.zeros((len(vectors), width))
-    x[:, : vectors.shape[1]] = vectors / (norms[:, None] if query else longest)
+    x[:, : vectors.shape[1]] = vectors / (norms if query else longest)[:, None]
     if not query:
         x[:, -1] = np.sqrt(np.maximum(0, 1 - (norms / longest) ** 2))
     signs = np.random.default_rng([seed, table]).choice([-1.0, 1.0], (3, width))
@@ -51,28 +52,32 @@ def nearest_axes(vectors: np.ndarray, longest: float, query: bool, table: int, p
     return np.argsort(-along, axis=1, kind="stable")[:, :probes]
 
 
-def _filed(rows: DataFrame, longest: float, query: bool, tables: int, probes: int) -> DataFrame:
-    """(id, packed, slot) for every axis under which a vector is filed or a query looks; slot is table and axis."""
+def _filed(rows: DataFrame, longest: dict[tuple[int, int], float], query: bool, tables: int, probes: int) -> DataFrame:
+    """(id, dim, band, packed, slot) for every axis under which a vector is filed or a query looks; slot is table and axis.
+
+    ``longest`` has the greatest norm of each number of components and band.
+    """
 
     @F.pandas_udf("slots array<int>, packed binary")
-    def file(vectors: pd.Series) -> pd.DataFrame:
+    def file(vectors: pd.Series, bands: pd.Series) -> pd.DataFrame:
         slots: list = [None] * len(vectors)
         lengths = vectors.map(len)
         for dim in lengths.unique():  # vectors of other lengths are searched among themselves
             at = np.flatnonzero(lengths == dim)
             x = np.stack([np.asarray(v, np.float64) for v in vectors.iloc[at]])
-            found = [nearest_axes(x, longest, query, t, probes) + t * 4 * dim for t in range(tables)]
+            most = np.array([longest[dim, band] for band in bands.iloc[at]])
+            found = [nearest_axes(x, most, query, t, probes) + t * 4 * dim for t in range(tables)]
             for i, row in zip(at, np.concatenate(found, axis=1).tolist()):
                 slots[i] = row
         return pd.DataFrame({"slots": slots, "packed": [np.asarray(v, np.float64).tobytes() for v in vectors]})
 
-    made = rows.select("id", F.size("vector").alias("dim"), file("vector").alias("f"))
-    return made.select("id", "dim", F.col("f.packed").alias("packed"), F.explode("f.slots").alias("slot"))
+    made = rows.select("id", "dim", "band", file("vector", "band").alias("f"))
+    return made.select("id", "dim", "band", F.col("f.packed").alias("packed"), F.explode("f.slots").alias("slot"))
 
 
-def _blocks(filed: DataFrame, name: str) -> DataFrame:
-    """How many blocks each slot needs: at most tables x axes rows for each vector length."""
-    return filed.groupBy("dim", "slot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
+def _blocks(filed: DataFrame, name: str, *key: str) -> DataFrame:
+    """How many blocks each ``key`` needs: at most tables x axes rows for each vector length and band."""
+    return filed.groupBy(*(F.col(k).alias(k) for k in key)).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
 
 
 def best_in_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -117,20 +122,23 @@ def nearest_neighbours(
     good = df.where(usable(F.col(vector)) & F.col(vec_id).isNotNull())
     rows = good.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector"), queries.alias("asked"))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x))
-    longest = rows.agg(F.max(norm)).first()[0] or 1.0
+    band = F.coalesce(F.round(F.log2("norm")), F.lit(0)).cast("int")  # norms of a band differ by a factor of 2 at most
+    rows = rows.withColumns({"dim": F.size("vector"), "norm": norm}).withColumn("band", band)
+    longest = {(r["dim"], r["band"]): r["norm"] or 1.0 for r in rows.groupBy("dim", "band").agg(F.max("norm").alias("norm")).collect()}
     index = stage(_filed(rows, longest, False, tables, 1), "hash-index")
     asked = stage(_filed(rows.where("asked"), longest, True, tables, probes), "hash-queries")
-    sizes = _blocks(index, "of_rows").join(_blocks(asked, "of_queries"), ["dim", "slot"])
+    asked = asked.drop("band")  # queries look in all bands
+    sizes = _blocks(index, "of_rows", "dim", "band", "slot").join(_blocks(asked, "of_queries", "dim", "slot"), ["dim", "slot"])
 
-    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+    def dealt(side: DataFrame, own: str, other: str, *on: str) -> DataFrame:
         """Each row in one block of its side, once for every block of the other."""
         salt = F.pmod(F.xxhash64("id"), F.col(own)).alias(own)
-        cut = side.join(F.broadcast(sizes), ["dim", "slot"]).withColumn("each", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return cut.select("dim", "slot", salt, F.col("each").cast("long").alias(other), "id", "packed")
+        cut = side.join(F.broadcast(sizes), [*on]).withColumn("each", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return cut.select("dim", "band", "slot", salt, F.col("each").cast("long").alias(other), "id", "packed")
 
-    key = ["dim", "slot", "of_rows", "of_queries"]
-    a = dealt(asked, "of_queries", "of_rows").groupBy(*key)
-    b = dealt(index, "of_rows", "of_queries").groupBy(*key)
+    key = ["dim", "band", "slot", "of_rows", "of_queries"]
+    a = dealt(asked, "of_queries", "of_rows", "dim", "slot").groupBy(*key)
+    b = dealt(index, "of_rows", "of_queries", "dim", "band", "slot").groupBy(*key)
     found = a.cogroup(b).applyInPandas(
         lambda q, r: best_in_block(q, r, k) if len(q) and len(r) else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}),
         "query_id long, vec_id long, score double",

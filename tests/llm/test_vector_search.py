@@ -37,6 +37,20 @@ def test_recall_and_exact_scores(spark, monkeypatch):
     assert set(found) == set(range(0, 1500, 20))
 
 
+def test_a_few_very_long_vectors_do_not_hide_the_others(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(3000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[[5, 1001, 2002]] *= [[10], [40], [1000]]
+    found = search(frame(spark, [(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"), probes=16)
+    hits = 0
+    for q in range(0, 3000, 20):
+        score = x @ x[q]
+        score[q] = -np.inf
+        hits += len(set(np.argsort(-score)[:20]) & {i for i, _ in found[q]})
+    assert hits >= 0.9 * 20 * 150
+
+
 def test_fewer_vectors_than_asked_for_and_none(spark):
     rows = [(i, [float(i), 1.0]) for i in range(5)]
     schema = "vec_id long, embedding array<float>"
