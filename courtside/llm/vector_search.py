@@ -9,7 +9,8 @@ it. A query looks under its ``probes`` nearest axes in each of ``tables``
 tables, and all it finds is ranked by the exact inner product.
 
 Axes that hold many vectors are dealt out in blocks of bounded size, each
-searched by every query that probes the axis, so nothing is cut short.
+searched by every query that probes the axis, so nothing is cut short. Queries
+that find fewer vectors than they should are compared with all of them.
 """
 
 from __future__ import annotations
@@ -72,7 +73,7 @@ def _filed(rows: DataFrame, longest: dict[tuple[int, int], float], query: bool,
         return pd.DataFrame({"slots": slots, "packed": [np.asarray(v, np.float64).tobytes() for v in vectors]})
 
     made = rows.select("id", "dim", "band", file("vector", "band").alias("f"))
-    return made.select("id", "dim", "band", F.col("f.packed").alias("packed"), F.explode("f.slots").alias("slot"))
+    return made.select("id", "dim", "band", F.col("f.packed").alias("packed"), F.posexplode("f.slots").alias("place", "slot"))
 
 
 def _blocks(filed: DataFrame, name: str, *key: str) -> DataFrame:
@@ -98,6 +99,32 @@ def best_in_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataF
     return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 
+def _meet(asked: DataFrame, index: DataFrame, k: int) -> DataFrame:
+    """(query_id, vec_id, score): the ``k`` best of every block for each query that looks under its slot."""
+    sizes = _blocks(index, "of_rows", "dim", "band", "slot").join(_blocks(asked, "of_queries", "dim", "slot"), ["dim", "slot"])
+
+    def dealt(side: DataFrame, own: str, other: str, *on: str) -> DataFrame:
+        """Each row in one block of its side, once for every block of the other."""
+        salt = F.pmod(F.xxhash64("id"), F.col(own)).alias(own)
+        cut = side.join(F.broadcast(sizes), [*on]).withColumn("each", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return cut.select("dim", "band", "slot", salt, F.col("each").cast("long").alias(other), "id", "packed")
+
+    key = ["dim", "band", "slot", "of_rows", "of_queries"]
+    a = dealt(asked, "of_queries", "of_rows", "dim", "slot").groupBy(*key)
+    b = dealt(index, "of_rows", "of_queries", "dim", "band", "slot").groupBy(*key)
+    return a.cogroup(b).applyInPandas(
+        lambda q, r: best_in_block(q, r, k) if len(q) and len(r) else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}),
+        "query_id long, vec_id long, score double",
+    )
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of each query, with their rank."""
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k)
+
+
 def nearest_neighbours(
     df: DataFrame,
     queries: Column,
@@ -111,10 +138,11 @@ def nearest_neighbours(
 
     score is the inner product of the two vectors in double precision; ranks
     start at 1, ties go to the smaller vec_id. More ``tables`` or ``probes``
-    find more of the true neighbours and cost in proportion. Vectors that are
+    find more of the true neighbours and cost in proportion. A query that finds
+    fewer than ``k`` is compared with all vectors. Vectors that are
     null, all zero or hold a null or non-finite component, and rows without an
     id, take no part; vectors meet only those of their own length. With at
-    most ``k`` other vectors all that were found are returned. Rows that
+    most ``k`` other vectors all of them are returned. Rows that
     repeat an id are one vector. Other columns are ignored.
     """
     spark = df.sparkSession
@@ -128,21 +156,13 @@ def nearest_neighbours(
     index = stage(_filed(rows, longest, False, tables, 1), "hash-index")
     asked = stage(_filed(rows.where("asked"), longest, True, tables, probes), "hash-queries")
     asked = asked.drop("band")  # queries look in all bands
-    sizes = _blocks(index, "of_rows", "dim", "band", "slot").join(_blocks(asked, "of_queries", "dim", "slot"), ["dim", "slot"])
-
-    def dealt(side: DataFrame, own: str, other: str, *on: str) -> DataFrame:
-        """Each row in one block of its side, once for every block of the other."""
-        salt = F.pmod(F.xxhash64("id"), F.col(own)).alias(own)
-        cut = side.join(F.broadcast(sizes), [*on]).withColumn("each", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return cut.select("dim", "band", "slot", salt, F.col("each").cast("long").alias(other), "id", "packed")
-
-    key = ["dim", "band", "slot", "of_rows", "of_queries"]
-    a = dealt(asked, "of_queries", "of_rows", "dim", "slot").groupBy(*key)
-    b = dealt(index, "of_rows", "of_queries", "dim", "band", "slot").groupBy(*key)
-    found = a.cogroup(b).applyInPandas(
-        lambda q, r: best_in_block(q, r, k) if len(q) and len(r) else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}),
-        "query_id long, vec_id long, score double",
-    )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    near = stage(_best(_meet(asked, index, k), k), "hash-neighbours")
+    # the first slot of each row stands for the whole row
+    every = index.where("place = 0").withColumns({"band": F.lit(0), "slot": F.lit(-1)})
+    others = every.groupBy(F.col("dim").alias("dim")).agg((F.countDistinct("id") - 1).alias("others"))
+    have = near.groupBy(F.col("query_id").alias("id")).agg(F.count("*").alias("have"))
+    once = asked.where("place = 0").withColumn("slot", F.lit(-1))
+    counted = once.join(F.broadcast(others), "dim").join(have, "id", "left")
+    short = counted.where(F.coalesce("have", F.lit(0)) < F.least(F.lit(k), "others")).select(*once.columns)
+    exact = _meet(stage(short, "short-queries"), every, k)
+    return _best(near.drop("rank").union(exact), k).select("query_id", "rank", "vec_id", "score")

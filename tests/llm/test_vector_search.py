@@ -56,3 +56,10 @@ def test_fewer_vectors_than_asked_for_and_none(spark):
     schema = "vec_id long, embedding array<float>"
     assert [i for i, _ in search(frame(spark, rows, schema), probes=8)[0]] == [1, 2, 3, 4]
     assert search(frame(spark, [], schema)) == {}
+
+
+def test_few_vectors_are_all_found(spark):
+    x = np.random.default_rng(5).normal(size=(15, 64))
+    found = search(frame(spark, [(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"), probes=4)
+    score = x @ x[0]
+    assert [i for i, _ in found[0]] == [i for i in np.argsort(-score) if i != 0]
