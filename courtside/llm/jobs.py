@@ -20,6 +20,7 @@ from courtside.llm import (
     suffix_tree,
     token_counts,
     toxicity,
+    url_filter,
     vector_dedup,
     vector_search,
 )
@@ -28,6 +29,13 @@ from courtside.sources.tables import read_table
 
 #: Longest training sequence, in tokens.
 CAPACITY = 2048
+#: Which hosts and paths may be crawled.
+URL_RULES = [
+    url_filter.Rule("block", "net"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+]
 
 
 def vocabulary() -> str:
@@ -108,3 +116,9 @@ def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFram
     """How likely each document is under a language model learned from six sevenths of them."""
     held_out = remainder(F.col("doc_id"), 7) == 2
     return suffix_tree.text_log_probabilities(read_table(spark, tables_dir, "documents"), held_out)
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to keep by their address: by rule, or as the addresses that rules decide suggest."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_filter.filter_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
