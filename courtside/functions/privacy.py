@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An e-mail address: non-space characters, @, and a domain that holds a dot
-# and ends in a letter or digit, so punctuation after it stays.
-EMAIL_PATTERN = r"[^\s@]+@[^\s@]+\.[^\s@]*[\p{L}\p{N}]"
+# An e-mail address: non-space characters, @, and a domain of letters, digits
+# and hyphens that holds a dot and ends in a letter or digit. What follows the
+# domain stays, or begins the next address.
+EMAIL_PATTERN = r"[^\s@]+@[\p{L}\p{M}\p{N}.-]*\.[\p{L}\p{M}\p{N}.-]*[\p{L}\p{N}]"
 # A phone number: an optional +, then at least ten digits in groups split by
 # single hyphens, spaces or dots.
 PHONE_PATTERN = r"\+?\d(?:[-. ]?\d){9,}"

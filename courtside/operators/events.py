@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtside.functions.json import json_object
 from courtside.functions.time import parse_utc_iso
 from courtside.sources.schemas import PLAYBACK_EVENT
 
@@ -64,31 +65,23 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ``5``. ``reason`` is the first of: unparseable (null, empty or anything
     but one JSON object), no_event_id, no_session, bad_time; null for a well-formed event.
     """
-    # The parser stops at the end of the first object, so text after it has to be noticed here.
-    text = F.btrim(F.col("value"), F.lit(" \t\r\n"))
-    whole = F.when(text.startswith("{") & text.endswith("}"), F.col("value"))
     parsed = messages.select(
         "kafka_partition",
         "kafka_offset",
         "kafka_ts",
         F.col("value").alias("raw_value"),
-        F.from_json(whole, _TYPED_READ).alias("_p"),
+        json_object(F.col("value"), _TYPED_READ).alias("_p"),
     ).select(
         "kafka_partition",
         "kafka_offset",
         "kafka_ts",
         "raw_value",
+        F.col("_p").isNotNull().alias("_object"),
         *[_declared(F.col("_p"), f).alias(f.name) for f in PLAYBACK_EVENT.fields],
     )
     parsed = parsed.withColumn("event_time", parse_utc_iso(F.col("timestamp"), max_fraction_digits=9))
-    nothing = F.lit(True)
-    for name in DECLARED_FIELDS:
-        nothing = nothing & F.col(name).isNull()
-    kind = F.schema_of_variant(F.try_parse_json(F.when(F.btrim("raw_value", F.lit(" \t\r\n")).endswith("}"), F.col("raw_value"))))
-    is_object = F.coalesce(kind.startswith("OBJECT"), F.lit(False))
     reason = (
-        # An object without any declared field is still an object; only such rows are parsed again.
-        F.when(nothing & ~is_object, "unparseable")
+        F.when(~F.col("_object"), "unparseable")
         .when(F.col("event_id").isNull(), "no_event_id")
         .when(F.col("session_id").isNull(), "no_session")
         .when(F.col("event_time").isNull(), "bad_time")

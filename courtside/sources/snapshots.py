@@ -5,7 +5,9 @@ reading. An upsert therefore writes the whole new table to a fresh snapshot
 folder; Spark's committer writes ``_SUCCESS`` only after every task has
 committed, so a reader that picks the newest folder with ``_SUCCESS`` never
 sees a half-written snapshot. Naming snapshots by batch id makes a replayed
-micro-batch rewrite the same folder instead of adding another.
+micro-batch rewrite the same folder instead of adding another. A table written
+as a whole between two batches is named for the batch it follows, so all
+snapshots form one sequence.
 """
 
 from __future__ import annotations
@@ -24,15 +26,24 @@ def batch_snapshot_id(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
-def _age(path: str) -> tuple[bool, str]:
-    """Sorts snapshots: whole rebuilds by time, then the micro-batches that were applied to them."""
-    name = path.rstrip("/").rsplit("snapshot=", 1)[1]
-    return name.isdigit(), name
+def _age(path: str) -> tuple[int, str]:
+    """Sorts snapshots by the last micro-batch they include, then whole tables written after it by time."""
+    batch, _, written = path.rstrip("/").rsplit("snapshot=", 1)[1].rpartition("-")
+    if not batch and written.isdigit():
+        batch, written = written, ""
+    return int(batch or -1), written
+
+
+def _next_id(spark: SparkSession, root: str) -> str:
+    """A name that sorts after every snapshot under ``root`` and before the next micro-batch."""
+    done = complete_snapshots(spark, root)
+    batch = _age(done[-1])[0] if done else -1
+    return new_snapshot_id() if batch < 0 else f"{batch_snapshot_id(batch)}-{new_snapshot_id()}"
 
 
 def write_snapshot(df: DataFrame, root: str, snapshot_id: str | None = None) -> str:
-    """Write ``df`` as snapshot ``snapshot_id`` under ``root``; returns its path."""
-    path = os.path.join(root, f"snapshot={snapshot_id or new_snapshot_id()}")
+    """Write ``df`` as snapshot ``snapshot_id``, by default as the newest one, under ``root``; returns its path."""
+    path = os.path.join(root, f"snapshot={snapshot_id or _next_id(df.sparkSession, root)}")
     df.write.mode("overwrite").parquet(path)
     return path
 
@@ -67,7 +78,7 @@ def read_latest(spark: SparkSession, root: str, schema=None, before_batch: int |
     """
     done = complete_snapshots(spark, root)
     if before_batch is not None:
-        done = [p for p in done if _age(p) < (True, batch_snapshot_id(before_batch))]
+        done = [p for p in done if _age(p) < (before_batch, "")]
     if not done:
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)

@@ -34,15 +34,22 @@ def test_parse_reasons_and_strict_types(spark):
         msg('{"event_id": 5, "session_id": "s", "user_id": "12", "timestamp": "2026-01-01T12:00:00.123456789"}', 9),
         msg("{}", 10),
         msg(ev(6) + " and more", 11),
+        msg(ev(7) + ev(8), 12),
+        msg(ev(7) + " garbage }", 13),
+        msg(ev(7) + "," + ev(8), 14),
+        msg(ev(7) + "]}", 15),
+        msg("null", 16),
+        msg(" " + ev(9) + "\n", 17),
     ]
     out = {r["kafka_offset"]: r for r in E.parse_messages(spark.createDataFrame(rows, PLAYBACK_MESSAGES)).collect()}
     assert out[0]["reason"] is None and out[0]["bitrate_kbps"] == 900 and out[0]["event_time"] == T0
     assert out[1]["session_id"] is None and out[1]["reason"] == "no_session"
     assert out[2]["reason"] == "bad_time" and out[2]["session_id"] == "s"
     assert out[3]["reason"] == "no_event_id"
-    assert {out[i]["reason"] for i in (4, 5, 6, 7, 11)} == {"unparseable"}
+    assert {out[i]["reason"] for i in (4, 5, 6, 7, 11, 12, 13, 14, 15, 16)} == {"unparseable"}
     assert out[8]["reason"] == out[10]["reason"] == "no_event_id" and out[11]["event_id"] is None
     assert out[9]["user_id"] is None and out[9]["reason"] is None
+    assert out[17]["reason"] is None and out[17]["event_id"] == 9
     assert out[9]["event_time"] == dt.datetime(2026, 1, 1, 12, 0, 0, 123456)
 
 
@@ -66,3 +73,12 @@ def test_dedupe_keeps_first_arrival_and_sessions_split_over_30_minutes(spark):
     assert sessions == [(1, 2, 1800.0, False), (2, 1, 0.0, True)]
     minutes = {(r["minute"], r["viewers"]) for r in concurrent_viewers(silver).collect()}
     assert (T0, 1) in minutes
+
+
+def test_schema_drift_counts_whole_objects_only(spark):
+    from courtside.operators.audience import message_schema_drift
+
+    values = ['{"new": 1, "event_id": 2}', '{"new": {"event_id": 1}, "New": null, "new": 2}', '{"new": 1} tail', "[1]", None]
+    rows = [msg(v, i, ts=T0 + dt.timedelta(seconds=i)) for i, v in enumerate(values)]
+    found = message_schema_drift(spark.createDataFrame(rows, PLAYBACK_MESSAGES)).collect()
+    assert {(r["field"], r["messages"], r["last_seen"].second) for r in found} == {("new", 2, 1), ("New", 1, 1)}

@@ -204,3 +204,18 @@ def test_a_batch_that_runs_again_gives_the_same_snapshot(spark, tmp_path):
     assert [r["seq"] for r in read_latest(spark, board, before_batch=1).collect()] == [1]
     assert [r["metadata"]["context"] for r in read_latest(spark, index).collect()] == ["new"]
     assert [r["metadata"]["context"] for r in read_latest(spark, index, before_batch=1).collect()] == ["old"]
+
+
+def test_a_table_written_between_two_batches_is_the_newest_until_the_next_one(spark, tmp_path):
+    from courtside.sources.snapshots import batch_snapshot_id, write_snapshot
+
+    root = str(tmp_path / "table")
+
+    def newest() -> int:
+        return read_latest(spark, root).first()["id"]
+
+    for value, batch in enumerate([None, 0, 1, None, None, 2, None, 10]):
+        write_snapshot(spark.range(value, value + 1), root, None if batch is None else batch_snapshot_id(batch))
+        assert newest() == value
+    assert read_latest(spark, root, before_batch=2).first()["id"] == 4
+    assert read_latest(spark, root, before_batch=0).first()["id"] == 0
