@@ -11,7 +11,7 @@ from courtside.functions.vectors import all_finite, is_valid_vector
 from courtside.operators import inference as I
 from courtside.operators import retrieval as RT
 from courtside.operators import vectors as V
-from courtside.plans.common import games, gold
+from courtside.plans.common import games, gold, vector_index
 from courtside.session import work_dir
 from courtside.sources.schemas import VECTOR_INDEX
 from courtside.sources.snapshots import write_snapshot
@@ -20,10 +20,6 @@ from courtside.sources.tables import read_table
 SEARCH_CELLS = 32
 
 
-def _index(spark, tables_dir):
-    return read_table(spark, tables_dir, "vector_index")
-
-
 def _requests(spark, tables_dir):
     return read_table(spark, tables_dir, "search_requests")
 
@@ -39,57 +35,57 @@ def vector_top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame
     first = req.agg(F.min_by("query_vector", "request_id").alias("q")).first()["q"]
     if first is None:
         return spark.createDataFrame([], "rank int, id string, score double, metadata " + VECTOR_INDEX["metadata"].dataType.simpleString())
-    return V.top_k(_index(spark, tables_dir), list(first), k)
+    return V.top_k(vector_index(spark, tables_dir), list(first), k)
 
 
 def similarity_join(spark: SparkSession, tables_dir: str, dim: int = V.DIM) -> DataFrame:
     """Exact k nearest records per request (k from the request, else 3)."""
-    index = _index(spark, tables_dir)
+    index = vector_index(spark, tables_dir)
     return V.similarity_join(_requests(spark, tables_dir), index, SEARCH_CELLS, dim=dim)
 
 
 def filtered_similarity_search(spark: SparkSession, tables_dir: str, dim: int = V.DIM) -> DataFrame:
     """Exact k nearest records per request among the request's filtered team."""
-    index = _index(spark, tables_dir)
+    index = vector_index(spark, tables_dir)
     return V.similarity_join(_requests(spark, tables_dir), index, SEARCH_CELLS, team_filter=True, dim=dim)
 
 
 def approx_similarity_join(spark: SparkSession, tables_dir: str, probes: int = 8, dim: int = V.DIM) -> DataFrame:
     """Approximate k nearest records per request, searching only the ``probes`` best cells."""
-    index = _index(spark, tables_dir)
+    index = vector_index(spark, tables_dir)
     return V.similarity_join(_requests(spark, tables_dir), index, SEARCH_CELLS, probes=probes, exact=False, dim=dim)
 
 
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str, threshold: float = 0.999, dim: int = V.DIM) -> DataFrame:
     """Pairs of records with near-identical vectors."""
-    return V.near_duplicate_pairs(_index(spark, tables_dir), threshold, dim=dim)
+    return V.near_duplicate_pairs(vector_index(spark, tables_dir), threshold, dim=dim)
 
 
 def vector_clusters(spark: SparkSession, tables_dir: str, k: int = 32, seed: int = 17) -> DataFrame:
     """k-means cells of the unit vectors: cell and distance to its centre per record."""
-    return V.kmeans_cells(V.valid_index(_index(spark, tables_dir)), k=k, seed=seed, max_iter=50)[0]
+    return V.kmeans_cells(V.valid_index(vector_index(spark, tables_dir)), k=k, seed=seed, max_iter=50)[0]
 
 
 def publish_vector_clusters(spark: SparkSession, tables_dir: str, path: str, k: int = 32, seed: int = 17) -> None:
     """Write the cell assignments and the centres side table."""
-    assigned, centres = V.kmeans_cells(V.valid_index(_index(spark, tables_dir)), k=k, seed=seed, max_iter=50)
+    assigned, centres = V.kmeans_cells(V.valid_index(vector_index(spark, tables_dir)), k=k, seed=seed, max_iter=50)
     assigned.write.mode("overwrite").parquet(f"{path}/assignments")
     V.centres_table(spark, centres).write.mode("overwrite").parquet(f"{path}/centres")
 
 
 def vector_index_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-team health report of the vector store."""
-    return V.index_health(_index(spark, tables_dir), games(spark, tables_dir))
+    return V.index_health(vector_index(spark, tables_dir), games(spark, tables_dir))
 
 
 def stale_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index ids to prune and why."""
-    return V.stale_vectors(_index(spark, tables_dir), gold(spark, tables_dir))
+    return V.stale_vectors(vector_index(spark, tables_dir), gold(spark, tables_dir))
 
 
 def freshness_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly lag from source change to vector write."""
-    return V.freshness_sla(_index(spark, tables_dir))
+    return V.freshness_sla(vector_index(spark, tables_dir))
 
 
 def embeddable(g: DataFrame) -> DataFrame:
@@ -126,7 +122,7 @@ def index_features(
     embedded = _materialize(spark, I.embed_text(g.where(text_ok).select(*cols), "ai_feature_text", embedder), "index-embed")
     ok = embedded.where(F.col("vector").isNotNull())
     records = V.records_from_embedded(ok, F.to_timestamp(F.lit(run_time.isoformat() + "+00:00")))
-    new_index = V.upsert(_index(spark, tables_dir), records)
+    new_index = V.upsert(vector_index(spark, tables_dir), records)
     root = snapshot_root or work_dir(spark, "vector-index")
     path = write_snapshot(new_index, root)
     if report is not None:
@@ -141,7 +137,7 @@ def refresh_actions(g: DataFrame, index: DataFrame) -> DataFrame:
 
 def refresh_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What a refresh would do per Gold game: embed anew, reuse the vector, or leave it."""
-    return refresh_actions(gold(spark, tables_dir), _index(spark, tables_dir)).select(
+    return refresh_actions(gold(spark, tables_dir), vector_index(spark, tables_dir)).select(
         F.col("game_id").alias("id"), "action"
     )
 
@@ -149,7 +145,7 @@ def refresh_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_refresh(spark: SparkSession, tables_dir: str, snapshot_root: str, embedder=None) -> str:
     """Embed only new and changed texts, reuse stored vectors for metadata-only changes, write a snapshot."""
     g = gold(spark, tables_dir)
-    index = _index(spark, tables_dir)
+    index = vector_index(spark, tables_dir)
     acts = refresh_actions(g, index)
     run_time = F.current_timestamp()
     todo = acts.where(F.col("action").isin("new", "changed")).drop("action")
@@ -167,7 +163,7 @@ def apply_refresh(spark: SparkSession, tables_dir: str, snapshot_root: str, embe
 def answer_questions(spark: SparkSession, tables_dir: str, generator=None, k: int = 3, dim: int = V.DIM) -> DataFrame:
     """Answer every logged question from its 3 nearest index records."""
     requests = _requests(spark, tables_dir)
-    index = _index(spark, tables_dir)
+    index = vector_index(spark, tables_dir)
     q = F.col("query_vector")
     bad = q.isNull() | (F.size(q) != dim) | ~all_finite(q)
     fixed_k = requests.withColumn("top_k", F.lit(k))
@@ -226,7 +222,7 @@ def embed_queries(spark: SparkSession, tables_dir: str, embedder=None) -> DataFr
 
 
 def _contexts(spark: SparkSession, tables_dir: str, k: int = 3, dim: int = V.DIM) -> DataFrame:
-    index = _index(spark, tables_dir)
+    index = vector_index(spark, tables_dir)
     fixed_k = _requests(spark, tables_dir).withColumn("top_k", F.lit(k))
     matches = V.attach_metadata(V.similarity_join(fixed_k, index, SEARCH_CELLS, default_k=k, dim=dim), index)
     return RT.assemble_context(matches.select("request_id", "rank", RT.context_line(F.col("metadata")).alias("line")))

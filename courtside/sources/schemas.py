@@ -129,6 +129,45 @@ SEARCH_REQUESTS = T.StructType(
     ]
 )
 
+
+_TYPES = {
+    "string": T.StringType(),
+    "int": T.IntegerType(),
+    "long": T.LongType(),
+    "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
+    "timestamp": T.TimestampType(),
+}
+
+
+def _fields(text: str) -> T.StructType:
+    """A schema written as ``name type, name type``."""
+    return T.StructType([T.StructField(name, _TYPES[kind]) for name, kind in (f.split() for f in text.split(", "))])
+
+
+# Tables that the jobs publish.
+BRONZE_EVENTS = _fields(
+    "kafka_partition int, kafka_offset long, kafka_ts timestamp, raw_value string, event_id long, event_type string, "
+    "session_id string, user_id long, game_id string, region string, device string, position_s long, "
+    "bitrate_kbps long, client_ip string, event_time timestamp, reason string"
+)
+SILVER_GAMES = _fields(
+    "game_id string, event_time timestamp, timestamp string, home_team string, away_team string, home_score long, "
+    "away_score long, key_performer string, match_summary string, source_file string, ingested_at timestamp"
+)
+GOLD_FEATURES = T.StructType(
+    [*SILVER_GAMES.fields, T.StructField("momentum_score", T.DoubleType()), T.StructField("ai_feature_text", T.StringType())]
+)
+SILVER_EVENTS = _fields(
+    "event_id long, event_type string, session_id string, user_id long, game_id string, region string, device string, "
+    "position_s long, event_time timestamp, kafka_ts timestamp, home_team string, away_team string, "
+    "game_time timestamp, bitrate_kbps long"
+)
+VIEWING_SESSIONS = _fields(
+    "session_id string, game_id string, seq int, user_id long, start_time timestamp, end_time timestamp, "
+    "watch_s double, events long, stopped boolean"
+)
+
 TABLES = {
     "games_raw": GAMES_RAW,
     "player_boxscores": PLAYER_BOXSCORES,
