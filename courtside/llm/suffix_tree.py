@@ -3,25 +3,30 @@
 A text is a sequence of words and one end. The tree predicts each of them from
 the longest suffix of what came before that is one of its states. The empty
 context is always a state: single words by their counts, one added, with one
-share for all words never seen. The word before is a state only where one of
-the words that repeatedly follow it diverges from that by more than chance
-explains, measured by the gain in log-likelihood. Such a state keeps the counts
-of all its followers, slightly discounted, and spreads the mass taken off them
-as the empty context has it, so every distribution adds up to one. The discount
-follows from how many pairs of words occur once and how many twice.
+share for all words never seen. Contexts grow by one word at a time. One becomes
+a state only if the context without its first word is a state already, and if a
+word that follows it repeatedly does so more often than that shorter state
+expects, by more than chance explains; the measure is the gain in
+log-likelihood. A state keeps the counts of all its followers, slightly
+discounted, and spreads the mass taken off them as the shorter state has it, so
+every distribution adds up to one. The discounts follow from how many sequences
+of a length occur once and how many twice.
 
 Documents are laid out in blocks: the block's distinct words, and its texts as
-numbers of them. Words and pairs are counted by 64-bit hashes. Every block
+numbers of them. Words and sequences are counted by 64-bit hashes. Every block
 sends its own counts, sorted by hash and cut into parts of the range of hashes;
 each part is summed over all blocks, and the sums go back in the order in which
 the counts came. So no part of the model passes through the driver or is
 broadcast, a frequent word is no more work than a rare one, and scores do not
-depend on how documents are dealt into blocks.
+depend on how documents are dealt into blocks. Each round of this settles the
+contexts of one length and counts the sequences for the next, which only
+repeated contexts need: the longer they are, the fewer are left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -34,12 +39,11 @@ from pyspark.sql import functions as F
 from courtside.session import ship_package, stage
 
 #: Words of a block.
-BLOCK = 4_000_000
+BLOCK = 2_000_000
 #: The end of a text, counted as a word and the first of every block; no word holds a line break.
 END = b"\n"
-#: What is counted: words, pairs of words, a word's distinct followers, and those of them that make it a state.
-WORDS, PAIRS, FOLLOWERS, DIVERGING = range(4)
-#: Counts on their way to a part, and sums on their way back.
+#: Counts on their way to a part, and sums on their way back. Level 0 has single words, level k words after a
+#: context of k words, and level -k those contexts with their number of followers and of diverging ones.
 SENT = "level int, part int, block long, hashes binary, counts binary"
 SUMMED = "level int, part int, block long, sums binary, total double, known long, once long, twice long"
 
@@ -95,113 +99,147 @@ def _lay_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield close()
 
 
+@dataclass(frozen=True)
+class Model:
+    """What a block needs to know of the whole corpus, and how contexts are chosen."""
+
+    longest: int
+    penalty: float
+    parts: int
+    tokens: int = 0
+    distinct: int = 0
+    #: The discount of each length of context counted so far.
+    discounts: tuple[float, ...] = ()
+
+
+def divergence(pair: np.ndarray, context: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Gain in log-likelihood, in nats, of a follower's own share after a context over the ``expected`` one."""
+    rest = context - pair
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = np.where(pair > 0, pair * np.log(pair / context / expected), 0)
+        return gain + np.where(rest > 0, rest * np.log(rest / context / (1 - expected)), 0)
+
+
 class Block:
-    """A block's words and distinct pairs of words, with their counts in learned texts."""
+    """The texts of a block, and the sums over all blocks that it has received."""
 
-    def __init__(self, row):
-        self.id = row.block
+    def __init__(self, row, sums: pd.DataFrame):
+        self.id, self.sums = row.block, sums
+        self.levels = set(sums.level)
         self.words = np.frombuffer(row.words, np.uint64)
         self.lengths = unpack(row.lengths, np.int64)
         self.tokens = unpack(row.tokens, np.int32)
-        n = len(self.words)
-        pairs, self.pair_of = np.unique(previous(self.tokens, self.lengths, 0) * np.int64(n) + self.tokens, return_inverse=True)
-        self.context, self.follower = np.divmod(pairs, n)
-        learned = np.repeat(unpack(row.held_out, np.int8) == 0, self.lengths)
-        self.times = np.bincount(self.pair_of[learned], minlength=len(pairs)).astype(float)
-        self.word_times = np.bincount(self.follower, self.times, n)
-        mixed = self.words[self.context] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.follower] * np.uint64(0xC2B2AE3D27D4EB4F)
-        self.pairs = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-
-    def send(self, level: int, hashes: np.ndarray, counts: np.ndarray, parts: int) -> pd.DataFrame:
+        self.learned = np.repeat(unpack(row.held_out, np.int8) == 0, self.lengths)
+
+    def send(self, level: int, parts: int, hashes: np.ndarray, *counts: np.ndarray) -> pd.DataFrame:
         """``counts`` of ``hashes``, cut into parts of the range of hashes."""
         order = np.argsort(hashes)
-        hashes, counts = hashes[order], counts[order]
+        hashes, counts = hashes[order], np.array(counts, float)[:, order]
         edges = np.searchsorted(hashes, np.array([(i << 64) // parts for i in range(parts)], np.uint64))
         rows = []
         for part, (start, end) in enumerate(zip(edges, [*edges[1:], len(hashes)])):
             if end > start:
                 steps = np.diff(hashes[start:end], prepend=np.uint64(0))
-                rows.append((level, part, self.id, pack(steps), pack(counts[start:end])))
+                rows.append((level, part, self.id, pack(steps), pack(counts[:, start:end].ravel())))
         return pd.DataFrame(rows, columns=["level", "part", "block", "hashes", "counts"])
 
-    def receive(self, sums: pd.DataFrame, level: int, hashes: np.ndarray) -> np.ndarray:
-        """The sums over all blocks that belong to ``hashes``."""
-        own = sums[sums.level == level].sort_values("part")
-        out = np.empty(len(hashes))
-        out[np.argsort(hashes)] = np.concatenate([np.empty(0), *(unpack(s, np.float64) for s in own.sums)])
+    def receive(self, level: int, hashes: np.ndarray, width: int = 1) -> np.ndarray:
+        """The sums over all blocks that belong to ``hashes``, in ``width`` rows."""
+        own = self.sums[self.sums.level == level].sort_values("part")
+        out = np.empty((width, len(hashes)))
+        if len(hashes):
+            out[:, np.argsort(hashes)] = np.concatenate([unpack(s, np.float64).reshape(width, -1) for s in own.sums], axis=1)
         return out
 
+    def walk(self, model: Model) -> tuple[np.ndarray, np.ndarray, list[pd.DataFrame]]:
+        """Each token's count and probability by the longest context settled so far, and the counts to send next."""
+        tokens, distinct = self.tokens, len(self.words)
+        sent = []
+        if 0 in self.levels:
+            count = self.receive(0, self.words)[0]
+        else:
+            count = np.full(distinct, 2.0)
+            sent.append(self.send(0, model.parts, self.words, np.bincount(tokens[self.learned], minlength=distinct)))
+        n = count[tokens]
+        p = (n + 1) / (model.tokens + model.distinct + 1)
+        ends, hashes = tokens, self.words  # the sequence that ends at each token, and each sequence's hash
+        inside = settled = np.ones(len(tokens), bool)  # tokens after a state of the length before, and of the one before that
+        for k in range(1, model.longest + 1):
+            before = previous(ends, self.lengths, 0 if k == 1 else -1)
+            at = np.flatnonzero(settled & (before >= 0) & (count[before] > 1)) if k > 1 else np.arange(len(tokens))
+            keys, which = np.unique(before[at] * np.int64(distinct) + tokens[at], return_inverse=True)
+            context, follower = np.divmod(keys, distinct)
+            mixed = hashes[context] * np.uint64(0x9E3779B97F4A7C15) + self.words[follower] * np.uint64(0xC2B2AE3D27D4EB4F)
+            longer = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+            own = np.bincount(which, self.learned[at], len(keys))
+            if k not in self.levels:
+                sent.append(self.send(k, model.parts, longer, own))
+                break
+            found, size = self.receive(k, longer)[0], count[context]
+            open_ = np.zeros(len(keys), bool)  # sequences whose context may be a state
+            open_[which[inside[at]]] = True
+            open_ &= size > 1
+            asked = np.unique(context[open_])
+            settled = inside
+            if -k in self.levels:
+                followers, diverging = np.zeros((2, len(count)))
+                followers[asked], diverging[asked] = self.receive(-k, hashes[asked], 2)
+                state = (open_ & (diverging[context] > 0))[which]
+                there, seq = at[state], which[state]
+                rest = model.discounts[k - 1] * followers[context[seq]]
+                p[there] = (np.maximum(found[seq] - model.discounts[k - 1], 0) + rest * p[there]) / size[seq]
+                inside = np.zeros(len(tokens), bool)
+                inside[there] = True
+            else:
+                expected = np.ones(len(keys))
+                expected[which] = p[at]
+                more = open_ & (found > 1) & (found > expected * size)
+                more[more] = divergence(found[more], size[more], expected[more]) > model.penalty
+                share = own * open_ / np.maximum(found, 1)  # adds up to one for each sequence over all blocks
+                sums = [np.bincount(context, w, len(count))[asked] for w in (share, share * more)]
+                sent.append(self.send(-k, model.parts, hashes[asked], *sums))
+            ends = np.full(len(tokens), -1, np.int64)
+            ends[at] = which
+            count, hashes = found, longer
+        return n, p, sent
+
 
 def _sum_part(sent: pd.DataFrame) -> pd.DataFrame:
     """Counts of one part summed over all blocks, for each block in its own order; the first row also describes the part."""
     hashes = [np.cumsum(unpack(h, np.uint64), dtype=np.uint64) for h in sent.hashes]
     distinct, place = np.unique(np.concatenate(hashes), return_inverse=True)
-    sums = np.bincount(place, np.concatenate([unpack(c, np.float64) for c in sent.counts]), len(distinct))
-    back = np.split(sums[place], np.cumsum([len(h) for h in hashes])[:-1])
-    out = sent[["level", "part", "block"]].assign(sums=[pack(s) for s in back], total=0.0, known=0, once=0, twice=0)
-    about = [sums.sum(), (sums > 0).sum(), (sums == 1).sum(), (sums == 2).sum()]
+    counts = np.concatenate([unpack(c, np.float64).reshape(-1, len(h)) for c, h in zip(sent.counts, hashes)], axis=1)
+    sums = np.array([np.bincount(place, c, len(distinct)) for c in counts])
+    back = np.split(sums[:, place], np.cumsum([len(h) for h in hashes])[:-1], axis=1)
+    out = sent[["level", "part", "block"]].assign(sums=[pack(s.ravel()) for s in back], total=0.0, known=0, once=0, twice=0)
+    about = [sums[0].sum(), (sums[0] > 0).sum(), (sums[0] == 1).sum(), (sums[0] == 2).sum()]
     for name, value in zip(["total", "known", "once", "twice"], about):
         out[name] = [value] + [0] * (len(out) - 1)
     return out
 
 
-def _counter(parts: int):
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                block = Block(row)
-                yield block.send(WORDS, block.words, block.word_times, parts)
-                yield block.send(PAIRS, block.pairs, block.times, parts)
+def _asker(model: Model):
+    def ask(blocks: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
+        """The counts that a block sends in the next round."""
+        return pd.concat(Block(next(blocks.itertuples()), sums).walk(model)[2])
 
-    return count
+    return ask
 
 
-def divergence(pair: np.ndarray, context: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """Gain in log-likelihood, in nats, of a follower's own share after a context over the ``expected`` one."""
-    rest = context - pair
-    with np.errstate(divide="ignore", invalid="ignore"):
-        gain = np.where(pair > 0, pair * np.log(pair / context / expected), 0)
-        return gain + np.where(rest > 0, rest * np.log(rest / context / (1 - expected)), 0)
-
-
-def _contexts(parts: int, tokens: int, distinct: int, penalty: float):
-    def find(blocks: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
-        """What a block adds to the followers of its words, and to those that diverge from the empty context."""
-        block = Block(next(blocks.itertuples()))
-        n, pairs = block.receive(sums, WORDS, block.words), block.receive(sums, PAIRS, block.pairs)
-        expected = (n[block.follower] + 1) / (tokens + distinct + 1)
-        diverges = (pairs > 1) & (divergence(pairs, n[block.context], expected) > penalty)
-        share = block.times / np.maximum(pairs, 1)  # adds up to one for each pair over all blocks
-        often = n > 1
-        followers = np.bincount(block.context, share, len(n))[often]
-        diverging = np.bincount(block.context, share * diverges, len(n))[often]
-        hashes = block.words[often]
-        return pd.concat([block.send(FOLLOWERS, hashes, followers, parts), block.send(DIVERGING, hashes, diverging, parts)])
-
-    return find
-
-
-def _scorer(tokens: int, distinct: int, discount: float):
+def _scorer(model: Model):
     def score(blocks: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
-        """Scores of a block's texts from what the corpus knows of its words and pairs."""
+        """Scores of a block's texts from what the corpus knows of its words and sequences."""
         row = next(blocks.itertuples())
-        block = Block(row)
-        n, pairs = block.receive(sums, WORDS, block.words), block.receive(sums, PAIRS, block.pairs)
-        often = n > 1
-        spread, state = np.ones(len(n)), np.zeros(len(n), bool)
-        state[often] = block.receive(sums, DIVERGING, block.words[often]) > 0
-        spread[state] = discount * block.receive(sums, FOLLOWERS, block.words[often])[state[often]] / n[state]
-        single = (n + 1) / (tokens + distinct + 1)
-        own = np.where(state[block.context], np.maximum(pairs - discount, 0) / np.maximum(n[block.context], 1), 0)
-        p = np.log10(own + spread[block.context] * single[block.follower])
+        block = Block(row, sums)
+        n, p, _ = block.walk(model)
         starts = np.cumsum(block.lengths) - block.lengths
         out = {
             "doc_id": pd.array(unpack(row.doc_ids, np.int64), "Int64"),
             "held_out": unpack(row.held_out, np.int8) == 1,
             "n_tokens": block.lengths,
-            "n_known": np.add.reduceat((n[block.tokens] > 0).astype(np.int64), starts),
-            "base_score": np.add.reduceat(np.log10(single)[block.tokens], starts),
-            "score": np.add.reduceat(p[block.pair_of], starts),
+            "n_known": np.add.reduceat((n > 0).astype(np.int64), starts),
+            "base_score": np.add.reduceat(np.log10((n + 1) / (model.tokens + model.distinct + 1)), starts),
+            "score": np.add.reduceat(np.log10(p), starts),
         }
         out["doc_id"][unpack(row.no_id, np.int8) == 1] = pd.NA
         return pd.DataFrame(out)
@@ -209,8 +247,19 @@ def _scorer(tokens: int, distinct: int, discount: float):
     return score
 
 
+def _known(model: Model, sums: DataFrame) -> Model:
+    """``model`` with the totals of all levels summed so far."""
+    totals = sums.groupBy("level").agg(*(F.sum(c).alias(c) for c in ("total", "known", "once", "twice"))).collect()
+    about = {r["level"]: r for r in totals}
+    if not about:
+        return model
+    pairs = [about[k] for k in range(1, max(about) + 1)]
+    discounts = tuple((r["once"] + 1) / (r["once"] + 2 * r["twice"] + 2) for r in pairs)
+    return replace(model, tokens=int(about[0]["total"]), distinct=about[0]["known"], discounts=discounts)
+
+
 def text_log_probabilities(
-    df: DataFrame, held_out: Column, penalty: float = 12.0, doc_id: str = "doc_id", text: str = "text"
+    df: DataFrame, held_out: Column, longest: int = 3, penalty: float = 12.0, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Scores every row's text by a suffix tree learned from the rows where ``held_out`` is false.
 
@@ -218,8 +267,9 @@ def text_log_probabilities(
     has one more token, its end. Returns doc_id, held_out, n_tokens, n_known
     (tokens that the training rows hold), train_tokens, base_score (log10
     probability by the empty context alone) and score (log10 probability by
-    the tree). ``penalty`` is the gain, in nats, by which
-    a follower makes a word a state.
+    the tree). ``penalty`` is the gain, in nats, by which a follower makes its
+    context a state, and ``longest`` the words that a context may have; each
+    of them costs one more pass over the blocks.
 
     A null text is empty, a null ``held_out`` is false, repeated rows count
     and are scored as often as they occur, and other columns are ignored.
@@ -232,22 +282,14 @@ def text_log_probabilities(
     )
     schema = "block long, words binary, tokens binary, lengths binary, held_out binary, doc_ids binary, no_id binary"
     blocks = stage(rows.mapInPandas(_lay_out, schema), "word-blocks")
-    parts = max(1, blocks.count())
-
-    def summed(sent: DataFrame) -> DataFrame:
-        return sent.groupBy("level", "part").applyInPandas(_sum_part, SUMMED)
-
-    counts = stage(summed(blocks.mapInPandas(_counter(parts), SENT)), "word-counts")
-    totals = counts.groupBy("level").agg(*(F.sum(c).alias(c) for c in ("total", "known", "once", "twice"))).collect()
-    about = {r["level"]: r for r in totals}
-    tokens, distinct = (int(about[WORDS]["total"]), about[WORDS]["known"]) if about else (0, 0)
-    once, twice = (about[PAIRS]["once"], about[PAIRS]["twice"]) if about else (0, 0)
-    discount = (once + 1) / (once + 2 * twice + 2)
+    model = Model(longest, penalty, parts=max(1, blocks.count()))
     grouped = blocks.groupBy("block")
-    contexts = summed(grouped.cogroup(counts.groupBy("block")).applyInPandas(_contexts(parts, tokens, distinct, penalty), SENT))
-    known = counts.union(contexts).select("level", "part", "block", "sums")
+    sums = df.sparkSession.createDataFrame([], SUMMED)
+    for _ in range(longest + 1):
+        asked = grouped.cogroup(sums.groupBy("block")).applyInPandas(_asker(model), SENT)
+        sums = sums.union(stage(asked.groupBy("level", "part").applyInPandas(_sum_part, SUMMED), "sequence-counts"))
+        model = _known(model, sums)
     result = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    scored = grouped.cogroup(known.groupBy("block")).applyInPandas(_scorer(tokens, distinct, discount), result)
-    return scored.select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"
-    )
+    scored = grouped.cogroup(sums.groupBy("block")).applyInPandas(_scorer(model), result)
+    tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", tokens, "base_score", "score")

@@ -131,3 +131,91 @@ def test_empty_tables(spark):
     assert suffix_tree.text_log_probabilities(frame(spark, []), F.lit(False)).collect() == []
     alone = suffix_tree.text_log_probabilities(frame(spark, [(1, "ab", "s")]), F.lit(True)).first()
     assert alone["train_tokens"] == 0 and alone["n_known"] == 0 and alone["score"] == 0
+
+
+def plain_tree(rows: list[tuple], longest: int, penalty: float) -> dict:
+    """log10 probabilities of all texts, by counting every context of every length in dictionaries."""
+    learned = [tokens(text) for _, text, held_out in rows if not held_out]
+    counts = [Counter() for _ in range(longest + 1)]  # (context, word) for each length of context
+    for text in learned:
+        text = [b"\n", *text]
+        for k in range(longest + 1):
+            counts[k].update((tuple(text[i - k : i]), text[i]) for i in range(max(k, 1), len(text)))
+    total, distinct = sum(counts[0].values()), len(counts[0])
+    after = [{} for _ in counts]
+    for k, pairs in enumerate(counts):
+        for (context, word), n in pairs.items():
+            after[k].setdefault(context, {})[word] = n
+
+    def single(word):
+        return (counts[0][(), word] + 1) / (total + distinct + 1)
+
+    def gain(n, size, expected):
+        rest = size - n
+        return n * math.log(n / size / expected) + (rest * math.log(rest / size / (1 - expected)) if rest else 0)
+
+    states, discounts = {(): None}, [0.0]
+
+    def probability(context, word):
+        if not context:
+            return single(word)
+        k, followers = len(context), after[len(context)].get(context, {})
+        size = sum(followers.values())
+        rest = discounts[k] * len(followers) / size
+        return max(followers.get(word, 0) - discounts[k], 0) / size + rest * probability(context[1:], word)
+
+    for k in range(1, longest + 1):
+        # Sequences are counted only after contexts that repeat and may follow a state.
+        wanted = {c: f for c, f in after[k].items() if k == 1 or (sum(f.values()) > 1 and c[2:] in states)}
+        seen = [n for f in wanted.values() for n in f.values()]
+        discounts.append((seen.count(1) + 1) / (seen.count(1) + 2 * seen.count(2) + 2))
+        found = []
+        for context, followers in wanted.items():
+            size = sum(followers.values())
+            if size > 1 and context[1:] in states:
+                likely = [(n, probability(context[1:], w)) for w, n in followers.items() if n > 1]
+                if any(n > e * size and gain(n, size, e) > penalty for n, e in likely):
+                    found.append(context)
+        states |= dict.fromkeys(found)
+
+    scores = {}
+    for key, text, _ in rows:
+        text, score = [b"\n", *tokens(text)], 0.0
+        for i in range(1, len(text)):
+            k = 0
+            while k < min(longest, i) and tuple(text[i - k - 1 : i]) in states:
+                k += 1
+            score += math.log10(probability(tuple(text[i - k : i]), text[i]))
+        scores[key] = score
+    return scores, max(map(len, states))
+
+
+@pytest.mark.parametrize("block", [2_000_000, 900])
+def test_scores_equal_a_plain_tree(spark, monkeypatch, block):
+    monkeypatch.setattr(suffix_tree, "BLOCK", block)
+    rng = random.Random(8)
+    phrases = [words(rng, n) for n in (3, 4, 5, 9)]
+    # Each word of context halves the number of ways in which these may end.
+    phrases += [[f"a{i}", f"b{j}", "way", f"end{i}{j}"] for i in range(2) for j in range(2)]
+    rows = []
+    for i in range(150):
+        text = [w for _ in range(6) for w in rng.choice([words(rng, 3), *phrases])]
+        rows.append((i, " ".join(text), i % 5 == 0))
+    rows += [(200, None, False), (201, "", True), (202, rows[3][1], True)]
+    expected, deepest = plain_tree(rows, 4, 6.0)
+    assert deepest >= 3
+    df = spark.createDataFrame(rows, "doc_id long, text string, held boolean").repartition(3)
+    found = suffix_tree.text_log_probabilities(df, F.col("held"), longest=4, penalty=6.0).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        assert math.isclose(r["score"], expected[r["doc_id"]], rel_tol=1e-9), r
+
+
+def test_longer_contexts_tell_a_passage_from_its_pairs(spark):
+    """Two sequences share all pairs of neighbours; only contexts of two words know which one was seen."""
+    rng = random.Random(9)
+    rows = [(i, " ".join(words(rng, 20) + rng.choice([["ax", "mid", "by"], ["cu", "mid", "do"]]) + words(rng, 20))) for i in range(80)]
+    rows += [(100, "ax mid by"), (101, "ax mid do")]
+    found = suffix_tree.text_log_probabilities(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 100)
+    score = {r["doc_id"]: r["score"] for r in found.where("held_out").collect()}
+    assert score[100] > score[101] + 1
