@@ -86,6 +86,10 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
+#: Whether Spark removes a query's shuffle files when the query ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stage(df, name: str):
     """Write ``df`` once under the shared checkpoint folder and return a scan of it.
 
@@ -93,9 +97,14 @@ def stage(df, name: str):
     viewer-game table behind co-viewing, which is self-joined), so the
     expensive chain that produced it runs once and its lineage ends here; a
     lost executor then recomputes from the written files, not from the raw
-    messages.
+    messages. The shuffle files behind the write are removed once it is done.
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.parquet(path)
