@@ -25,6 +25,7 @@ repeated contexts need: the longer they are, the fewer are left.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -38,8 +39,8 @@ from pyspark.sql import functions as F
 
 from courtside.session import ship_package, stage
 
-#: Words of a block.
-BLOCK = 2_000_000
+#: Words of a block, and blocks for each part of the range of hashes.
+BLOCK, SHARE = 1_000_000, 4
 #: The end of a text, counted as a word and the first of every block; no word holds a line break.
 END = b"\n"
 #: Counts on their way to a part, and sums on their way back. Level 0 has single words, level k words after a
@@ -282,7 +283,7 @@ def text_log_probabilities(
     )
     schema = "block long, words binary, tokens binary, lengths binary, held_out binary, doc_ids binary, no_id binary"
     blocks = stage(rows.mapInPandas(_lay_out, schema), "word-blocks")
-    model = Model(longest, penalty, parts=max(1, blocks.count()))
+    model = Model(longest, penalty, parts=math.ceil(blocks.count() / SHARE) or 1)
     grouped = blocks.groupBy("block")
     sums = df.sparkSession.createDataFrame([], SUMMED)
     for _ in range(longest + 1):
