@@ -172,11 +172,11 @@ class Block:
             context, follower = np.divmod(keys, distinct)
             mixed = hashes[context] * np.uint64(0x9E3779B97F4A7C15) + self.words[follower] * np.uint64(0xC2B2AE3D27D4EB4F)
             longer = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-            own = np.bincount(which, self.learned[at], len(keys))
             if k not in self.levels:
-                sent.append(self.send(k, model.parts, longer, own))
+                sent.append(self.send(k, model.parts, longer, np.bincount(which, self.learned[at], len(keys))))
                 break
             found, size = self.receive(k, longer)[0], count[context]
+            mine, found = found < 0, np.abs(found)
             open_ = np.zeros(len(keys), bool)  # sequences whose context may be a state
             open_[which[inside[at]]] = True
             open_ &= size > 1
@@ -196,9 +196,8 @@ class Block:
                 expected[which] = p[at]
                 more = open_ & (found > 1) & (found > expected * size)
                 more[more] = divergence(found[more], size[more], expected[more]) > model.penalty
-                share = own * open_ / np.maximum(found, 1)  # adds up to one for each sequence over all blocks
-                sums = [np.bincount(context, w, len(count))[asked] for w in (share, share * more)]
-                sent.append(self.send(-k, model.parts, hashes[asked], *sums))
+                counted = [np.bincount(context[mine & kind], minlength=len(count))[asked] for kind in (open_, more)]
+                sent.append(self.send(-k, model.parts, hashes[asked], *counted))
             ends = np.full(len(tokens), -1, np.int64)
             ends[at] = which
             count, hashes = found, longer
@@ -206,12 +205,19 @@ class Block:
 
 
 def _sum_part(sent: pd.DataFrame) -> pd.DataFrame:
-    """Counts of one part summed over all blocks, for each block in its own order; the first row also describes the part."""
+    """Counts of one part summed over all blocks, for each block in its own order; the first row also describes the part.
+
+    Of the blocks that hold a sequence, one gets its sum as a negative number:
+    the one that counts it among the followers of its context.
+    """
     hashes = [np.cumsum(unpack(h, np.uint64), dtype=np.uint64) for h in sent.hashes]
-    distinct, place = np.unique(np.concatenate(hashes), return_inverse=True)
+    distinct, first, place = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
     counts = np.concatenate([unpack(c, np.float64).reshape(-1, len(h)) for c, h in zip(sent.counts, hashes)], axis=1)
     sums = np.array([np.bincount(place, c, len(distinct)) for c in counts])
-    back = np.split(sums[:, place], np.cumsum([len(h) for h in hashes])[:-1], axis=1)
+    each = sums[:, place]
+    if sent.level.iloc[0] > 0:
+        each[:, first] *= -1
+    back = np.split(each, np.cumsum([len(h) for h in hashes])[:-1], axis=1)
     out = sent[["level", "part", "block"]].assign(sums=[pack(s.ravel()) for s in back], total=0.0, known=0, once=0, twice=0)
     about = [sums[0].sum(), (sums[0] > 0).sum(), (sums[0] == 1).sum(), (sums[0] == 2).sum()]
     for name, value in zip(["total", "known", "once", "twice"], about):
