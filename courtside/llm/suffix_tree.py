@@ -266,7 +266,7 @@ def _known(model: Model, sums: DataFrame) -> Model:
 
 
 def text_log_probabilities(
-    df: DataFrame, held_out: Column, longest: int = 3, penalty: float = 12.0, doc_id: str = "doc_id", text: str = "text"
+    df: DataFrame, held_out: Column, longest: int = 2, penalty: float = 12.0, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Scores every row's text by a suffix tree learned from the rows where ``held_out`` is false.
 
