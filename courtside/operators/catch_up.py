@@ -105,7 +105,7 @@ def update_gold(spark: SparkSession, lake: Lake, start: Column | None) -> None:
     landed = games.where(since("ingested_at", start)).select("game_id", "home_team")
     left = lake.gold_features.read(spark).join(landed.select("game_id"), "game_id", "left_semi")
     teams = landed.select("home_team").union(left.select("home_team")).distinct()
-    lake.gold_features.change(G.gold_features(games.join(teams, "home_team", "left_semi")))
+    lake.gold_features.change(G.gold_features(games.join(teams, "home_team", "left_semi"), by_month=True))
 
 
 def update_silver_events(spark: SparkSession, lake: Lake, start: Column | None) -> None:

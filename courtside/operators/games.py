@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.text import one_decimal, render
-from courtside.functions.time import parse_utc_iso
+from courtside.functions.time import parse_utc_iso, utc_month
 
 GAME_COLUMNS = [
     "game_id",
@@ -109,15 +109,44 @@ def rolling_momentum(
     value: str = "home_score",
     n: int = 3,
     out: str = "momentum_score",
+    by_month: bool = False,
 ) -> DataFrame:
     """Mean of ``value`` over each row and the ``n - 1`` rows before it per ``key``.
 
     A null value takes its slot in the frame but is left out of the mean; the
     first rows of a key use shorter frames. The frame includes the current
     game, so this is a post-game feature, not a pre-game prediction input.
+
+    One task windows all rows of a key, after a single shuffle. With
+    ``by_month`` it is the rows of a key and month of the first ``order``
+    column, so a key with most of the rows spreads over as many tasks as it has
+    months. The first rows of a month then take what their frames lack from the
+    last rows of the months before, of which each month hands on ``n - 1``.
     """
-    w = Window.partitionBy(key).orderBy(*order).rowsBetween(1 - n, 0)
-    return games.withColumn(out, F.avg(value).over(w))
+    if not by_month:
+        w = Window.partitionBy(key).orderBy(*order).rowsBetween(1 - n, 0)
+        return games.withColumn(out, F.avg(value).over(w))
+    names = games.columns
+    month = Window.partitionBy(key, "_month").orderBy(*order)
+    rows = games.withColumn("_month", utc_month(F.col(order[0]))).withColumns(
+        {
+            "_frame": F.collect_list(F.struct(F.col(value).alias("v"))).over(month.rowsBetween(1 - n, 0)),
+            "_place": F.row_number().over(month),
+            "_last": F.lead(F.lit(True)).over(month).isNull(),
+        }
+    )
+
+    def last(frame: Column, size: Column | int) -> Column:
+        return F.slice(frame, F.greatest(F.size(frame) - size + 1, F.lit(1)), size)
+
+    ends = rows.where("_last").select(F.col(key).alias("_key"), F.col("_month").alias("_of"), last(F.col("_frame"), F.lit(n - 1)).alias("_end"))
+    months = Window.partitionBy("_key").orderBy("_of").rowsBetween(1 - n, -1)
+    carried = ends.select("_key", "_of", F.flatten(F.collect_list("_end").over(months)).alias("_before"))
+    joined = rows.join(carried, F.col(key).eqNullSafe(F.col("_key")) & F.col("_month").eqNullSafe(F.col("_of")))
+    frame = F.concat(last(F.col("_before"), F.greatest(F.lit(n) - F.col("_place"), F.lit(0))), "_frame")
+    known = F.filter(F.transform(frame, lambda x: x["v"].cast("double")), lambda v: v.isNotNull())
+    mean = F.try_divide(F.aggregate(known, F.lit(0.0), lambda s, v: s + v), F.size(known))
+    return joined.withColumn(out, mean).select(*[c for c in names if c != out], out)
 
 
 def feature_text(df: DataFrame, out: str = "ai_feature_text") -> DataFrame:
@@ -138,9 +167,9 @@ def feature_text(df: DataFrame, out: str = "ai_feature_text") -> DataFrame:
     return df.withColumn(out, sentence)
 
 
-def gold_features(silver: DataFrame) -> DataFrame:
-    """Silver games plus ``momentum_score`` and ``ai_feature_text``; one shuffle, on the team."""
-    return feature_text(rolling_momentum(silver))
+def gold_features(silver: DataFrame, by_month: bool = False) -> DataFrame:
+    """Silver games plus ``momentum_score`` and ``ai_feature_text``; ``by_month`` as in ``rolling_momentum``."""
+    return feature_text(rolling_momentum(silver, by_month=by_month))
 
 
 def scored(games: DataFrame) -> DataFrame:

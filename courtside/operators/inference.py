@@ -44,12 +44,7 @@ class HashingEmbedder:
 
 
 class ExtractiveGenerator:
-    """Answers with the context line sharing most words with the question."""
-
-    def __init__(self, max_tokens: int = 512, temperature: float = 0.3, top_p: float = 0.9):
-        self.max_tokens = max_tokens
-        self.temperature = temperature
-        self.top_p = top_p
+    """Answers with the context line sharing most words with the question, cut to the request's ``max_tokens``."""
 
     def __call__(self, prompts: list[dict]) -> list[str]:
         out = []
@@ -60,7 +55,7 @@ class ExtractiveGenerator:
                 continue
             words = set(_TOKEN.findall((p.get("question") or "").lower()))
             best = max(lines, key=lambda ln: len(words & set(_TOKEN.findall(ln.lower()))))
-            out.append(" ".join(best.lstrip("- ").split()[: self.max_tokens]))
+            out.append(" ".join(best.lstrip("- ").split()[: p.get("max_tokens")]))
         return out
 
 
@@ -68,8 +63,8 @@ def default_embedder(dim: int = 64) -> Callable[[], HashingEmbedder]:
     return lambda: HashingEmbedder(dim)
 
 
-def default_generator(max_tokens: int = 512, temperature: float = 0.3, top_p: float = 0.9):
-    return lambda: ExtractiveGenerator(max_tokens, temperature, top_p)
+def default_generator() -> Callable[[], ExtractiveGenerator]:
+    return ExtractiveGenerator
 
 
 def _check_vectors(vectors, n: int, dim: int) -> list:
@@ -152,11 +147,17 @@ def generate_answers(
     generator: Callable[[], Callable] | None = None,
     batch_size: int = 32,
     prompt: str = "prompt",
+    max_tokens: int = 512,
+    temperature: float = 0.3,
+    top_p: float = 0.9,
 ) -> DataFrame:
-    """Add ``answer`` and ``error``; a failed request gets a null answer and the job goes on.
+    """Add ``answer`` and ``error_gen``; a failed request gets a null answer and the job goes on.
 
-    Rows whose prompt is null are passed through without a call.
+    Each request that the generator gets holds the row's columns and the
+    settings ``max_tokens``, ``temperature`` and ``top_p``. Rows whose prompt
+    is null are passed through without a call.
     """
+    settings = {"max_tokens": max_tokens, "temperature": temperature, "top_p": top_p}
     factory = generator or default_generator()
     ship_package(df.sparkSession)
     schema = T.StructType(
@@ -189,7 +190,7 @@ def generate_answers(
                 errors = [None] * len(chunk)
                 todo = [i for i, p in enumerate(chunk[prompt].tolist()) if p is not None]
                 if todo:
-                    rows = [chunk.iloc[i].to_dict() for i in todo]
+                    rows = [chunk.iloc[i].to_dict() | settings for i in todo]
                     got, errs = call(model, rows)
                     for i, a, e in zip(todo, got, errs):
                         answers[i] = a

@@ -109,9 +109,8 @@ def events_with_live_score(events: DataFrame, usable: DataFrame, bucket_s: int =
 
     * within the event's bucket, an equi-join on (game_id, bucket) pairs the
       event with the few polls of that bucket (AQE splits a hot bucket);
-    * from earlier buckets, the newest poll before the bucket starts is
-      found once per (game, bucket) that has events, a table bounded by
-      the buckets, not the events.
+    * from earlier buckets, each (game, bucket) hands its newest poll on to the
+      buckets after it, in one window over a table with a row per bucket.
 
     The larger of the two candidates, by (updated_at, seq), is the answer.
     """
@@ -138,12 +137,11 @@ def events_with_live_score(events: DataFrame, usable: DataFrame, bucket_s: int =
         .groupBy(e["game_id"], e["bucket"], e["event_id"], e["event_time"])
         .agg(F.max("snap").alias("inside"))
     )
-    buckets = e.select(F.col("game_id").alias("b_game"), F.col("bucket").alias("b_bucket")).distinct()
-    before = (
-        buckets.join(s, (buckets["b_game"] == s["game_id"]) & (s["s_bucket"] < buckets["b_bucket"]))
-        .groupBy("b_game", "b_bucket")
-        .agg(F.max("snap").alias("carried"))
-    )
+    asked = e.select(F.col("game_id").alias("b_game"), F.col("bucket").alias("b_bucket")).distinct()
+    polled = s.select(F.col("game_id").alias("b_game"), F.col("s_bucket").alias("b_bucket"), "snap")
+    newest = asked.unionByName(polled, allowMissingColumns=True).groupBy("b_game", "b_bucket").agg(F.max("snap").alias("snap"))
+    earlier = Window.partitionBy("b_game").orderBy("b_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = newest.select("b_game", "b_bucket", F.max("snap").over(earlier).alias("carried"))
     j = within.join(
         before, (within["game_id"] == before["b_game"]) & (within["bucket"] == before["b_bucket"]), "left"
     )

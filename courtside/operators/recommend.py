@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.session import stage
+
 
 def views(events: DataFrame, games: DataFrame) -> DataFrame:
     """Distinct (user_id, game_id) with both known and the game a Silver game, plus the last event time."""
@@ -27,9 +29,9 @@ def co_views(v: DataFrame) -> DataFrame:
     """(g, h, shared): distinct users who viewed both games, for g != h with any shared viewer."""
     a = v.select("user_id", F.col("game_id").alias("g"))
     b = v.select("user_id", F.col("game_id").alias("h"))
-    return a.join(b, "user_id").where(F.col("g") != F.col("h")).groupBy("g", "h").agg(
-        F.count(F.lit(1)).alias("shared")
-    )
+    once = a.join(b, "user_id").where(F.col("g") < F.col("h")).groupBy("g", "h").agg(F.count(F.lit(1)).alias("shared"))
+    both = F.explode(F.array(F.struct("g", "h"), F.struct(F.col("h").alias("g"), F.col("g").alias("h")))).alias("pair")
+    return once.select(both, "shared").select("pair.*", "shared")
 
 
 def co_watched_games(v: DataFrame, k: int = 10, min_shared: int = 2) -> DataFrame:
@@ -70,6 +72,42 @@ def recommend_matches(v: DataFrame, k: int = 5, history: int = 50) -> DataFrame:
     return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), F.col("g").alias("game_id"), "score")
 
 
+def backtest(v: DataFrame, k: int = 5) -> DataFrame:
+    """Hides each viewer's last game and looks for it among ``k`` recommendations and ``k`` popular games.
+
+    All last games are hidden together, so nobody's hidden view counts towards
+    anyone's recommendations. Viewers of a single game keep it and are not
+    tested. ``rank`` and ``popular_rank`` are null where the game is not found.
+    """
+    latest = F.min(F.struct((-F.unix_micros("last_time")).alias("t"), "game_id"))
+    picked = v.groupBy("user_id").agg(latest.alias("last"), F.count("*").alias("n")).where("n > 1")
+    hidden = stage(picked.select("user_id", "last.game_id"), "hidden-views")
+    known = stage(v.join(hidden, ["user_id", "game_id"], "left_anti"), "known-views")
+    found = recommend_matches(known, k).select("user_id", "game_id", "rank")
+
+    # Only as many popular games are ranked as the longest history could push aside.
+    most = known.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
+    top = known.groupBy("game_id").agg(F.count("*").alias("viewers")).orderBy(F.desc("viewers"), "game_id").limit(most + k)
+    place = F.row_number().over(Window.orderBy(F.desc("viewers"), "game_id"))
+    top = stage(top.select("game_id", place.alias("place")), "popular-games")
+    aimed = hidden.join(top, "game_id")
+    ahead = known.join(top.withColumnRenamed("place", "seen"), "game_id").select("user_id", "seen")
+    passed = aimed.join(ahead, "user_id", "left").groupBy("user_id", "place").agg(F.count_if(F.col("seen") < F.col("place")).alias("passed"))
+    popular = passed.select("user_id", (F.col("place") - F.col("passed")).cast("int").alias("popular_rank")).where(F.col("popular_rank") <= k)
+    return hidden.join(found, ["user_id", "game_id"], "left").join(popular, "user_id", "left").select(
+        "user_id", "game_id", "rank", "popular_rank"
+    )
+
+
+def hit_rates(tested: DataFrame) -> DataFrame:
+    """Share of tested viewers whose hidden game was recommended, and was popular."""
+    return tested.agg(
+        F.count("*").alias("viewers"),
+        F.try_divide(F.count("rank"), F.count("*")).alias("hit_rate"),
+        F.try_divide(F.count("popular_rank"), F.count("*")).alias("popular_hit_rate"),
+    )
+
+
 def dense_ids(keys: DataFrame, name: str) -> DataFrame:
     """Number distinct keys 0, 1, 2, ... in parallel, without a single-partition window.
 

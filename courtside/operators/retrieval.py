@@ -50,11 +50,13 @@ def answer(
     generator=None,
     k: int = 3,
     instruction: str = DEFAULT_INSTRUCTION,
+    **settings: float,
 ) -> DataFrame:
     """Answer a table of ``(request_id, question)``: embed, retrieve k records, build context and prompt, generate.
 
     Questions are embedded with the index's model and a failure stops the
     job; generation failures stay on their rows. One output row per question.
+    ``settings`` are those of ``generate_answers``.
     """
     from courtside.operators.inference import embed_queries, generate_answers
     from courtside.operators.vectors import attach_metadata, similarity_join
@@ -65,5 +67,5 @@ def answer(
     ctx = assemble_context(matches.select("request_id", "rank", context_line(F.col("metadata")).alias("line")))
     base = questions.select("request_id", "question").join(ctx, "request_id", "left")
     base = base.withColumn("context", F.coalesce("context", F.lit("")))
-    answered = generate_answers(build_prompts(base, instruction), generator)
+    answered = generate_answers(build_prompts(base, instruction), generator, **settings)
     return answered.select("request_id", "question", "context", "prompt", "answer", F.col("error_gen").alias("error"))

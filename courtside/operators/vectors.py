@@ -6,8 +6,10 @@ the records of cells that can still hold one of its k best matches, using
 the bound ``cos(q, x) <= q . c + r`` for a cell with unit centre direction
 ``c`` and radius ``r`` (Cauchy-Schwarz on unit vectors). The first pass
 probes the most promising cells; the second adds every cell whose bound
-reaches the k-th score found, which makes the result exact. The centres
-are a fixed number of small arrays, carried in the query plan as literals.
+reaches the k-th score found, which makes the result exact. With the shortest
+and longest vector of each cell the same bound limits dot products and
+distances too. The centres are a fixed number of small arrays, carried in the
+query plan as literals.
 """
 
 from __future__ import annotations
@@ -37,6 +39,20 @@ def cosine(a: Column, b: Column, na: Column, nb: Column) -> Column:
     return F.try_divide(dot(a, b), na * nb)
 
 
+#: Measures of similarity; the greater, the nearer. Distances are negated.
+METRICS = ("cosine", "dot", "euclidean")
+
+
+def similarity(a: Column, b: Column, metric: str = "cosine") -> Column:
+    """Similarity of two vectors by one of ``METRICS``, in double."""
+    if metric == "dot":
+        return dot(a, b)
+    if metric == "euclidean":
+        gaps = F.zip_with(a, b, lambda x, y: x.cast("double") - y.cast("double"))
+        return -F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda s, d: s + d * d))
+    return cosine(a, b, norm(a), norm(b))
+
+
 def embedding_failures(requests: DataFrame, dim: int = DIM) -> DataFrame:
     """Why a stored query embedding cannot be used: missing, wrong_length, not_finite, zero, else ok."""
     v = F.col("query_vector")
@@ -50,16 +66,14 @@ def embedding_failures(requests: DataFrame, dim: int = DIM) -> DataFrame:
     return requests.select("request_id", F.when(v.isNotNull(), F.size(v)).alias("dims"), status.alias("status"))
 
 
-def top_k(index: DataFrame, query: list[float], k: int = 10, dim: int = DIM) -> DataFrame:
-    """The ``k`` valid records nearest one query vector by cosine, ties to the smaller id.
+def top_k(index: DataFrame, query: list[float], k: int = 10, dim: int = DIM, metric: str = "cosine") -> DataFrame:
+    """The ``k`` valid records nearest one query vector by ``metric``, ties to the smaller id.
 
     The query travels as a literal; ``orderBy().limit()`` plans as a
     distributed take-ordered, so each task keeps only its own k best.
     """
     q = F.array(*[F.lit(float(x)) for x in query])
-    qn = math.sqrt(sum(float(x) * float(x) for x in query))
-    v = valid_index(index, dim)
-    scored = v.select("id", "metadata", cosine(F.col("values"), q, F.col("norm"), F.lit(qn)).alias("score"))
+    scored = valid_index(index, dim).select("id", "metadata", similarity(F.col("values"), q, metric).alias("score"))
     best = scored.orderBy(F.col("score").desc(), F.col("id").asc()).limit(k)
     w = Window.orderBy(F.col("score").desc(), F.col("id").asc())
     return best.select(F.row_number().over(w).alias("rank"), "id", "score", "metadata")
@@ -159,7 +173,7 @@ def _assign_cells(directions: list[list[float]]):
 
 
 def cell_index(valid: DataFrame, directions: list[list[float]]):
-    """Records with the cell of their nearest centre direction; per cell its radius and count.
+    """Records with the cell of their nearest centre direction; per cell its radius, count and range of norms.
 
     The radius is the largest distance from a member's unit vector to the
     cell's direction, which bounds the cosine of any query against the cell.
@@ -173,28 +187,46 @@ def cell_index(valid: DataFrame, directions: list[list[float]]):
         ),
         "search-cells",
     )
-    stats = idx.groupBy("cell").agg(F.max("gap").alias("radius"), F.count(F.lit(1)).alias("n")).collect()
+    stats = idx.groupBy("cell").agg(
+        F.max("gap").alias("radius"), F.count(F.lit(1)).alias("n"), F.min("norm").alias("low"), F.max("norm").alias("high")
+    )
     radii = [-1.0] * len(directions)
     counts = [0] * len(directions)
-    for r in stats:
+    norms = [(0.0, 0.0)] * len(directions)
+    for r in stats.collect():
         radii[r["cell"]] = float(r["radius"])
         counts[r["cell"]] = int(r["n"])
-    return idx.drop("gap"), radii, counts
+        norms[r["cell"]] = (float(r["low"]), float(r["high"]))
+    return idx.drop("gap"), radii, counts, norms
+
 
+def score_bounds(cosines, lengths, low, high, metric: str):
+    """The greatest similarity that a vector of a norm from ``low`` to ``high`` can have, given its greatest cosine."""
+    import numpy as np
 
-def _bound_cells(directions: list[list[float]], radii: list[float]):
+    if metric == "cosine":
+        return cosines
+    u, q = np.minimum(cosines, 1.0), lengths[:, None]
+    if metric == "dot":
+        return q * np.where(u >= 0, high * u, low * u) + 1e-9 * q * high
+    nearest = np.clip(q * u, low, high)
+    return 1e-7 * (q + high) - np.sqrt(np.maximum(0, q * q + nearest * nearest - 2 * q * nearest * u))
+
+
+def _bound_cells(directions: list[list[float]], radii: list[float], norms: list[tuple[float, float]], metric: str):
     def run(batches):
         import numpy as np
 
         d = np.asarray(directions, dtype=np.float64)
         r = np.asarray(radii, dtype=np.float64)
         live = np.flatnonzero(r >= 0)
+        low, high = np.asarray(norms, dtype=np.float64)[live].T
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             q = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["query_vector"]])
-            qu = q / pdf["qnorm"].to_numpy(dtype=np.float64)[:, None]
-            ub = qu @ d[live].T + r[live][None, :] + 1e-9
+            qn = pdf["qnorm"].to_numpy(dtype=np.float64)
+            ub = score_bounds((q / qn[:, None]) @ d[live].T + r[live][None, :] + 1e-9, qn, low, high, metric)
             order = np.argsort(-ub, axis=1, kind="stable")
             out = pdf.copy()
             out["ubs"] = [ub[i, order[i]].tolist() for i in range(len(pdf))]
@@ -204,13 +236,13 @@ def _bound_cells(directions: list[list[float]], radii: list[float]):
     return run
 
 
-def _request_cells(req: DataFrame, directions: list[list[float]], radii: list[float]) -> DataFrame:
-    """Each request with every non-empty cell and that cell's upper bound on cosine, best first."""
+def _request_cells(req: DataFrame, directions: list[list[float]], radii: list[float], norms: list, metric: str) -> DataFrame:
+    """Each request with every non-empty cell and that cell's upper bound on similarity, best first."""
     schema = T.StructType(
         list(req.schema.fields)
         + [T.StructField("ubs", T.ArrayType(T.DoubleType())), T.StructField("cell_ids", T.ArrayType(T.IntegerType()))]
     )
-    bounded = req.mapInPandas(_bound_cells(directions, radii), schema)
+    bounded = req.mapInPandas(_bound_cells(directions, radii, norms, metric), schema)
     cells = F.transform(F.arrays_zip("ubs", "cell_ids"), lambda z: F.struct(z["ubs"].alias("ub"), z["cell_ids"].alias("cell")))
     return bounded.withColumn("cells", cells).drop("ubs", "cell_ids")
 
@@ -218,8 +250,8 @@ def _request_cells(req: DataFrame, directions: list[list[float]], radii: list[fl
 SCORE_SCHEMA = "request_id long, k int, id string, team string, score double"
 
 
-def _score_block(requests, records):
-    """Exact cosine of every request in a block against every record in it; each request's k best.
+def _score_block(requests, records, metric: str):
+    """Similarity of every request in a block to every record in it; each request's k best, with exact scores.
 
     Runs on the executors on one (cell, record chunk, request chunk) block,
     so a block holds at most the configured number of rows on each side.
@@ -244,7 +276,14 @@ def _score_block(requests, records):
     x = np.stack([np.asarray(v, dtype=np.float64) for v in records["values"]])
     qn = requests["qnorm"].to_numpy(dtype=np.float64)
     xn = records["norm"].to_numpy(dtype=np.float64)
-    scores = (q @ x.T) / np.outer(qn, xn)
+    scores = q @ x.T
+    slack = 1e-12 * np.outer(qn, [xn.max()])[:, 0]
+    if metric == "cosine":
+        scores /= np.outer(qn, xn)
+        slack[:] = 1e-12
+    elif metric == "euclidean":
+        scores = 2 * scores - (qn**2)[:, None] - xn**2  # negated squares, which rank alike
+        slack = 1e-12 * (qn + xn.max()) ** 2
     ids = records["id"].to_numpy(dtype=object)
     teams = records["team"].to_numpy(dtype=object)
     filters = requests["team_filter"].to_numpy(dtype=object)
@@ -260,8 +299,12 @@ def _score_block(requests, records):
         vals = row[cand]
         if len(cand) > k:
             kth = np.partition(vals, len(vals) - k)[len(vals) - k]
-            sel = vals >= kth
-            cand, vals = cand[sel], vals[sel]
+            cand = cand[vals >= kth - slack[i]]
+        # Summed in one fixed order, so equal vectors score alike in every block.
+        if metric == "euclidean":
+            vals = -np.sqrt(((x[cand] - q[i]) ** 2).sum(axis=1))
+        else:
+            vals = (x[cand] * q[i]).sum(axis=1) / (qn[i] * xn[cand] if metric == "cosine" else 1.0)
         order = sorted(range(len(cand)), key=lambda j: (-vals[j], ids[cand[j]]))[:k]
         for j in order:
             out_req.append(rid)
@@ -272,7 +315,7 @@ def _score_block(requests, records):
     return frame(out_req, out_k, out_id, out_team, out_score)
 
 
-def _blocked_scores(pairs: DataFrame, idx: DataFrame, counts: list[int], block_rows: int) -> DataFrame:
+def _blocked_scores(pairs: DataFrame, idx: DataFrame, counts: list[int], block_rows: int, metric: str) -> DataFrame:
     """Score (request, cell) pairs against the records of each cell in bounded blocks.
 
     A cell with many records is split into ``ceil(n / block_rows)`` record
@@ -297,7 +340,9 @@ def _blocked_scores(pairs: DataFrame, idx: DataFrame, counts: list[int], block_r
         F.explode(F.sequence(F.lit(0), rc - 1)).alias("rchunk"),
     )
     keys = ["cell", "vchunk", "rchunk"]
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(_score_block, SCORE_SCHEMA)
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(
+        lambda q, x: _score_block(q, x, metric), SCORE_SCHEMA
+    )
 
 
 def similarity_join(
@@ -311,12 +356,13 @@ def similarity_join(
     block_rows: int = 4096,
     seed: int = 17,
     dim: int = DIM,
+    metric: str = "cosine",
 ) -> DataFrame:
-    """The k nearest valid records per request by cosine, ranked, ties to the smaller id.
+    """The k nearest valid records per request by ``metric``, ranked, ties to the smaller id.
 
     Records are split into ``cells`` cells around sampled centre directions.
     With ``exact`` false only the ``probes`` most promising cells are
-    searched: an approximate join whose scores are still exact cosines. With
+    searched: an approximate join whose scores are still exact. With
     ``team_filter`` only records whose team equals the request's trimmed
     filter are candidates. Vectors of requests and records have ``dim``
     numbers; others take no part.
@@ -325,13 +371,14 @@ def similarity_join(
     directions = sample_centres(valid, cells, seed)
     if not directions:
         return requests.sparkSession.createDataFrame([], "request_id long, rank int, id string, score double, team string")
-    idx, radii, counts = cell_index(valid, directions)
-    req = _request_cells(prepare_requests(requests, default_k, dim, with_filter=team_filter), directions, radii)
+    idx, radii, counts, norms = cell_index(valid, directions)
+    asked = prepare_requests(requests, default_k, dim, with_filter=team_filter)
+    req = _request_cells(asked, directions, radii, norms, metric)
     if exact:
         req = stage(req, "search-requests")
     base = ["request_id", "query_vector", "qnorm", "k", "team_filter"]
     first_pairs = req.select(*base, F.explode(F.slice("cells", 1, probes)).alias("c")).withColumn("cell", F.col("c.cell"))
-    first = _blocked_scores(first_pairs, idx, counts, block_rows)
+    first = _blocked_scores(first_pairs, idx, counts, block_rows, metric)
     out = ["request_id", F.col("rank").cast("int").alias("rank"), "id", "score", "team"]
     if not exact:
         return _rank(first).select(*out)
@@ -344,11 +391,11 @@ def similarity_join(
     )
     rest_pairs = (
         req.join(kth, "request_id", "left")
-        .select(*base, F.coalesce("tau", F.lit(-2.0)).alias("tau"), F.posexplode("cells").alias("pos", "c"))
+        .select(*base, F.coalesce("tau", F.lit(float("-inf"))).alias("tau"), F.posexplode("cells").alias("pos", "c"))
         .where((F.col("pos") >= probes) & (F.col("c.ub") >= F.col("tau")))
         .withColumn("cell", F.col("c.cell"))
     )
-    second = _blocked_scores(rest_pairs, idx, counts, block_rows)
+    second = _blocked_scores(rest_pairs, idx, counts, block_rows, metric)
     return _rank(first.unionByName(second)).select(*out)
 
 
@@ -508,15 +555,20 @@ def refresh_actions_of(gold: DataFrame, index: DataFrame) -> DataFrame:
     return j.withColumn("action", action).drop("_meta", "_indexed")
 
 
+#: Metadata field, the Gold column it comes from, and its value where a table lacks that column.
+METADATA_SOURCES = [
+    ("team", "home_team", "Unknown"),
+    ("away_team", "away_team", "Unknown"),
+    ("momentum", "momentum_score", 0.0),
+    ("context", "ai_feature_text", ""),
+    ("timestamp", "timestamp", ""),
+]
+
+
 def records_from_embedded(embedded: DataFrame, indexed_at: Column) -> DataFrame:
     """Index records from embedded Gold rows: id, values, metadata, event_time, indexed_at."""
-    meta = F.struct(
-        F.col("home_team").alias("team"),
-        F.col("away_team").alias("away_team"),
-        F.col("momentum_score").alias("momentum"),
-        F.col("ai_feature_text").alias("context"),
-        F.col("timestamp").alias("timestamp"),
-    )
+    have = set(embedded.columns)
+    meta = F.struct(*[(F.col(c) if c in have else F.lit(absent)).alias(name) for name, c, absent in METADATA_SOURCES])
     return embedded.select(
         F.col("game_id").alias("id"),
         F.col("vector").alias("values"),

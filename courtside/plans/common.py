@@ -26,9 +26,9 @@ def games(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.silver_games.read(spark) if lake else silver_games(read_table(spark, tables_dir, "games_raw"))
 
 
-def gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+def gold(spark: SparkSession, tables_dir: str, by_month: bool = False) -> DataFrame:
     lake = published(spark)
-    return lake.gold_features.read(spark) if lake else gold_features(games(spark, tables_dir))
+    return lake.gold_features.read(spark) if lake else gold_features(games(spark, tables_dir), by_month)
 
 
 def bronze_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -154,7 +154,7 @@ def publish_gold_features(spark: SparkSession, tables_dir: str, gold_path: str)
 
     Each Gold column carries the landed columns it derives from in its field metadata.
     """
-    g = G.with_lineage_metadata(gold(spark, tables_dir))
+    g = G.with_lineage_metadata(gold(spark, tables_dir, by_month=True))
     g.sortWithinPartitions("home_team", "event_time").write.mode("overwrite").parquet(gold_path)
 
 

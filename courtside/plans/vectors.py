@@ -11,6 +11,7 @@ from courtside.functions.vectors import all_finite, is_valid_vector
 from courtside.operators import inference as I
 from courtside.operators import retrieval as RT
 from courtside.operators import vectors as V
+from courtside.operators.search_metrics import compare_metrics
 from courtside.plans.common import games, gold, vector_index
 from courtside.session import work_dir
 from courtside.sources.schemas import VECTOR_INDEX
@@ -56,6 +57,14 @@ def approx_similarity_join(spark: SparkSession, tables_dir: str, probes: int = 8
     return V.similarity_join(_requests(spark, tables_dir), index, SEARCH_CELLS, probes=probes, exact=False, dim=dim)
 
 
+def compare_search_metrics(spark: SparkSession, tables_dir: str, k: int = 3, dim: int = V.DIM) -> DataFrame:
+    """The nearest records of every request under three metrics, and whether they concern a team it names.
+
+    ``operators.search_metrics.relevant_share`` sums the result up per metric.
+    """
+    return compare_metrics(_requests(spark, tables_dir), vector_index(spark, tables_dir), k, dim, SEARCH_CELLS)
+
+
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str, threshold: float = 0.999, dim: int = V.DIM) -> DataFrame:
     """Pairs of records with near-identical vectors."""
     return V.near_duplicate_pairs(vector_index(spark, tables_dir), threshold, dim=dim)
@@ -160,8 +169,10 @@ def apply_refresh(spark: SparkSession, tables_dir: str, snapshot_root: str, embe
     return write_snapshot(new_index, snapshot_root)
 
 
-def answer_questions(spark: SparkSession, tables_dir: str, generator=None, k: int = 3, dim: int = V.DIM) -> DataFrame:
-    """Answer every logged question from its 3 nearest index records."""
+def answer_questions(
+    spark: SparkSession, tables_dir: str, generator=None, k: int = 3, dim: int = V.DIM, **settings: float
+) -> DataFrame:
+    """Answer every logged question from its 3 nearest index records; ``settings`` go to ``generate_answers``."""
     requests = _requests(spark, tables_dir)
     index = vector_index(spark, tables_dir)
     q = F.col("query_vector")
@@ -178,7 +189,7 @@ def answer_questions(spark: SparkSession, tables_dir: str, generator=None, k: in
         "bad",
     )
     prompts = RT.build_prompts(base)
-    answered = I.generate_answers(prompts, generator)
+    answered = I.generate_answers(prompts, generator, **settings)
     return answered.select(
         "request_id",
         "question",

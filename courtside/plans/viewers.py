@@ -135,6 +135,11 @@ def recommend_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.recommend_matches(stage(R.views(events(spark, tables_dir), games(spark, tables_dir)), "views"))
 
 
+def recommendation_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each viewer's last match would have been recommended; ``operators.recommend.hit_rates`` sums it up."""
+    return R.backtest(stage(R.views(events(spark, tables_dir), games(spark, tables_dir)), "views"))
+
+
 def recommend_matches_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five unseen matches per viewer from an implicit-feedback factor model."""
     history = E.user_watch_history(sessionized(spark, tables_dir))

@@ -115,3 +115,28 @@ def test_lineage_metadata_names_source_columns(spark):
     assert meta["table"] == "games_raw" and "home_score" in meta["columns"]
     lineage = G.lineage(gold, "run-1").where(F.col("game_id") == "g1").first()
     assert lineage["source_file"] == "history/f.json" and lineage["run_id"] == "run-1"
+
+
+def test_momentum_carries_over_months_of_any_length(spark):
+    """One team with most games spreads over its months; sparse months reach back over several."""
+    import datetime as dt
+    import random
+
+    from courtside.operators.games import rolling_momentum
+
+    rng = random.Random(1)
+    start = dt.datetime(2025, 1, 1)
+    rows = [(f"a{i:03d}", "Owls", start + dt.timedelta(hours=rng.randrange(9000)), rng.choice([None, 80, 91, 104])) for i in range(200)]
+    rows += [(f"b{i:03d}", "Elks", start + dt.timedelta(days=40 * i), rng.choice([None, 80, 91])) for i in range(12)]
+    rows += [(f"c{i}", None, start, 90 + i) for i in range(3)]
+    games = spark.createDataFrame(rows, "game_id string, home_team string, event_time timestamp, home_score long").repartition(3)
+    for n in (1, 3, 5):
+        expected = {}
+        for team in ("Owls", "Elks", None):
+            played = sorted((t, g, s) for g, h, t, s in rows if h == team)
+            for i, (_, g, _) in enumerate(played):
+                known = [s for _, _, s in played[max(0, i - n + 1) : i + 1] if s is not None]
+                expected[g] = sum(known) / len(known) if known else None
+        for by_month in (True, False):
+            found = rolling_momentum(games, n=n, by_month=by_month).collect()
+            assert {r["game_id"]: r["momentum_score"] for r in found} == expected

@@ -103,3 +103,14 @@ def test_empty_index_keeps_every_question_with_empty_context(spark):
     questions = spark.createDataFrame([(1, "Who won?"), (2, "")], "request_id long, question string")
     out = {r["request_id"]: r for r in answer(questions, index).collect()}
     assert set(out) == {1, 2} and out[1]["context"] == "" and out[1]["answer"]
+
+
+def test_generation_settings_reach_the_generator(spark):
+    from courtside.operators.inference import generate_answers
+
+    def generator():
+        return lambda requests: [f"{r['max_tokens']} {r['temperature']} {r['top_p']}" for r in requests]
+
+    prompts = spark.createDataFrame([("made-up prompt",)], "prompt string")
+    assert generate_answers(prompts, generator).first()["answer"] == "512 0.3 0.9"
+    assert generate_answers(prompts, generator, max_tokens=7, temperature=0.0, top_p=1.0).first()["answer"] == "7 0.0 1.0"

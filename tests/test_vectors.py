@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pytest
 
 from courtside.operators import vectors as V
 from courtside.sources.schemas import SEARCH_REQUESTS, VECTOR_INDEX
@@ -145,3 +146,55 @@ def test_freshness_percentile_is_interpolated_between_neighbours(spark):
     busy, quiet = (got[h] for h in sorted(got))
     assert busy["rows"] == len(lags) and abs(busy["p95_lag_s"] - np.percentile(lags, 95)) < 1e-5
     assert busy["breaches"] == sum(x >= 300 for x in lags) and (quiet["rows"], quiet["p95_lag_s"]) == (1, 3600.0)
+
+
+@pytest.mark.parametrize("metric", V.METRICS)
+def test_every_metric_equals_brute_force_on_vectors_of_unequal_length(spark, metric):
+    rng = np.random.default_rng(11)
+    vectors = {f"v{i:03d}": (rng.normal(size=6) * rng.choice([0.1, 1, 30])).round(2).tolist() for i in range(250)}
+    vectors |= {"twin": vectors["v007"], "zero": [0.0] * 6}
+    asked = [(i, (rng.normal(size=6) * rng.choice([0.2, 5])).round(2).tolist()) for i in range(30)] + [(99, vectors["v007"])]
+    requests = spark.createDataFrame([(i, None, T0, "made-up question", 4, None, pad(q)) for i, q in asked], SEARCH_REQUESTS)
+
+    def score(q, x):
+        q, x = np.float32(q).astype(float), np.float32(x).astype(float)
+        if metric == "euclidean":
+            return -np.linalg.norm(q - x)
+        return q @ x / (np.linalg.norm(q) * np.linalg.norm(x) if metric == "cosine" else 1)
+
+    found = {}
+    for r in V.similarity_join(requests, index(spark, vectors), cells=8, probes=1, block_rows=50, metric=metric).collect():
+        found.setdefault(r["request_id"], []).append((r["rank"], r["id"], r["score"]))
+    for i, q in asked:
+        best = sorted(((-round(score(q, x), 9), name) for name, x in vectors.items() if any(x)))[:4]
+        assert [name for _, name, _ in sorted(found[i])] == [name for _, name in best]
+        assert np.allclose([s for _, _, s in sorted(found[i])], [-s for s, _ in best], atol=1e-8)
+    one = V.top_k(index(spark, vectors), pad(asked[0][1]), 4, metric=metric).orderBy("rank").collect()
+    assert [r["id"] for r in one] == [name for _, name, _ in sorted(found[0])]
+
+
+def test_records_found_by_each_metric_are_checked_against_named_teams(spark):
+    from courtside.operators.search_metrics import compare_metrics, relevant_share
+
+    teams = [("a", "Ålesund  Elks", "Owls"), ("b", "Owls", "Bears"), ("c", "", None), ("d", "Bears", "Elk")]
+    vectors = {"a": [1, 0], "b": [3, 3], "c": [0, 1], "d": [0, 9]}
+    rows = [(i, pad(vectors[i]), (home, away, None, None, None), T0, T0) for i, home, away in teams]
+    texts = [(1, "Did the A\u030alesund elks win?"), (2, "who won"), (3, " BEARS or\towls?"), (4, None)]
+    requests = [(i, None, T0, text, 9, "Owls", pad([1, 0.1])) for i, text in texts] + [(5, None, T0, "Owls", 1, None, None)]
+    found = compare_metrics(spark.createDataFrame(requests, SEARCH_REQUESTS), spark.createDataFrame(rows, VECTOR_INDEX), k=2, cells=2)
+    got = {(r["request_id"], r["metric"], r["rank"]): (r["id"], r["relevant"]) for r in found.collect()}
+    ranked = {"cosine": ["a", "b"], "dot": ["b", "a"], "euclidean": ["a", "c"]}
+    relevant = {1: "a", 3: "ab"}
+    assert got == {
+        (i, metric, rank): (name, name in relevant[i] if i in relevant else None)
+        for i in (1, 2, 3, 4) for metric, names in ranked.items() for rank, name in enumerate(names, 1)
+    }
+    assert {r["metric"]: r["relevant_share"] for r in relevant_share(found).collect()} == {"cosine": 0.75, "dot": 0.75, "euclidean": 0.5}
+
+
+def test_absent_metadata_columns_have_defaults(spark):
+    from pyspark.sql import functions as F
+
+    embedded = spark.createDataFrame([("g", [1.0], "Owls", T0)], "game_id string, vector array<float>, home_team string, ingested_at timestamp")
+    (record,) = V.records_from_embedded(embedded, F.lit(T0)).collect()
+    assert tuple(record["metadata"]) == ("Owls", "Unknown", 0.0, "", "")
