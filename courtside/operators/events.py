@@ -159,7 +159,7 @@ def sessionize(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     ).drop("_start")
 
 
-def _length_s(start: Column, end: Column) -> Column:
+def length_s(start: Column, end: Column) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)).cast("double") / F.lit(1_000_000.0)
 
 
@@ -190,7 +190,7 @@ def viewing_sessions(sessionized: DataFrame) -> DataFrame:
         F.col("u.user_id").alias("user_id"),
         "start_time",
         "end_time",
-        _length_s(F.col("start_time"), F.col("end_time")).alias("watch_s"),
+        length_s(F.col("start_time"), F.col("end_time")).alias("watch_s"),
         "events",
         "stopped",
     )
@@ -226,7 +226,7 @@ def user_watch_history(sessionized: DataFrame) -> DataFrame:
         F.max("event_time").alias("last"),
     )
     w = Window.partitionBy("session_id", "game_id", "seq")
-    lengths = per_user.withColumn("watch_s", _length_s(F.min("first").over(w), F.max("last").over(w)))
+    lengths = per_user.withColumn("watch_s", length_s(F.min("first").over(w), F.max("last").over(w)))
     return (
         lengths.where(F.col("user_id").isNotNull())
         .groupBy("user_id", "game_id")

@@ -175,6 +175,29 @@ def ingest_viewer_events_stream(spark: SparkSession, tables_dir: str, root: str
     return read_bronze_events(spark, f"{base}/bronze")
 
 
+def session_watch_time_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Watch time per viewing session, streamed from the topic as sessions close; all of them once it has ended."""
+    from courtside.session import work_dir
+    from courtside.sources.tables import table_stream_path
+    from courtside.streaming.watch_time import read_watch_time, start_watch_time
+
+    base = root or work_dir(spark, "watch-time")
+    start_watch_time(spark, table_stream_path(tables_dir, "playback_messages"), base).awaitTermination()
+    return read_watch_time(spark, base, ended=True)
+
+
+def live_score_events_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Each event with the live score of its moment, from both streams; all of them once these have ended."""
+    from courtside.session import work_dir
+    from courtside.sources.tables import table_stream_path
+    from courtside.streaming.live_events import read_live_events, start_live_events
+
+    base = root or work_dir(spark, "live-events")
+    messages, polls = (table_stream_path(tables_dir, t) for t in ("playback_messages", "score_snapshots"))
+    start_live_events(spark, messages, polls, base).awaitTermination()
+    return read_live_events(spark, base, ended=True)
+
+
 def ingest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Viewer messages into Bronze as a restartable stream (see ``ingest_viewer_events_stream``)."""
     return ingest_viewer_events_stream(spark, tables_dir)
