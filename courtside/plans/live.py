@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from courtside.functions.time import utc_timestamp
 from courtside.operators import live as L
+from courtside.operators import win_probability as P
 from courtside.plans.common import games
 from courtside.sources.tables import read_table
 
@@ -44,3 +47,26 @@ def ingest_live_scores_stream(spark: SparkSession, tables_dir: str, root: str |
     start_scoreboard(spark, table_stream_path(tables_dir, "score_snapshots"), f"{base}/board", f"{base}/checkpoint").awaitTermination()
     board = read_latest(spark, f"{base}/board")
     return board if board is not None else L.scoreboard(read_table(spark, tables_dir, "score_snapshots").limit(0))
+
+
+def live_win_probability(
+    spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-01T00:00:00", root: str | None = None
+) -> DataFrame:
+    """The home side's chance of winning at every poll since ``cutoff``, by a model of the games before it.
+
+    The model is stored in ``root/model``, where ``LogisticRegressionModel.load``
+    finds it for new polls, and its log loss since the cutoff in ``root/log_loss``.
+    """
+    from pyspark.ml.classification import LogisticRegressionModel
+
+    from courtside.session import work_dir
+
+    base, at = root or work_dir(spark, "win-probability"), utc_timestamp(cutoff)
+    usable, played = _usable(spark, tables_dir), games(spark, tables_dir)
+    past = P.finished_before(usable, played, at)
+    P.train(past).write().save(f"{base}/model")
+    later = usable.where(F.col("updated_at") >= at).select(*L.SNAPSHOT_COLUMNS)
+    scored = P.win_probability(LogisticRegressionModel.load(f"{base}/model"), later)
+    share = past.agg(F.avg("home_won")).first()[0]
+    P.log_loss(scored, played, 0.5 if share is None else share).write.parquet(f"{base}/log_loss")
+    return scored.select("game_id", "seq", "updated_at", "home_score", "away_score", "home_win_prob")
