@@ -83,9 +83,12 @@ def training_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chat.format_conversations(read_table(spark, tables_dir, "conversations"))
 
 
-def document_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The mix of ``docs`` by source, without their texts; documents labelled of low quality are drawn half as soon."""
-    sizes = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+def document_mix(spark: SparkSession, docs: DataFrame, tables_dir: str, *kept: str) -> DataFrame:
+    """The mix of ``docs`` by source, with the columns ``kept`` but without texts.
+
+    Documents labelled of low quality are drawn half as soon.
+    """
+    sizes = docs.select("doc_id", "source", *kept, mixing.word_count(F.col("text")).alias("size"))
     low = read_table(spark, tables_dir, "labels").where("quality = 0").select("doc_id").distinct()
     weighed = sizes.join(low.withColumn("_weight", F.lit(0.5)), "doc_id", "left")
     return mixing.mix_sources(weighed, F.col("size"), F.coalesce("_weight", F.lit(1.0))).drop("_weight")
