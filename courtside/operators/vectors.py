@@ -10,7 +10,9 @@ a fixed number of small arrays.
 from __future__ import annotations
 
 import math
+from functools import reduce
 from itertools import product
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -216,7 +218,7 @@ def grid_axes(dim: int, n: int, seed: int = 17) -> list[list[float]]:
     return np.linalg.qr(np.random.default_rng(seed).normal(size=(dim, n)))[0].T.tolist()
 
 
-def near_duplicate_pairs(index: DataFrame, threshold: float = 0.999, grid_dims: int = 4, dim: int = DIM) -> DataFrame:
+def near_duplicate_pairs(index: DataFrame, threshold: float = 0.999, grid_dims: int = 4, dim: int = DIM, more: int = 12) -> DataFrame:
     """Pairs of valid records with cosine at least ``threshold``; ``id_a`` is the smaller id.
 
     For unit vectors, cosine >= t means Euclidean distance <= sqrt(2 (1 - t)),
@@ -224,20 +226,27 @@ def near_duplicate_pairs(index: DataFrame, threshold: float = 0.999, grid_dims:
     placed in a grid of that width over ``grid_dims`` random directions, which
     spreads them even where single coordinates are mostly equal. Each record
     looks into its own cell and half of the neighbouring ones, which look no
-    further than their own other half: every near pair is met once, and far
-    pairs are never formed. Only ids take part in this; vectors are joined to
-    the pairs found.
+    further than their own other half: every near pair is met once. Records
+    that meet are compared at once along ``more`` further directions, and only
+    those near along all of them become pairs. Ids and places take part in
+    this; vectors are joined to the few pairs that are left.
     """
     width = math.sqrt(2.0 * (1.0 - threshold)) * 1.0001
     v = valid_index(index, dim).select("id", "values", "norm", F.col("metadata.team").alias("team"))
-    along = [dot(F.col("u"), F.array(*map(F.lit, axis))) for axis in grid_axes(dim, grid_dims)]
-    cell = F.array(*[F.floor(x / F.lit(width)) for x in along])
-    placed = stage(v.select("id", unit(F.col("values"), F.col("norm")).alias("u")).select("id", cell.alias("cell")), "grid")
-    own = (0,) * grid_dims
-    ahead = F.array(*[F.array(*map(F.lit, o)) for o in product((-1, 0, 1), repeat=grid_dims) if o >= own])
-    looked = placed.select(F.col("id").alias("a"), F.col("cell").alias("home"), F.explode(ahead).alias("step"))
-    looked = looked.select("a", "home", F.zip_with("home", "step", lambda x, y: x + y).alias("cell"))
-    met = looked.join(placed.withColumnRenamed("id", "b"), "cell").where((F.col("cell") != F.col("home")) | (F.col("a") < F.col("b")))
+    axes = grid_axes(dim, min(dim, grid_dims + more))
+    along = [dot(F.col("u"), F.array(*map(F.lit, axis))) for axis in axes]
+    cell = F.array(*[F.floor(x / F.lit(width)) for x in along[:grid_dims]])
+    places = [x.cast("float").alias(f"p{i}") for i, x in enumerate(along[grid_dims:])]
+    placed = stage(v.select("id", unit(F.col("values"), F.col("norm")).alias("u")).select("id", cell.alias("cell"), *places), "grid")
+    own = (0,) * len(axes[:grid_dims])
+    ahead = F.array(*[F.array(*map(F.lit, o)) for o in product((-1, 0, 1), repeat=len(own)) if o >= own])
+    looked = placed.withColumnRenamed("cell", "home").withColumn("step", F.explode(ahead))
+    looked = looked.withColumn("cell", F.zip_with("home", "step", lambda x, y: x + y)).withColumn("inside", F.col("cell") == F.col("home"))
+    looked = looked.drop("home", "step").alias("x")
+    near = [F.abs(F.col(f"x.p{i}") - F.col(f"y.p{i}")) <= width + 1e-6 for i in range(len(places))]
+    first = ~F.col("x.inside") | (F.col("x.id") < F.col("y.id"))
+    met = looked.join(placed.alias("y"), reduce(and_, near, (F.col("x.cell") == F.col("y.cell")) & first))
+    met = met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     pairs = met.select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"))
     for side in "ab":
         pairs = pairs.join(v.select(*[F.col(c).alias(f"{c}_{side}") for c in v.columns]), f"id_{side}")

@@ -103,6 +103,15 @@ def test_near_duplicates_found_by_grid_equal_all_pairs(spark):
     assert got == want and ("copy", "v03") in got
 
 
+def test_near_duplicates_among_crowded_vectors_of_few_numbers(spark):
+    x = np.float32(np.random.default_rng(12).normal(size=(300, 3)))
+    rows = [(f"v{i:03d}", v.tolist(), ("T", None, None, None, None), T0, T0) for i, v in enumerate(x)]
+    got = [(r["id_a"], r["id_b"]) for r in V.near_duplicate_pairs(spark.createDataFrame(rows, VECTOR_INDEX), dim=3).collect()]
+    u = x / np.linalg.norm(x.astype(float), axis=1)[:, None]
+    want = [(f"v{a:03d}", f"v{b:03d}") for a, b in np.argwhere(u @ u.T >= 0.999) if a < b]
+    assert len(want) > 10 and sorted(got) == want
+
+
 def test_embedding_failure_status(spark):
     rows = [(1, [1.0] * 64), (2, None), (3, [1.0] * 32), (4, [float("nan")] + [1.0] * 63), (5, [0.0] * 64)]
     df = spark.createDataFrame([(i, None, T0, "q", None, None, v) for i, v in rows], SEARCH_REQUESTS)
