@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.functions.vectors import norm
+from courtside.operators.nearest import nearest
+from courtside.operators.vectors import sample_centres
 from courtside.session import stage
 
 
@@ -172,13 +175,19 @@ def recommend_learned(
         userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="drop", nonnegative=False,
     )
     model = als.fit(data)
-    longest = data.groupBy("user").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(int(longest) + k)
-    flat = recs.select("user", F.explode("recommendations").alias("r")).select(
-        "user", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score")
+    # A viewer's own games may rank first, so each is given as many more as they have watched.
+    watched = data.groupBy("user").agg(F.count(F.lit(1)).alias("n"))
+    asked = model.userFactors.withColumnRenamed("id", "user").join(watched, "user").select(
+        F.col("user").cast("long").alias("request_id"), F.col("features").alias("vector"), (F.col("n") + k).cast("int").alias("k"),
+        F.lit(None).cast("string").alias("team"),
     )
-    seen = data.select("user", "item")
-    unseen = flat.join(seen, ["user", "item"], "left_anti").join(items, "item").join(uidx, "user")
+    games = stage(model.itemFactors.withColumnRenamed("id", "item").join(items, "item").select(
+        F.col("game_id").alias("id"), F.col("features").alias("vector"), F.lit(None).cast("string").alias("team")
+    ), "game-factors")
+    known = games.select("id", F.col("vector").alias("values"), norm("vector").alias("norm")).where("norm > 0")
+    found = nearest(stage(asked, "viewer-factors"), games, sample_centres(known) or [[0.0] * rank], ("dot",))
+    flat = found.select(F.col("request_id").cast("int").alias("user"), F.col("id").alias("game_id"), "score")
+    unseen = flat.join(data.select("user", "game_id"), ["user", "game_id"], "left_anti").join(uidx, "user")
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("game_id").asc())
     ranked = unseen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "game_id", "score"), model

@@ -59,3 +59,20 @@ def test_hidden_games_are_looked_for_among_known_views_only(spark):
     rates = R.hit_rates(tested).first()
     assert rates["hit_rate"] == sum(e[1] is not None for e in expected.values()) / len(expected)
     assert rates["popular_hit_rate"] == sum(e[2] is not None for e in expected.values()) / len(expected)
+
+
+def test_learned_recommendations_are_the_best_unseen_games_of_the_model(spark):
+    rows = [(u, g, 60 * (1 + (u * 7 + int(g[1:])) % 50)) for u, g, _ in views()]
+    found, model = R.recommend_learned(spark.createDataFrame(rows, "user_id long, game_id string, watch_s long"), k=3, rank=4, iterations=3)
+    got, seen = {}, {}
+    for r in found.orderBy("rank").collect():
+        got.setdefault(r["user_id"], []).append((r["game_id"], r["score"]))
+    for user, game, _ in rows:
+        seen.setdefault(user, set()).add(game)
+    games = {g for _, g, _ in rows}
+    assert {u: len(g) for u, g in got.items()} == {u: min(3, len(games - s)) for u, s in seen.items() if games - s}
+    assert all(not {g for g, _ in best} & seen[u] for u, best in got.items())
+    every = [r["recommendations"] for r in model.recommendForAllUsers(len(games)).collect()]
+    scores = {round(x["rating"], 4) for best in every for x in best}
+    assert all(round(s, 4) in scores or any(abs(s - x) < 2e-4 for x in scores) for best in got.values() for _, s in best)
+    assert all([s for _, s in best] == sorted((s for _, s in best), reverse=True) for best in got.values())
