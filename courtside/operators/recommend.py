@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from courtside.functions.vectors import norm
 from courtside.operators.nearest import nearest
 from courtside.operators.vectors import sample_centres
-from courtside.session import stage
+from courtside.session import ship_package, stage
 
 
 def views(events: DataFrame, games: DataFrame) -> DataFrame:
@@ -54,25 +54,93 @@ def co_watched_games(v: DataFrame, k: int = 10, min_shared: int = 2) -> DataFram
     )
 
 
-def recommend_matches(v: DataFrame, k: int = 5, history: int = 50) -> DataFrame:
+def numbered_games(v: DataFrame) -> DataFrame:
+    """(game_id, game): the viewed games numbered from 1 in the order of their ids."""
+    start = F.substring("game_id", 1, 2)
+    games = v.select("game_id").distinct().withColumn("start", start)
+    games = stage(games.withColumn("place", F.row_number().over(Window.partitionBy("start").orderBy("game_id"))), "numbered-games")
+    before = F.sum("n").over(Window.orderBy("start")) - F.col("n")
+    starts = games.groupBy("start").agg(F.count(F.lit(1)).alias("n")).select("start", before.alias("before"))
+    return games.join(starts, "start").select("game_id", (F.col("before") + F.col("place")).cast("int").alias("game"))
+
+
+def _best_unseen(k: int):
+    """Scores the games of one part for the viewers of one part; gives each viewer's ``k`` best unseen ones."""
+
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        batches = [b for b in batches if len(b)]
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches)
+        is_view = pc.is_valid(table["user_id"])
+        views, co = table.filter(is_view), table.filter(pc.invert(is_view))
+        if not len(views) or not len(co):
+            return
+        h, g, shared = (co[c].to_numpy() for c in ("h", "g", "shared"))
+        by_h = np.argsort(h, kind="stable")
+        h, g, shared = h[by_h], g[by_h], shared[by_h]
+        user, seen, recent = (views[c].to_numpy() for c in ("user_id", "h", "shared"))
+        by_user = np.argsort(user, kind="stable")
+        user, seen, recent = user[by_user], seen[by_user], recent[by_user] > 0
+        first, after = np.searchsorted(h, seen), np.searchsorted(h, seen, "right")
+        score = np.zeros(max(g.max(), seen.max()) + 1, dtype="int64")
+        ends = np.append(np.flatnonzero(np.diff(user)) + 1, len(user))
+        found = []
+        for a, b in zip([0, *ends[:-1]], ends):
+            met = []
+            for i in range(a, b):
+                if recent[i] and after[i] > first[i]:
+                    games = g[first[i] : after[i]]
+                    so_far = score[games]
+                    met.append(games[so_far == 0])
+                    score[games] = so_far + shared[first[i] : after[i]]
+            if not met:
+                continue
+            games = np.concatenate(met)
+            score[seen[a:b]] = 0
+            reached = score[games]
+            score[games] = 0
+            least = max(1, np.partition(reached, -k)[-k]) if len(reached) > k else 1
+            near = np.flatnonzero(reached >= least)
+            near = near[np.lexsort((games[near], -reached[near]))[:k]]
+            found.append((np.full(len(near), user[a]), games[near], reached[near]))
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["user_id", "game", "score"])
+
+    return run
+
+
+def recommend_matches(v: DataFrame, k: int = 5, history: int = 50, viewer_parts: int = 2, pairs_per_part: int = 8_000_000) -> DataFrame:
     """Up to ``k`` unseen games per viewer scored by summed co-viewing with their recent history.
 
     A viewer's history is their ``history`` most recently watched games;
-    ``score(u, g) = sum over h in history(u) of co(h, g)``. The ranking window
-    is per viewer, and ``rank <= k`` lets Spark keep only k rows per viewer
-    in each task before the shuffle.
+    ``score(u, g) = sum over h in history(u) of co(h, g)``. Viewers of a very
+    popular game share a viewer with nearly every other game, so the scores
+    far outnumber views and co-views. They are therefore summed in the tasks:
+    each part of the viewers meets each part of the co-viewed games in one
+    task, which returns ``k`` games per viewer.
     """
+    ship_package(v.sparkSession)
+    games = stage(numbered_games(v), "game-numbers")
     hw = Window.partitionBy("user_id").orderBy(F.col("last_time").desc(), F.col("game_id").asc())
-    hist = v.withColumn("r", F.row_number().over(hw)).where(F.col("r") <= history).select(
-        "user_id", F.col("game_id").alias("h")
-    )
-    co = co_views(v)
-    scores = hist.join(co, "h").groupBy("user_id", "g").agg(F.sum("shared").alias("score"))
-    seen = v.select("user_id", F.col("game_id").alias("g"))
-    unseen = scores.join(seen, ["user_id", "g"], "left_anti").where(F.col("score") > 0)
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("g").asc())
-    ranked = unseen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), F.col("g").alias("game_id"), "score")
+    recent = (F.row_number().over(hw) <= history).cast("long")
+    seen = stage(v.withColumn("recent", recent).join(games, "game_id").select("user_id", F.col("game").alias("game_id"), "recent"), "seen-games")
+    co = stage(co_views(seen), "co-views")
+    parts = max(6, -(-co.count() // pairs_per_part))
+    viewer, game = F.pmod(F.xxhash64("user_id"), F.lit(viewer_parts)), F.pmod(F.xxhash64("g"), F.lit(parts))
+    to_games = F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), lambda other: (viewer * parts + other).cast("int"))
+    to_viewers = F.transform(F.sequence(F.lit(0), F.lit(viewer_parts - 1)), lambda other: (other * parts + game).cast("int"))
+    rows = seen.select(
+        F.explode(to_games).alias("tile"), "user_id", F.col("game_id").alias("h"), F.lit(0).alias("g"), F.col("recent").alias("shared")
+    ).unionByName(co.select(F.explode(to_viewers).alias("tile"), F.lit(None).cast("long").alias("user_id"), "h", "g", "shared"))
+    best = rows.repartitionById(viewer_parts * parts, "tile").mapInArrow(_best_unseen(k), "user_id long, game int, score long")
+    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("game").asc())
+    ranked = best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).join(games, "game")
+    return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "game_id", "score")
 
 
 def backtest(v: DataFrame, k: int = 5) -> DataFrame:

@@ -76,3 +76,12 @@ def test_learned_recommendations_are_the_best_unseen_games_of_the_model(spark):
     scores = {round(x["rating"], 4) for best in every for x in best}
     assert all(round(s, 4) in scores or any(abs(s - x) < 2e-4 for x in scores) for best in got.values() for _, s in best)
     assert all([s for _, s in best] == sorted((s for _, s in best), reverse=True) for best in got.values())
+
+
+def test_scores_in_many_parts_equal_a_recount(spark):
+    rows = views(seed=5)
+    df = spark.createDataFrame(rows, "user_id long, game_id string, last_time timestamp")
+    found = {}
+    for r in R.recommend_matches(df, viewer_parts=3, pairs_per_part=20).orderBy("rank").collect():
+        found.setdefault(r["user_id"], []).append(r["game_id"])
+    assert found == {u: g for u, g in recommended(rows, 5).items() if g}
