@@ -16,7 +16,6 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from courtside.functions.time import seconds_between, utc_trunc
 from courtside.functions.vectors import all_finite, dot, is_valid_vector, norm
