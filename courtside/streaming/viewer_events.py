@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courtside.operators.events import parse_messages
-from courtside.sources.schemas import PLAYBACK_MESSAGES
+from courtside.sources.schemas import BRONZE_EVENTS, PLAYBACK_MESSAGES
 from courtside.sources.tables import spread
 
 
@@ -22,16 +22,11 @@ def read_messages_stream(spark: SparkSession, source: str, max_files_per_trigger
 
 def _write_batch(bronze_root: str, quarantine_root: str, partitions: int | None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_messages(spread(batch, partitions)).persist()
-        try:
-            parsed.write.mode("overwrite").parquet(os.path.join(bronze_root, f"batch={batch_id}"))
-            (
-                parsed.where(F.col("reason").isNotNull())
-                .write.mode("overwrite")
-                .parquet(os.path.join(quarantine_root, f"batch={batch_id}"))
-            )
-        finally:
-            parsed.unpersist()
+        bronze = os.path.join(bronze_root, f"batch={batch_id}")
+        parse_messages(spread(batch, partitions)).write.mode("overwrite").parquet(bronze)
+        # Read back from Bronze, where the reader skips well-formed messages and no task holds a whole input file parsed.
+        malformed = batch.sparkSession.read.schema(BRONZE_EVENTS).parquet(bronze).where(F.col("reason").isNotNull())
+        malformed.write.mode("overwrite").parquet(os.path.join(quarantine_root, f"batch={batch_id}"))
 
     return write
 

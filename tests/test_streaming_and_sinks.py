@@ -40,6 +40,20 @@ def test_viewer_event_stream_restarts_without_loss_or_repeats(spark, tmp_path):
     assert spark.read.parquet(f"{out}/quarantine").count() == 5
 
 
+def test_malformed_messages_are_quarantined_without_holding_a_batch_in_memory(spark, tmp_path, monkeypatch):
+    def held(self, *level):
+        raise AssertionError("a batch is held in memory")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", held)
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    _messages(spark, range(10)).write.parquet(src)
+    start_ingest(spark, src, f"{out}/bronze", f"{out}/quarantine", f"{out}/checkpoint").awaitTermination()
+    bronze, quarantine = (read_bronze_events(spark, f"{out}/{x}") for x in ("bronze", "quarantine"))
+    assert bronze.columns == quarantine.columns and bronze.count() == 10
+    assert sorted(map(repr, quarantine.collect())) == sorted(map(repr, bronze.where("reason is not null").collect()))
+    assert sorted(r["kafka_offset"] for r in quarantine.collect()) == [0, 4, 8]
+
+
 def test_scoreboard_keeps_newest_poll_whatever_the_arrival_order(spark, tmp_path):
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
 
