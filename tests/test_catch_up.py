@@ -148,3 +148,19 @@ def test_an_upsert_rewrites_only_the_buckets_of_its_ids(spark, tmp_path):
     assert len(first) == 32 and len(first & second) >= 28 and first != second
     found = {r["id"]: r["values"][0] for r in index.read(spark).collect()}
     assert len(found) == 501 and sorted(i for i, v in found.items() if v == 2.0) == ["extra", "id1", "id2", "id3"]
+
+
+@pytest.mark.parametrize("spread_out", [False, True])
+def test_a_first_build_writes_rows_only_where_they_stay(spark, tmp_path, monkeypatch, spread_out):
+    def staged(rows, name):
+        raise AssertionError(f"{name} were written twice")
+
+    monkeypatch.setattr("courtside.sources.parts.stage", staged)
+    lake, (games, messages) = C.Lake(str(tmp_path)), tables(spark)
+    C.add_messages(lake, messages.limit(0))
+    lake.silver_games.change(G.silver_games(games.limit(0)))
+    assert not lake.bronze_events.pieces(spark) and not lake.silver_games.pieces(spark)
+    C.add_messages(lake, messages.repartition(8) if spread_out else messages)
+    C.add_games(lake, games)
+    assert contents(lake.bronze_events.read(spark)) == contents(E.parse_messages(messages))
+    assert contents(lake.silver_games.read(spark)) == contents(G.silver_games(games))
