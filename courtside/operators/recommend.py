@@ -64,7 +64,35 @@ def numbered_games(v: DataFrame) -> DataFrame:
     return games.join(starts, "start").select("game_id", (F.col("before") + F.col("place")).cast("int").alias("game"))
 
 
-def _best_unseen(k: int):
+def shared_viewers(games, counts, part: int, parts: int, pairs_at_once: int):
+    """Yields (h, g, shared) arrays: how many viewers of ``g`` also viewed ``h``, in the order of ``h`` and ``g``.
+
+    ``games`` are the viewers' games one after the other, ``counts`` of each.
+    ``g`` are the games whose number is ``part`` modulo ``parts``. Each time come
+    all pairs of a few of these, about ``pairs_at_once`` before they are counted.
+    """
+    import numpy as np
+
+    starts = np.repeat(np.cumsum(counts) - counts, counts)
+    lengths = np.repeat(counts, counts)
+    mine = np.flatnonzero(games % parts == part)
+    mine = mine[np.argsort(games[mine], kind="stable")]
+    ends = np.append(np.flatnonzero(np.diff(games[mine])) + 1, len(mine)) if len(mine) else mine
+    block = np.cumsum(lengths[mine])[ends - 1] // pairs_at_once
+    cuts = [0, *ends[:-1][np.diff(block) > 0], len(mine)]
+    for a, b in zip(cuts, cuts[1:]):
+        at = mine[a:b]
+        if not len(at):
+            continue
+        n, low = lengths[at], games[at[0]]
+        width = int(games[at[-1]] - low) // parts + 1
+        other = np.arange(n.sum()) + np.repeat(starts[at] - np.cumsum(n) + n, n)
+        pairs, shared = np.unique(games[other] * width + np.repeat((games[at] - low) // parts, n), return_counts=True)
+        h, g = np.divmod(pairs, width)
+        yield h, g * parts + low, shared
+
+
+def _best_unseen(k: int, parts: int, pairs_at_once: int):
     """Scores the games of one part for the viewers of one part; gives each viewer's ``k`` best unseen ones."""
 
     def run(batches):
@@ -75,69 +103,87 @@ def _best_unseen(k: int):
         batches = [b for b in batches if len(b)]
         if not batches:
             return
-        table = pa.Table.from_batches(batches)
-        is_view = pc.is_valid(table["user_id"])
-        views, co = table.filter(is_view), table.filter(pc.invert(is_view))
-        if not len(views) or not len(co):
-            return
-        h, g, shared = (co[c].to_numpy() for c in ("h", "g", "shared"))
-        by_h = np.argsort(h, kind="stable")
-        h, g, shared = h[by_h], g[by_h], shared[by_h]
-        user, seen, recent = (views[c].to_numpy() for c in ("user_id", "h", "shared"))
-        by_user = np.argsort(user, kind="stable")
-        user, seen, recent = user[by_user], seen[by_user], recent[by_user] > 0
-        first, after = np.searchsorted(h, seen), np.searchsorted(h, seen, "right")
-        score = np.zeros(max(g.max(), seen.max()) + 1, dtype="int64")
-        ends = np.append(np.flatnonzero(np.diff(user)) + 1, len(user))
-        found = []
-        for a, b in zip([0, *ends[:-1]], ends):
-            met = []
-            for i in range(a, b):
-                if recent[i] and after[i] > first[i]:
-                    games = g[first[i] : after[i]]
-                    so_far = score[games]
-                    met.append(games[so_far == 0])
-                    score[games] = so_far + shared[first[i] : after[i]]
-            if not met:
-                continue
-            games = np.concatenate(met)
-            score[seen[a:b]] = 0
-            reached = score[games]
-            score[games] = 0
-            least = max(1, np.partition(reached, -k)[-k]) if len(reached) > k else 1
-            near = np.flatnonzero(reached >= least)
-            near = near[np.lexsort((games[near], -reached[near]))[:k]]
-            found.append((np.full(len(near), user[a]), games[near], reached[near]))
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["user_id", "game", "score"])
+        table = pa.Table.from_batches(batches).combine_chunks()
+        part = table["tile"][0].as_py() % parts
+        games, recent = (pc.list_flatten(table[c]).to_numpy().astype("int64") for c in ("games", "recent"))
+        counts, asked = (pc.list_value_length(table[c]).to_numpy().astype("int64") for c in ("games", "recent"))
+        viewer, asking = np.repeat(np.arange(len(counts)), counts), np.repeat(np.arange(len(asked)), asked)
+        history = np.append(0, np.cumsum(asked)).tolist()
+        best = tuple(np.empty(0, "int64") for _ in range(3))
+        for h, g, shared in shared_viewers(games, counts, part, parts, pairs_at_once):
+            low, high = g.min(), g.max()
+            g = (g - low) // parts
+            place = np.append(0, np.cumsum(np.bincount(h, minlength=games.max() + 1)))
+            first, after = place[recent], place[recent + 1]
+            users = np.unique(asking[after > first])
+            first, after = first.tolist(), after.tolist()
+            own = np.flatnonzero((games >= low) & (games <= high) & (games % parts == part))
+            seen, owner = (games[own] - low) // parts, viewer[own]
+            own_first, own_after = np.searchsorted(owner, users), np.searchsorted(owner, users, "right")
+            score = np.zeros(g.max() + 1, dtype="int64")
+            found = [best]
+            for user, a, b in zip(users.tolist(), own_first.tolist(), own_after.tolist()):
+                met = []
+                for i in range(history[user], history[user + 1]):
+                    if after[i] > first[i]:
+                        there = g[first[i] : after[i]]
+                        so_far = score[there]
+                        met.append(there[so_far == 0])
+                        score[there] = so_far + shared[first[i] : after[i]]
+                there = np.concatenate(met)
+                score[seen[a:b]] = 0
+                reached = score[there]
+                score[there] = 0
+                least = max(1, np.partition(reached, -k)[-k]) if len(reached) > k else 1
+                near = np.flatnonzero(reached >= least)
+                near = near[np.lexsort((there[near], -reached[near]))[:k]]
+                found.append((np.full(len(near), user), there[near] * parts + low, reached[near]))
+            user, game, reached = (np.concatenate(c) for c in zip(*found))
+            order = np.lexsort((game, -reached, user))
+            order = order[np.arange(len(order)) - np.searchsorted(user[order], user[order]) < k]
+            best = user[order], game[order], reached[order]
+        user, game, reached = best
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(table["user_id"].to_numpy()[user]), pa.array(game.astype("int32")), pa.array(reached)], names=["user_id", "game", "score"]
+        )
 
     return run
 
 
-def recommend_matches(v: DataFrame, k: int = 5, history: int = 50, viewer_parts: int = 2, pairs_per_part: int = 8_000_000) -> DataFrame:
+def recommend_matches(
+    v: DataFrame, k: int = 5, history: int = 50, viewer_parts: int = 2, pairs_per_part: int = 8_000_000, views_per_part: int = 500_000
+) -> DataFrame:
     """Up to ``k`` unseen games per viewer scored by summed co-viewing with their recent history.
 
     A viewer's history is their ``history`` most recently watched games;
-    ``score(u, g) = sum over h in history(u) of co(h, g)``. Viewers of a very
-    popular game share a viewer with nearly every other game, so the scores
-    far outnumber views and co-views. They are therefore summed in the tasks:
-    each part of the viewers meets each part of the co-viewed games in one
-    task, which returns ``k`` games per viewer.
+    ``score(u, g) = sum over h in history(u) of co(h, g)``. The pairs of games
+    that a viewer watched grow with the square of their number, and the scores
+    far outnumber even these. So neither is sent or written: each part of the
+    viewers meets the viewers of each part of the games in one task, as lists of
+    games. The task counts about ``pairs_per_part`` pairs at a time, sums the
+    scores and returns ``k`` games per viewer.
     """
     ship_package(v.sparkSession)
     games = stage(numbered_games(v), "game-numbers")
     hw = Window.partitionBy("user_id").orderBy(F.col("last_time").desc(), F.col("game_id").asc())
-    recent = (F.row_number().over(hw) <= history).cast("long")
-    seen = stage(v.withColumn("recent", recent).join(games, "game_id").select("user_id", F.col("game").alias("game_id"), "recent"), "seen-games")
-    co = stage(co_views(seen), "co-views")
-    parts = max(6, -(-co.count() // pairs_per_part))
-    viewer, game = F.pmod(F.xxhash64("user_id"), F.lit(viewer_parts)), F.pmod(F.xxhash64("g"), F.lit(parts))
-    to_games = F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), lambda other: (viewer * parts + other).cast("int"))
-    to_viewers = F.transform(F.sequence(F.lit(0), F.lit(viewer_parts - 1)), lambda other: (other * parts + game).cast("int"))
-    rows = seen.select(
-        F.explode(to_games).alias("tile"), "user_id", F.col("game_id").alias("h"), F.lit(0).alias("g"), F.col("recent").alias("shared")
-    ).unionByName(co.select(F.explode(to_viewers).alias("tile"), F.lit(None).cast("long").alias("user_id"), "h", "g", "shared"))
-    best = rows.repartitionById(viewer_parts * parts, "tile").mapInArrow(_best_unseen(k), "user_id long, game int, score long")
+    seen = v.select("user_id", "game_id", (F.row_number().over(hw) <= history).alias("is_recent")).join(games, "game_id")
+    lists = seen.groupBy("user_id").agg(
+        F.collect_list("game").alias("games"), F.collect_list(F.when(F.col("is_recent"), F.col("game"))).alias("recent")
+    )
+    lists = stage(lists, "viewed-games")
+    views = lists.agg(F.sum(F.size("games"))).first()[0] or 0
+    parts = max(6, -(-views // views_per_part))
+    own = F.pmod(F.xxhash64("user_id"), F.lit(viewer_parts)).cast("int")
+    every, viewed = F.sequence(F.lit(0), F.lit(parts - 1)), F.array_distinct(F.transform("games", lambda g: g % parts))
+    tiles = F.transform(
+        F.sequence(F.lit(0), F.lit(viewer_parts - 1)),
+        lambda a: F.transform(F.when(a == own, every).otherwise(viewed), lambda b: a * parts + b),
+    )
+    rows = lists.select(F.explode(F.flatten(tiles)).alias("tile"), "user_id", "games", "recent")
+    asks = F.floor(F.col("tile") / parts) == own
+    rows = rows.withColumn("recent", F.when(asks, F.col("recent")).otherwise(F.array().cast("array<int>")))
+    tasks = rows.repartitionById(viewer_parts * parts, "tile")
+    best = tasks.mapInArrow(_best_unseen(k, parts, pairs_per_part), "user_id long, game int, score long")
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("game").asc())
     ranked = best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).join(games, "game")
     return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "game_id", "score")

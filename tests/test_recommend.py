@@ -85,3 +85,21 @@ def test_scores_in_many_parts_equal_a_recount(spark):
     for r in R.recommend_matches(df, viewer_parts=3, pairs_per_part=20).orderBy("rank").collect():
         found.setdefault(r["user_id"], []).append(r["game_id"])
     assert found == {u: g for u, g in recommended(rows, 5).items() if g}
+
+
+def test_a_viewer_of_many_games_is_not_written_as_pairs(spark, monkeypatch):
+    rows = views() + [(1000, f"g{i:03d}", T0) for i in range(300)]
+    written, stage = [], R.stage
+
+    def counted(df, name):
+        out = stage(df, name)
+        written.append((name, out.count()))
+        return out
+
+    monkeypatch.setattr(R, "stage", counted)
+    df = spark.createDataFrame(rows, "user_id long, game_id string, last_time timestamp")
+    found = {}
+    for r in R.recommend_matches(df).orderBy("rank").collect():
+        found.setdefault(r["user_id"], []).append(r["game_id"])
+    assert found == {u: g for u, g in recommended(rows, 5).items() if g}
+    assert all(n <= len(rows) for _, n in written), written
