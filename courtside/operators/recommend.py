@@ -1,9 +1,8 @@
 """Match recommendations from co-viewing and from a learned factor model.
 
-Co-viewing counts are a sparse matrix product computed by joins and grouped
-sums: views are deduplicated to one row per (user, game) first, so a viewer
-contributes at most one pair per two games they watched, and every pair
-count is combined map-side before it is shuffled.
+Views are deduplicated to one row per (user, game) first, so a viewer
+contributes at most one pair per two games they watched. The pairs are counted
+inside the tasks, which get each viewer's list of games.
 """
 
 from __future__ import annotations
@@ -28,32 +27,6 @@ def views(events: DataFrame, games: DataFrame) -> DataFrame:
     return v.join(g, "game_id", "left_semi")
 
 
-def co_views(v: DataFrame) -> DataFrame:
-    """(g, h, shared): distinct users who viewed both games, for g != h with any shared viewer."""
-    a = v.select("user_id", F.col("game_id").alias("g"))
-    b = v.select("user_id", F.col("game_id").alias("h"))
-    once = a.join(b, "user_id").where(F.col("g") < F.col("h")).groupBy("g", "h").agg(F.count(F.lit(1)).alias("shared"))
-    both = F.explode(F.array(F.struct("g", "h"), F.struct(F.col("h").alias("g"), F.col("g").alias("h")))).alias("pair")
-    return once.select(both, "shared").select("pair.*", "shared")
-
-
-def co_watched_games(v: DataFrame, k: int = 10, min_shared: int = 2) -> DataFrame:
-    """The ``k`` games most like each game by Jaccard similarity of their viewers."""
-    viewers = v.groupBy("game_id").agg(F.count(F.lit(1)).alias("n"))
-    pairs = co_views(v).where(F.col("shared") >= min_shared)
-    ng = viewers.select(F.col("game_id").alias("g"), F.col("n").alias("ng"))
-    nh = viewers.select(F.col("game_id").alias("h"), F.col("n").alias("nh"))
-    j = pairs.join(ng, "g").join(nh, "h")
-    jac = F.col("shared") / (F.col("ng") + F.col("nh") - F.col("shared"))
-    scored = j.select("g", "h", "shared", jac.alias("jaccard"))
-    w = Window.partitionBy("g").orderBy(F.col("jaccard").desc(), F.col("shared").desc(), F.col("h").asc())
-    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select(
-        F.col("g").alias("game_id"), F.col("rank").cast("int").alias("rank"), F.col("h").alias("other_game_id"),
-        "shared", "jaccard",
-    )
-
-
 def numbered_games(v: DataFrame) -> DataFrame:
     """(game_id, game): the viewed games numbered from 1 in the order of their ids."""
     start = F.substring("game_id", 1, 2)
@@ -92,6 +65,63 @@ def shared_viewers(games, counts, part: int, parts: int, pairs_at_once: int):
         yield h, g * parts + low, shared
 
 
+def parts_of_games(lists: DataFrame, views_per_part: int) -> int:
+    """How many parts the games of the viewers' ``lists`` are dealt into."""
+    views = lists.agg(F.sum(F.size("games"))).first()[0] or 0
+    return max(6, -(-views // views_per_part))
+
+
+def _most_alike(k: int, min_shared: int, parts: int, pairs_at_once: int):
+    """Ranks the ``k`` games most like each game of one part."""
+
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        batches = [b for b in batches if len(b)]
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches).combine_chunks()
+        games, n = (pc.list_flatten(table[c]).to_numpy().astype("int64") for c in ("games", "viewers"))
+        counts = pc.list_value_length(table["games"]).to_numpy().astype("int64")
+        viewers = np.zeros(games.max() + 1, dtype="int64")
+        viewers[games] = n
+        for h, g, shared in shared_viewers(games, counts, table["tile"][0].as_py(), parts, pairs_at_once):
+            near = (h != g) & (shared >= min_shared)
+            h, g, shared = h[near], g[near], shared[near]
+            jaccard = shared / (viewers[g] + viewers[h] - shared)
+            order = np.lexsort((h, -shared, -jaccard, g))
+            rank = np.arange(len(order)) - np.searchsorted(g[order], g[order]) + 1
+            order, rank = order[rank <= k], rank[rank <= k]
+            found = g[order].astype("int32"), rank.astype("int32"), h[order].astype("int32"), shared[order], jaccard[order]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["game", "rank", "other", "shared", "jaccard"])
+
+    return run
+
+
+def co_watched_games(
+    v: DataFrame, k: int = 10, min_shared: int = 2, pairs_per_part: int = 8_000_000, views_per_part: int = 500_000
+) -> DataFrame:
+    """The ``k`` games most like each game by Jaccard similarity of their viewers.
+
+    A task gets the lists of games of all viewers of one part of the games, so
+    it counts all pairs of these games and returns only the ``k`` best of each.
+    """
+    ship_package(v.sparkSession)
+    viewers = v.groupBy("game_id").agg(F.count(F.lit(1)).alias("n"))
+    games = stage(numbered_games(v).join(viewers, "game_id"), "game-numbers")
+    lists = v.join(games, "game_id").groupBy("user_id").agg(F.collect_list("game").alias("games"), F.collect_list("n").alias("viewers"))
+    lists = stage(lists, "viewed-games")
+    parts = parts_of_games(lists, views_per_part)
+    rows = lists.select(F.explode(F.array_distinct(F.transform("games", lambda g: g % parts))).alias("tile"), "games", "viewers")
+    alike = rows.repartitionById(parts, "tile").mapInArrow(
+        _most_alike(k, min_shared, parts, pairs_per_part), "game int, rank int, other int, shared long, jaccard double"
+    )
+    others = games.select(F.col("game").alias("other"), F.col("game_id").alias("other_game_id"))
+    return alike.join(games, "game").join(others, "other").select("game_id", "rank", "other_game_id", "shared", "jaccard")
+
+
 def _best_unseen(k: int, parts: int, pairs_at_once: int):
     """Scores the games of one part for the viewers of one part; gives each viewer's ``k`` best unseen ones."""
 
@@ -171,8 +201,7 @@ def recommend_matches(
         F.collect_list("game").alias("games"), F.collect_list(F.when(F.col("is_recent"), F.col("game"))).alias("recent")
     )
     lists = stage(lists, "viewed-games")
-    views = lists.agg(F.sum(F.size("games"))).first()[0] or 0
-    parts = max(6, -(-views // views_per_part))
+    parts = parts_of_games(lists, views_per_part)
     own = F.pmod(F.xxhash64("user_id"), F.lit(viewer_parts)).cast("int")
     every, viewed = F.sequence(F.lit(0), F.lit(parts - 1)), F.array_distinct(F.transform("games", lambda g: g % parts))
     tiles = F.transform(

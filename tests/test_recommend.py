@@ -103,3 +103,27 @@ def test_a_viewer_of_many_games_is_not_written_as_pairs(spark, monkeypatch):
         found.setdefault(r["user_id"], []).append(r["game_id"])
     assert found == {u: g for u, g in recommended(rows, 5).items() if g}
     assert all(n <= len(rows) for _, n in written), written
+
+
+def test_co_watched_games_equal_a_recount_without_writing_pairs(spark, monkeypatch):
+    rows = views(seed=7) + [(1000, f"g{i:03d}", T0) for i in range(300)] + [(1001, f"g{i:03d}", T0) for i in range(40)]
+    viewers, expected = {}, {}
+    for user, game, _ in rows:
+        viewers.setdefault(game, set()).add(user)
+    for g, own in viewers.items():
+        near = [(len(own & other), len(own | other), h) for h, other in viewers.items() if h != g and len(own & other) >= 2]
+        best = sorted(near, key=lambda x: (-x[0] / x[1], -x[0], x[2]))[:10]
+        expected |= {(g, i + 1): (h, both, both / either) for i, (both, either, h) in enumerate(best)}
+    written, stage = [], R.stage
+
+    def counted(df, name):
+        out = stage(df, name)
+        written.append((name, out.count()))
+        return out
+
+    monkeypatch.setattr(R, "stage", counted)
+    df = spark.createDataFrame(rows, "user_id long, game_id string, last_time timestamp")
+    for at_once in (8_000_000, 50):
+        found = R.co_watched_games(df, pairs_per_part=at_once)
+        assert {(r[0], r[1]): tuple(r)[2:] for r in found.collect()} == expected
+    assert written and all(n <= len(rows) for _, n in written), written
